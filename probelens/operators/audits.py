@@ -60,8 +60,12 @@ def status_invalid_rows(raw_statuses: DataFrame) -> DataFrame:
 
 
 def late_arrivals(clean: DataFrame, table_name: str, late_seconds: int = 7200) -> DataFrame:
-    """Delay from planning time to first load, per scenario and planning date."""
-    delay = F.timestamp_diff("SECOND", F.col("planning_time"), F.col("loaded_at"))
+    """Delay from planning time to first load, per scenario and planning date.
+
+    The delay is in whole seconds, rounded down.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.col("planning_time"), F.col("loaded_at"))
+    delay = ((micros - F.pmod(micros, F.lit(1_000_000))) / 1_000_000).cast("long")
     return (clean.select("scn_id", F.to_date("planning_time").alias("planning_date"),
                          delay.alias("_delay"))
             .groupBy("scn_id", "planning_date")
