@@ -66,9 +66,10 @@ def split_long_runs(runs: DataFrame, threshold: int = LONG_RUN_SECONDS,
     long = (F.col("x2") - F.col("x")) >= threshold
     ends = F.when(long, F.sequence(F.col("x2"), F.col("x") + 1, F.lit(-piece))) \
         .otherwise(F.array(F.col("x2")))
-    pieces = runs.select("scn_id", "x", "status", F.explode(ends).alias("_end"))
-    start = F.when((F.col("_end") - F.col("x")) > piece,
-                   F.col("_end") - piece).otherwise(F.col("x"))
+    pieces = runs.select("scn_id", "x", "status", long.alias("_long"),
+                         F.explode(ends).alias("_end"))
+    start = F.when(F.col("_long"), F.greatest(F.col("x"), F.col("_end") - piece)) \
+        .otherwise(F.col("x"))
     return pieces.select("scn_id", start.alias("x"), F.col("_end").alias("x2"), "status")
 
 

@@ -32,12 +32,13 @@ runs AS (
     CAST(status AS INTEGER) AS status
   FROM grouped),
 ends AS (
-  SELECT scn_id, x, status,
+  SELECT scn_id, x, status, x2 - x >= 172800 AS is_long,
     unnest(CASE WHEN x2 - x >= 172800 THEN generate_series(x2, x + 1, -86400)
                 ELSE [x2] END) AS e
   FROM runs),
 pieces AS (
-  SELECT scn_id, CASE WHEN e - x > 86400 THEN e - 86400 ELSE x END AS x, e AS x2, status
+  SELECT scn_id, CASE WHEN is_long THEN greatest(x, e - 86400) ELSE x END AS x, e AS x2,
+    status
   FROM ends),
 down AS (
   SELECT scn_id, x, x2, make_timestamp(x * 1000000) AS start_time,
