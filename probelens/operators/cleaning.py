@@ -61,9 +61,14 @@ def clean_steps(raw: DataFrame) -> DataFrame:
 
 
 def quarantined_steps(raw: DataFrame) -> DataFrame:
-    """Steps whose planning time fails the strict rule, with the raw text."""
-    rows = _step_rows(first_deliveries(raw, "rsl_id", "rsl_loaded_at"))
-    return (rows.where(F.col("planning_time").isNull())
+    """Steps whose planning time fails the strict rule, with the raw text.
+
+    Deliveries are filtered before de-duplication (copies of an id share
+    their planning text), so only the failing rows are shuffled.
+    """
+    failing = raw.where(parse_strict("rsl_planningtime").isNull())
+    rows = _step_rows(first_deliveries(failing, "rsl_id", "rsl_loaded_at"))
+    return (rows
             .select("rsl_id", "scn_id", "que_id", "sit_id", "rsl_planningtime",
                     "step_name", "duration", "loaded_at"))
 
@@ -85,16 +90,22 @@ def clean_statuses(raw: DataFrame) -> DataFrame:
 
 
 def quarantined_statuses(raw: DataFrame) -> DataFrame:
-    """Status rows whose planning time fails the lenient rule, with the raw text."""
-    rows = _status_rows(first_deliveries(raw, "scs_id", "scs_loaded_at"))
-    return (rows.where(F.col("planning_time").isNull())
+    """Status rows whose planning time fails the lenient rule, with the raw text.
+
+    As for steps, only the failing deliveries are de-duplicated.
+    """
+    failing = raw.where(parse_lenient("scs_planningtime").isNull())
+    rows = _status_rows(first_deliveries(failing, "scs_id", "scs_loaded_at"))
+    return (rows
             .select("scs_id", "scn_id", "que_id", "sit_id", "scs_planningtime",
                     "scs_status", "loaded_at"))
 
 
 def unknown_status_rows(raw: DataFrame) -> DataFrame:
     """Cleaned status rows whose code is not 1 or 2, with the code as delivered."""
-    rows = _status_rows(first_deliveries(raw, "scs_id", "scs_loaded_at"))
+    s = F.col("scs_status")
+    odd = raw.where(s.isNull() | ~s.isin(1, 2))
+    rows = _status_rows(first_deliveries(odd, "scs_id", "scs_loaded_at"))
     return (rows.where(F.col("planning_time").isNotNull() & F.col("status").isNull())
             .select("scs_id", "scn_id", "que_id", "sit_id", "planning_time",
                     "scs_status", "loaded_at"))

@@ -44,7 +44,9 @@ def daily_trend(totals: DataFrame, scenario_names: DataFrame) -> DataFrame:
     every date between a scenario's first and last planning date present;
     empty dates have 0 executions and null measures."""
     daily = totals.withColumn("date", F.to_date("planning_time"))
-    stats = describe(daily, ["scn_id", "date"], "total_duration", suffix="_total")
+    # One scenario's executions on one date are bounded by its run schedule.
+    stats = describe(daily, ["scn_id", "date"], "total_duration", suffix="_total",
+                     bounded_groups=True)
     bounds = daily.groupBy("scn_id").agg(F.min("date").alias("_first"),
                                          F.max("date").alias("_last"))
     spine = date_spine(bounds, "scn_id", "_first", "_last")

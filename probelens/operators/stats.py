@@ -7,12 +7,16 @@ without gathering a whole group:
 1. One aggregation per group gives the count, mean, min, max and an
    approximate bracket [lo, hi] around the middle ranks (``percentile_approx``
    keeps a bounded sketch per group and merges partial results).
-2. Exact counts of values below ``lo`` and up to ``hi`` place the bracket in
-   the sorted order, and only the values inside it, a tiny slice of the group,
-   are ranked with a window.
-3. A group whose bracket misses a middle rank (the sketch's error bound makes
-   this exceptional) is ranked whole instead, so the result is always exact.
-   When no group misses, adaptive execution drops that branch as empty.
+2. One more aggregation, keyed by group and by the value when it lies inside
+   the bracket, counts the values below the bracket and builds a histogram of
+   the values inside it. Both are partial aggregations, so a hot group is
+   spread over every task; equal values collapse into one histogram row.
+3. A window over each group's histogram, a small slice of the group, places
+   the middle ranks exactly.
+4. A group whose bracket misses a middle rank (the sketch's error bound makes
+   this exceptional) is placed from the histogram of all its values instead,
+   so the result is always exact. When no group misses, adaptive execution
+   drops that branch as empty.
 
 The median of an even count is the mean of the two middle values.
 """
@@ -24,18 +28,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 10000
-# Half-width of the bracket around the median, in ranks per value.
+SKETCH_ACCURACY = 1000
+# Half-width of the bracket around the median, as a fraction of the group.
 BRACKET = 8.0 / SKETCH_ACCURACY
 
 
+def _middle_values(hist: DataFrame, keys: list[str]) -> DataFrame:
+    """Median per group from a histogram (keys, _b value, _c count, _below
+    values before the histogram, _k1 and _k2 middle ranks)."""
+    ordered = Window.partitionBy(*keys).orderBy("_b").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    placed = hist.withColumn("_end", F.col("_below") + F.sum("_c").over(ordered))
+    placed = placed.withColumn("_start", F.col("_end") - F.col("_c") + 1)
+
+    def covers(k: str):
+        return (F.col("_start") <= F.col(k)) & (F.col(k) <= F.col("_end"))
+    return (placed.groupBy(*keys)
+            .agg(F.max(F.when(covers("_k1"), F.col("_b"))).alias("_v1"),
+                 F.max(F.when(covers("_k2"), F.col("_b"))).alias("_v2"))
+            .select(*keys, ((F.col("_v1") + F.col("_v2")) / 2).alias("_median")))
+
+
 def describe(df: DataFrame, keys: Sequence[str], value: str,
-             prefix: str = "", suffix: str = "") -> DataFrame:
+             prefix: str = "", suffix: str = "", bounded_groups: bool = False) -> DataFrame:
     """One row per group of ``keys``.
 
     Columns: keys, ``rows`` (all rows), ``n`` (non-null values), then mean,
     median, min and max named ``{prefix}mean{suffix}`` and so on; the measures
     are null for a group without values. Rows with a null key are ignored.
+
+    ``bounded_groups`` states that no group can grow with the history (for
+    example one scenario on one day, bounded by its run schedule); the median
+    is then Spark's exact one-pass ``median``.
     """
     keys = list(keys)
     not_null_keys = F.lit(True)
@@ -43,6 +67,13 @@ def describe(df: DataFrame, keys: Sequence[str], value: str,
         not_null_keys = not_null_keys & F.col(k).isNotNull()
     vals = (df.where(not_null_keys)
             .select(*keys, F.col(value).cast("double").alias("_v")))
+    if bounded_groups:
+        return (vals.groupBy(*keys)
+                .agg(F.count(F.lit(1)).alias("rows"), F.count("_v").alias("n"),
+                     F.avg("_v").alias(f"{prefix}mean{suffix}"),
+                     F.median("_v").alias(f"{prefix}median{suffix}"),
+                     F.min("_v").alias(f"{prefix}min{suffix}"),
+                     F.max("_v").alias(f"{prefix}max{suffix}")))
 
     quantiles = F.array(F.lit(max(0.0, 0.5 - BRACKET)), F.lit(min(1.0, 0.5 + BRACKET)))
     summary = (vals.groupBy(*keys)
@@ -59,23 +90,25 @@ def describe(df: DataFrame, keys: Sequence[str], value: str,
 
     bounds = summary.where(F.col("_n") > 0).select(*keys, "_lo", "_hi", "_k1", "_k2")
     tagged = vals.where(F.col("_v").isNotNull()).join(bounds, keys)
-    placed = (tagged.groupBy(*keys, "_k1", "_k2")
-              .agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-                   F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto")))
-    ok = (F.col("_below") < F.col("_k1")) & (F.col("_upto") >= F.col("_k2"))
-    good = placed.where(ok).select(*keys, "_below")
-    missed = placed.where(~ok).select(*keys)
-
-    by_value = Window.partitionBy(*keys).orderBy("_v")
-    band = (tagged.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-            .join(good, keys)
-            .withColumn("_pos", F.col("_below") + F.row_number().over(by_value)))
+    in_band = F.col("_v").between(F.col("_lo"), F.col("_hi"))
+    hist = (tagged.groupBy(*keys, "_k1", "_k2", F.when(in_band, F.col("_v")).alias("_b"))
+            .agg(F.count(F.lit(1)).alias("_c"),
+                 F.count_if(F.col("_v") < F.col("_lo")).alias("_lt")))
+    per_group = Window.partitionBy(*keys)
+    hist = (hist.withColumn("_below", F.sum("_lt").over(per_group))
+            .withColumn("_inside", F.sum(F.when(F.col("_b").isNotNull(), F.col("_c")))
+                        .over(per_group)))
+    ok = ((F.col("_below") < F.col("_k1"))
+          & (F.col("_below") + F.coalesce(F.col("_inside"), F.lit(0)) >= F.col("_k2")))
+    band = hist.where(ok & F.col("_b").isNotNull())
+    missed = hist.where(~ok).select(*keys).distinct()
+
     whole = (tagged.join(missed, keys, "left_semi")
-             .withColumn("_pos", F.row_number().over(by_value)))
-    middle = (band.select(*keys, "_v", "_pos", "_k1", "_k2")
-              .unionByName(whole.select(*keys, "_v", "_pos", "_k1", "_k2"))
-              .where((F.col("_pos") == F.col("_k1")) | (F.col("_pos") == F.col("_k2")))
-              .groupBy(*keys).agg(F.avg("_v").alias("_median")))
+             .groupBy(*keys, "_k1", "_k2", F.col("_v").alias("_b"))
+             .agg(F.count(F.lit(1)).alias("_c"))
+             .withColumn("_below", F.lit(0).cast("long")))
+    cols = [*keys, "_b", "_c", "_below", "_k1", "_k2"]
+    middle = _middle_values(band.select(*cols).unionByName(whole.select(*cols)), keys)
 
     return (summary.join(middle, keys, "left")
             .select(*keys, F.col("_rows").alias("rows"), F.col("_n").alias("n"),

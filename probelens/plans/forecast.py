@@ -161,23 +161,32 @@ def _training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_status_model(spark: SparkSession, tables_dir: str, train_before: str = TRAIN_BEFORE,
                      output_dir: str | None = None) -> DataFrame:
     """Train on runs planned before ``train_before``, save the pipeline with its
-    encoders, reload it and report held-out accuracy on the later runs."""
-    rows = _training_rows(spark, tables_dir)
-    cut = F.to_timestamp_ntz(F.lit(train_before))
-    train = rows.where(F.col("planning_time") < cut)
-    test = rows.where(F.col("planning_time") >= cut)
-    path = model_path(spark, tables_dir, train_before, output_dir)
-    M.fit_status_model(train, SEED).write().overwrite().save(path)
-    model = PipelineModel.load(path)
-
-    counts = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("ones")).first()
-    majority = 1.0 if (counts["ones"] or 0) * 2 > counts["n"] else 0.0
-    scored = M.score(model, test)
-    return scored.agg(
-        F.lit(counts["n"]).cast("long").alias("train_rows"),
-        F.count(F.lit(1)).alias("test_rows"),
-        F.avg((F.col("label") == majority).cast("double")).alias("majority_accuracy"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
+    encoders, reload it and report held-out accuracy on the later runs.
+
+    The labelled rows are read by every pipeline stage and by the report, so
+    they are persisted for the duration of the job.
+    """
+    rows = _training_rows(spark, tables_dir).persist()
+    try:
+        cut = F.to_timestamp_ntz(F.lit(train_before))
+        train = rows.where(F.col("planning_time") < cut)
+        test = rows.where(F.col("planning_time") >= cut)
+        path = model_path(spark, tables_dir, train_before, output_dir)
+        M.fit_status_model(train, SEED).write().overwrite().save(path)
+        model = PipelineModel.load(path)
+
+        counts = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("ones")).first()
+        majority = 1.0 if (counts["ones"] or 0) * 2 > counts["n"] else 0.0
+        report = M.score(model, test).agg(
+            F.count(F.lit(1)).alias("test_rows"),
+            F.avg((F.col("label") == majority).cast("double")).alias("majority_accuracy"),
+            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")
+        ).first()
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(
+        [(counts["n"], report["test_rows"], report["majority_accuracy"], report["accuracy"])],
+        "train_rows long, test_rows long, majority_accuracy double, accuracy double")
 
 
 def load_or_fit_model(spark: SparkSession, tables_dir: str, train_before: str = TRAIN_BEFORE,
