@@ -7,7 +7,7 @@ accepts which texts, and whether exported lookup lists have gone stale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelens.functions.calendar import calendar_of
@@ -27,8 +27,8 @@ def invalid_rows(raw: DataFrame, table_name: str, id_col: str, loaded_col: str,
                .groupBy("reason", "load_date").agg(F.count(F.lit(1)).alias("rows")))
     # Repeats: all deliveries of an id minus one, dated by each repeat's load time.
     per_time = raw.groupBy(id_col, loaded_col).agg(F.count(F.lit(1)).alias("_copies"))
-    firsts = per_time.groupBy(id_col).agg(F.min(loaded_col).alias("_first"))
-    repeats = (per_time.join(firsts, id_col)
+    first = F.min(loaded_col).over(Window.partitionBy(id_col))
+    repeats = (per_time.withColumn("_first", first)
                .select(F.to_date(loaded_col).alias("load_date"),
                        F.when(F.col(loaded_col) == F.col("_first"), F.col("_copies") - 1)
                        .otherwise(F.col("_copies")).alias("_r"))

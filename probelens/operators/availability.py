@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from probelens.functions.calendar import month_name, weekday_name
 from probelens.functions.labels import flag_text, percent_label, status_label
 from probelens.operators.dimensions import attach_label
+from probelens.session import reuse
 
 
 def availability_summary(statuses: DataFrame, scenario_names: DataFrame) -> DataFrame:
@@ -108,8 +109,9 @@ def outage_episodes(decided: DataFrame) -> DataFrame:
     """
     g = EPISODE_KEY
     order = F.struct("planning_time", "scs_id")
-    rows = decided.select(*g, "planning_time", "scs_id", "status",
-                          F.to_date("planning_time").alias("_date"), order.alias("_o"))
+    # Read by the per-date summary and by the in-date windows.
+    rows = reuse(decided.select(*g, "planning_time", "scs_id", "status",
+                                F.to_date("planning_time").alias("_date"), order.alias("_o")))
     up = F.when(F.col("status") == 1, F.col("_o"))
 
     per_day = (rows.groupBy(*g, "_date")

@@ -47,7 +47,7 @@ def daily_trend(totals: DataFrame, scenario_names: DataFrame) -> DataFrame:
     # One scenario's executions on one date are bounded by its run schedule.
     stats = describe(daily, ["scn_id", "date"], "total_duration", suffix="_total",
                      bounded_groups=True)
-    bounds = daily.groupBy("scn_id").agg(F.min("date").alias("_first"),
+    bounds = stats.groupBy("scn_id").agg(F.min("date").alias("_first"),
                                          F.max("date").alias("_last"))
     spine = date_spine(bounds, "scn_id", "_first", "_last")
     trend = spine.join(stats, ["scn_id", "date"], "left")
@@ -67,21 +67,27 @@ def daily_peaks(steps: DataFrame) -> DataFrame:
 def duration_summary(steps: DataFrame, scenario_names: DataFrame) -> DataFrame:
     """Headline figures per scenario: period covered, executions and the
     dates of the highest and lowest daily single-step peak (earliest date on
-    ties)."""
-    span = (steps.groupBy("scn_id")
-            .agg(F.min("planning_time").alias("first_time"),
-                 F.max("planning_time").alias("last_time"),
-                 F.count_distinct("planning_time").alias("executions")))
-    peaks = daily_peaks(steps).where(F.col("peak").isNotNull())
-    extremes = (peaks.groupBy("scn_id")
-                .agg(F.min(F.struct((-F.col("peak")).alias("neg"), "date")).alias("_hi"),
-                     F.min(F.struct("peak", "date")).alias("_lo")))
-    summary = span.join(extremes, "scn_id", "left")
+    ties).
+
+    One pass: per scenario and date, then per scenario. A planning time falls
+    on exactly one date, so distinct planning times add up across dates.
+    """
+    daily = (steps.groupBy("scn_id", F.to_date("planning_time").alias("date"))
+             .agg(F.min("planning_time").alias("_first"), F.max("planning_time").alias("_last"),
+                  F.count_distinct("planning_time").alias("_execs"),
+                  F.max("duration").alias("peak")))
+    has_peak = F.col("peak").isNotNull()
+    summary = (daily.groupBy("scn_id")
+               .agg(F.min("_first").alias("first_time"), F.max("_last").alias("last_time"),
+                    F.sum("_execs").alias("executions"),
+                    F.min(F.when(has_peak, F.struct((-F.col("peak")).alias("neg"), "date")))
+                    .alias("_hi"),
+                    F.min(F.when(has_peak, F.struct("peak", "date"))).alias("_lo")))
     summary = attach_label(summary, scenario_names, "scn_id", "scn_name", "scn_label")
     return summary.select(
         "scn_id", F.col("scn_label").alias("scn_name"), "first_time", "last_time",
         F.timestamp_diff("DAY", "first_time", "last_time").alias("whole_days"),
-        "executions",
+        F.col("executions").cast("long").alias("executions"),
         (-F.col("_hi.neg")).alias("highest_peak"), F.col("_hi.date").alias("highest_date"),
         F.col("_lo.peak").alias("lowest_peak"), F.col("_lo.date").alias("lowest_date"))
 

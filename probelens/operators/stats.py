@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from probelens.session import reuse
+
 SKETCH_ACCURACY = 1000
 # Half-width of the bracket around the median, as a fraction of the group.
 BRACKET = 8.0 / SKETCH_ACCURACY
@@ -75,6 +77,8 @@ def describe(df: DataFrame, keys: Sequence[str], value: str,
                      F.min("_v").alias(f"{prefix}min{suffix}"),
                      F.max("_v").alias(f"{prefix}max{suffix}")))
 
+    # The values are read by three passes; materialize them once.
+    vals = reuse(vals)
     quantiles = F.array(F.lit(max(0.0, 0.5 - BRACKET)), F.lit(min(1.0, 0.5 + BRACKET)))
     summary = (vals.groupBy(*keys)
                .agg(F.count(F.lit(1)).alias("_rows"),

@@ -14,8 +14,9 @@ plans behave the same on a laptop and on a large cluster:
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -25,6 +26,8 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Remove checkpoint files once the DataFrame that wrote them is released.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # List partitioned tables on the driver up to this many folders; beyond it
     # Spark lists them with a distributed job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
@@ -67,6 +70,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None)
+                or spark.sparkContext.getCheckpointDir())
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` once for a multi-pass algorithm.
+
+    With a shared checkpoint folder configured, the rows are written there as
+    a parquet table and read back, so every later pass reads compact columns
+    instead of recomputing the whole upstream plan, and the lost executor of
+    a later pass does not lose them. The upstream plan runs once (Dataset
+    ``checkpoint`` would run it twice: to count, then to write). Without a
+    checkpoint folder, ``df`` is returned as it is and each pass recomputes it.
+    """
+    spark = df.sparkSession
+    if not has_checkpoint_dir(spark):
+        return df
+    root = checkpoint_dir(spark)
+    path = os.path.join(root, "probelens-reuse", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def output_dir(spark: SparkSession, explicit: str | None = None) -> str:
     """Folder where jobs write their tables.
 
