@@ -107,7 +107,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     path = os.path.join(tables_dir, f"{name}.{fmt}")
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        # Raw text is kept exactly: parsing rules depend on surrounding spaces.
+        return (reader.option("header", True).option("mode", "PERMISSIVE")
+                .option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False).csv(path))
     return reader.format(fmt).load(path)
 
 
