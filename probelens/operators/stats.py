@@ -11,12 +11,19 @@ without gathering a whole group:
    the bracket, counts the values below the bracket and builds a histogram of
    the values inside it. Both are partial aggregations, so a hot group is
    spread over every task; equal values collapse into one histogram row.
-3. A window over each group's histogram, a small slice of the group, places
-   the middle ranks exactly.
-4. A group whose bracket misses a middle rank (the sketch's error bound makes
+3. A group whose bracket misses a middle rank (the sketch's error bound makes
    this exceptional) is placed from the histogram of all its values instead,
-   so the result is always exact. When no group misses, adaptive execution
-   drops that branch as empty.
+   so the result is always exact. That branch is built only when some group
+   misses.
+4. The bracket is a fixed fraction of its group, so a huge group can still
+   leave many candidates. While a group keeps more than ``BAND_LIMIT``
+   distinct candidate values, its candidates are split into ``SPLIT`` value
+   buckets; a window over at most ``SPLIT`` bucket totals places the middle
+   ranks, and only the buckets holding them stay. Each round is a
+   distributed aggregation, and the number of rounds grows with the logarithm
+   of the value range, not with the group.
+5. A window over each group's remaining histogram, at most ``BAND_LIMIT``
+   rows, places the middle ranks exactly.
 
 The median of an even count is the mean of the two middle values.
 """
@@ -33,6 +40,47 @@ from probelens.session import reuse
 SKETCH_ACCURACY = 1000
 # Half-width of the bracket around the median, as a fraction of the group.
 BRACKET = 8.0 / SKETCH_ACCURACY
+# Most distinct candidate values one group may rank in a single window.
+BAND_LIMIT = 100_000
+# Value buckets per narrowing round, and the most rounds before ranking.
+SPLIT = 256
+MAX_ROUNDS = 16
+
+
+def _narrow(cand: DataFrame, keys: list[str]) -> DataFrame:
+    """Shrink each group's candidates (keys, _b, _c, _below, _k1, _k2) to at
+    most ``BAND_LIMIT`` distinct values that still contain the middle ranks."""
+    for _ in range(MAX_ROUNDS):
+        sizes = (cand.groupBy(*keys)
+                 .agg(F.count(F.lit(1)).alias("_m"), F.min("_b").alias("_blo"),
+                      F.max("_b").alias("_bhi")))
+        big = sizes.where(F.col("_m") > BAND_LIMIT).drop("_m")
+        if big.isEmpty():
+            return cand
+        width = F.col("_bhi") - F.col("_blo")
+        bucket = F.least(F.floor((F.col("_b") - F.col("_blo")) / width * SPLIT),
+                         F.lit(SPLIT - 1))
+        split = cand.join(big, keys).withColumn("_bucket", bucket)
+        totals = split.groupBy(*keys, "_below", "_k1", "_k2", "_bucket") \
+            .agg(F.sum("_c").alias("_bc"))
+        upto = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        totals = totals.withColumn("_end", F.col("_below") + F.sum("_bc").over(upto))
+        totals = totals.withColumn("_start", F.col("_end") - F.col("_bc") + 1)
+        holds = ((F.col("_start") <= F.col("_k2")) & (F.col("_end") >= F.col("_k1")))
+        keep = (totals.groupBy(*keys)
+                .agg(F.min(F.when(holds, F.col("_bucket"))).alias("_from"),
+                     F.max(F.when(holds, F.col("_bucket"))).alias("_to"),
+                     F.sum(F.when(~holds & (F.col("_end") < F.col("_k1")), F.col("_bc")))
+                     .alias("_skipped")))
+        narrowed = (split.join(keep, keys)
+                    .where(F.col("_bucket").between(F.col("_from"), F.col("_to")))
+                    .select(*keys, "_b", "_c",
+                            (F.col("_below") + F.coalesce("_skipped", F.lit(0)))
+                            .alias("_below"), "_k1", "_k2"))
+        small = cand.join(big.select(*keys), keys, "left_anti")
+        cand = reuse(small.unionByName(narrowed))
+    return cand
 
 
 def _middle_values(hist: DataFrame, keys: list[str]) -> DataFrame:
@@ -91,6 +139,8 @@ def describe(df: DataFrame, keys: Sequence[str], value: str,
                        F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"),
                        F.floor((F.col("_n") + 1) / 2).alias("_k1"),
                        (F.floor(F.col("_n") / 2) + 1).alias("_k2")))
+    # One row per group, read by the bracket pass and by the final join.
+    summary = reuse(summary)
 
     bounds = summary.where(F.col("_n") > 0).select(*keys, "_lo", "_hi", "_k1", "_k2")
     tagged = vals.where(F.col("_v").isNotNull()).join(bounds, keys)
@@ -102,17 +152,22 @@ def describe(df: DataFrame, keys: Sequence[str], value: str,
     hist = (hist.withColumn("_below", F.sum("_lt").over(per_group))
             .withColumn("_inside", F.sum(F.when(F.col("_b").isNotNull(), F.col("_c")))
                         .over(per_group)))
+    # Small next to the values: the bracket's distinct values plus one row per
+    # group. Materialized so the checks below do not recompute it.
+    hist = reuse(hist)
     ok = ((F.col("_below") < F.col("_k1"))
           & (F.col("_below") + F.coalesce(F.col("_inside"), F.lit(0)) >= F.col("_k2")))
-    band = hist.where(ok & F.col("_b").isNotNull())
-    missed = hist.where(~ok).select(*keys).distinct()
-
-    whole = (tagged.join(missed, keys, "left_semi")
-             .groupBy(*keys, "_k1", "_k2", F.col("_v").alias("_b"))
-             .agg(F.count(F.lit(1)).alias("_c"))
-             .withColumn("_below", F.lit(0).cast("long")))
     cols = [*keys, "_b", "_c", "_below", "_k1", "_k2"]
-    middle = _middle_values(band.select(*cols).unionByName(whole.select(*cols)), keys)
+    candidates = hist.where(ok & F.col("_b").isNotNull()).select(*cols)
+    missed = hist.where(~ok).select(*keys).distinct()
+    if not missed.isEmpty():
+        whole = (tagged.join(missed, keys, "left_semi")
+                 .groupBy(*keys, "_k1", "_k2", F.col("_v").alias("_b"))
+                 .agg(F.count(F.lit(1)).alias("_c"))
+                 .withColumn("_below", F.lit(0).cast("long")))
+        candidates = candidates.unionByName(whole.select(*cols))
+    candidates = _narrow(candidates, keys)
+    middle = _middle_values(candidates, keys)
 
     return (summary.join(middle, keys, "left")
             .select(*keys, F.col("_rows").alias("rows"), F.col("_n").alias("n"),

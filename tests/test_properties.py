@@ -82,6 +82,22 @@ def test_describe_median_is_exact_even_when_the_sketch_misses(spark, monkeypatch
     assert None not in got
 
 
+@pytest.mark.parametrize("limit,bracket", [(20, 0.3), (3, 0.5)])
+def test_describe_narrowing_rounds_stay_exact(spark, monkeypatch, limit, bracket):
+    # A wide bracket and a tiny limit force several narrowing rounds.
+    monkeypatch.setattr(stats, "BAND_LIMIT", limit)
+    monkeypatch.setattr(stats, "BRACKET", bracket)
+    monkeypatch.setattr(stats, "SPLIT", 4)
+    rng = random.Random(limit)
+    rows = [(1, rng.expovariate(0.1)) for _ in range(3000)]
+    rows += [(2, float(rng.randint(0, 9))) for _ in range(500)]
+    rows += [(3, v) for v in (5.0, 1.0, 9.0, 1e9)]
+    df = spark.createDataFrame(rows, "g long, v double").repartition(8)
+    got = {r.g: r.median for r in stats.describe(df, ["g"], "v").collect()}
+    for g in (1, 2, 3):
+        assert got[g] == statistics.median(v for k, v in rows if k == g)
+
+
 def test_describe_hot_group_is_exact(spark):
     # One group holds most rows, with many ties around the middle.
     rng = random.Random(3)
