@@ -5,10 +5,12 @@ gives the same rows. After writing, the job reads the table back, which cuts
 the lineage: later steps start from files on shared storage, not from a
 recomputation of the whole plan.
 
-Partitioned tables are range-partitioned on the partition column plus the
-table key before writing. Each task then holds a contiguous slice of partition
-values, so the number of files stays close to the number of tasks, and a
-single busy date or month is split over several tasks instead of landing in one.
+Partitioned tables are written after a ``rebalance`` on the partition
+columns: adaptive execution keeps each partition value in as few tasks as
+possible, splits a busy date or month over several tasks instead of landing it
+in one, and merges small ones, so folders get few, evenly sized files. It
+needs no sampling pass over the data (range partitioning would compute the
+input twice).
 """
 
 from __future__ import annotations
@@ -18,11 +20,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread_by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows grouped by output partition value, busy values split over tasks."""
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 key: Sequence[str] = (), mode: str = "overwrite") -> None:
     writer_df = df
     if partition_by:
-        writer_df = df.repartitionByRange(*partition_by, *key)
+        # Files sorted by the key carry tight min/max statistics per row
+        # group, so lookups by id (merges, anti-joins) skip most of them.
+        writer_df = spread_by_partition(df, partition_by).sortWithinPartitions(
+            *partition_by, *key)
     writer = writer_df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
