@@ -40,6 +40,11 @@ def weekday_name(weekday: Column | str) -> Column:
     return _lookup(WEEKDAY_NAMES, 0, weekday)
 
 
+def weekday_order(name: Column | str) -> Column:
+    """Sort key of an English weekday name: Monday 1 ... Sunday 7, else 0."""
+    return F.array_position(F.array(*[F.lit(d) for d in WEEKDAY_NAMES]), _col(name))
+
+
 def weekday_index(ts: Column | str) -> Column:
     """Day of week of a time, Monday = 0 ... Sunday = 6."""
     return F.weekday(_col(ts))

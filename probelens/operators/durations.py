@@ -21,6 +21,30 @@ from probelens.operators.dimensions import attach_label
 from probelens.operators.stats import describe
 
 
+STATISTICS = ("mean", "median", "min", "max")
+
+
+def filter_scenario(df: DataFrame, scn_id: int) -> DataFrame:
+    """Rows of one scenario, for drilling into a single journey."""
+    return df.where(F.col("scn_id") == F.lit(scn_id))
+
+
+def filter_step(steps: DataFrame, step_name: str) -> DataFrame:
+    """Rows of one step, compared exactly as stored."""
+    return steps.where(F.col("step_name") == F.lit(step_name))
+
+
+def aggregate(df: DataFrame, by: Sequence[str], value: str, how: str) -> DataFrame:
+    """One statistic (mean, median, min or max) of ``value`` per group of ``by``.
+
+    An unknown statistic is an error rather than an empty result.
+    """
+    if how not in STATISTICS:
+        raise ValueError(f"unknown statistic {how!r}; expected one of {STATISTICS}")
+    stats = describe(df, by, value)
+    return stats.select(*by, F.col(how).alias(f"{how}_{value}"))
+
+
 def named_steps(steps: DataFrame) -> DataFrame:
     """Steps with a step name; names are compared exactly as stored."""
     return steps.where(F.col("step_name").isNotNull())

@@ -214,3 +214,20 @@ def test_calendar_boundaries(spark):
     ends = spark.createDataFrame([(dt.datetime(2024, 2, 28),), (dt.datetime(2024, 2, 29),)],
                                  "t timestamp_ntz")
     assert [r.e for r in ends.select(is_month_end("t").alias("e")).collect()] == [False, True]
+
+
+def test_single_statistic_and_selection_helpers(spark, steps):
+    login = D.filter_step(D.filter_scenario(steps, 1), "login")
+    medians = {r.step_name: r.median_duration for r in
+               D.aggregate(login, ["step_name"], "duration", "median").collect()}
+    # Login durations of scenario 1: 2, 3, 9, 1, 5 and 50.
+    assert medians == {"login": (3.0 + 5.0) / 2}
+    with pytest.raises(ValueError):
+        D.aggregate(login, ["step_name"], "duration", "average")
+
+
+def test_weekdays_sort_monday_first(spark):
+    from probelens.functions.calendar import weekday_order
+    df = spark.createDataFrame([("Sunday",), ("Monday",), ("Wednesday",)], "d string")
+    assert [r.d for r in df.orderBy(weekday_order("d")).collect()] == \
+        ["Monday", "Wednesday", "Sunday"]
