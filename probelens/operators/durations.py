@@ -183,9 +183,6 @@ def step_duration_stats(steps: DataFrame) -> DataFrame:
                         "mean_duration", "median_duration", "min_duration", "max_duration")
 
 
-ROW_DIMENSIONS = ["month", "day_of_week", "is_weekend", "part_of_day", "is_business_hour"]
-
-
 def step_row_distribution(steps: DataFrame) -> DataFrame:
     """Count and share of step rows by stored calendar columns."""
     dims = {

@@ -185,3 +185,20 @@ def test_execution_totals_stream(spark, scratch):
     assert got.keys() == want.keys()
     for t, (s, total) in want.items():
         assert got[t][0] == s and abs(got[t][1] - total) < 1e-9
+
+
+def test_replayed_current_status_batch_counts_once(spark, scratch):
+    rows = _status_rows(200, seed=8)
+    work = _work(scratch, "current-replay")
+    history, state = os.path.join(work, "history"), os.path.join(work, "state")
+    ordered = sorted(rows, key=lambda r: r[12])
+    first, second = ordered[:120], ordered[120:]
+    writer = current_status._batch_writer(spark, history, state)
+    writer(spark.createDataFrame(first, STATUS_RESULTS), 0)
+    batch = spark.createDataFrame(second, STATUS_RESULTS)
+    writer(batch, 1)
+    # The same batch again, as after a failure before its progress was saved.
+    writer(batch, 1)
+    got = {(r.scn_id, r.que_id): (r.status, r.last_time, r.since_time, r.streak_runs)
+           for r in current_status.read_current_status(spark, state).collect()}
+    assert got == _brute_current(rows)
