@@ -128,8 +128,12 @@ def period_filter(steps: DataFrame, start: str, end: str,
     midnight = F.to_timestamp_ntz(F.lit(end))
     t = F.col("planning_time")
     hi_ok = (t < F.timestamp_add("DAY", F.lit(1), midnight)) if whole_end_day else (t <= midnight)
-    return (steps.where((t >= lo) & hi_ok)
-            .withColumn("in_default_period", t <= midnight))
+    cond = (t >= lo) & hi_ok
+    if "planning_date" in steps.columns:
+        # A stored table partitioned by date: let the scan skip other dates.
+        cond = cond & F.col("planning_date").between(F.to_date(F.lit(start)),
+                                                     F.to_date(F.lit(end)))
+    return steps.where(cond).withColumn("in_default_period", t <= midnight)
 
 
 def _long_format(df: DataFrame, dims: dict[str, Column], keep: Sequence[str]) -> DataFrame:

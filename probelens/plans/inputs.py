@@ -1,20 +1,48 @@
-"""Cleaned inputs shared by the jobs, built from a folder of raw tables."""
+"""Cleaned inputs shared by the jobs.
+
+By default each job cleans the raw deliveries in ``tables_dir`` itself. In a
+scheduled pipeline the ingest jobs run first and write the cleaned tables;
+setting ``probelens.cleaned.dir`` to their output folder makes every later job
+read those tables instead. That skips the de-duplication shuffle in every job,
+and filters on the planning date prune the date partitions.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from probelens.operators import cleaning, dimensions
 from probelens.sources import tables
 
+CLEANED_DIR_KEY = "probelens.cleaned.dir"
+STEPS_TABLE = "step_results_clean"
+STATUS_TABLE = "status_results_clean"
+
+
+def _cleaned(spark: SparkSession, name: str, columns: list[str]) -> DataFrame | None:
+    """The stored cleaned table, with its ``planning_date`` partition column so
+    that date filters can prune folders."""
+    folder = spark.conf.get(CLEANED_DIR_KEY, None)
+    if not folder:
+        return None
+    return spark.read.parquet(os.path.join(folder, name)).select(*columns, "planning_date")
+
 
 def steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned steps: one row per rsl_id whose planning time parses strictly."""
+    stored = _cleaned(spark, STEPS_TABLE, cleaning.CLEAN_STEP_COLUMNS)
+    if stored is not None:
+        return stored
     return cleaning.clean_steps(tables.read_step_results(spark, tables_dir))
 
 
 def statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned statuses: one row per scs_id whose planning time parses leniently."""
+    stored = _cleaned(spark, STATUS_TABLE, cleaning.CLEAN_STATUS_COLUMNS)
+    if stored is not None:
+        return stored
     return cleaning.clean_statuses(tables.read_status_results(spark, tables_dir))
 
 

@@ -79,3 +79,22 @@ def test_scan_reads_only_needed_columns(spark):
     read_schema = scan.split("ReadSchema: ")[1]
     assert "rsl_stepname" not in read_schema and "que_id" not in read_schema
     assert "rsl_duration" in read_schema
+
+
+def test_jobs_can_read_the_ingested_tables(spark, scratch):
+    out = os.path.join(scratch, "cleaned-pipeline")
+    folder = data_dir("sf0.001")
+    ingest.ingest_step_results(spark, folder, out)
+    from_raw = sorted(map(tuple, durations.period_filtered_steps(spark, folder).collect()))
+    spark.conf.set("probelens.cleaned.dir", out)
+    try:
+        job = durations.period_filtered_steps(spark, folder)
+        plan = _plan(job)
+        from_table = sorted(map(tuple, job.collect()))
+    finally:
+        spark.conf.unset("probelens.cleaned.dir")
+    assert from_table == from_raw
+    # The date filter reaches the scan of the date-partitioned table.
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "PartitionFilters: [" in scan and "planning_date" in scan.split(
+        "PartitionFilters: [")[1].split("]")[0]
