@@ -86,10 +86,17 @@ def _append_history(spark: SparkSession, new: DataFrame, history: str, batch_id:
 
 
 def update_state(spark: SparkSession, old: DataFrame | None, new: DataFrame,
-                 history: str, batch_id: int) -> DataFrame:
-    """New state for every key from the old state and this batch's new runs."""
+                 history: str, batch_id: int,
+                 cached: list[DataFrame] | None = None) -> DataFrame:
+    """New state for every key from the old state and this batch's new runs.
+
+    Frames persisted on the way are appended to ``cached`` for the caller to
+    release once the state is written.
+    """
+    cached = cached if cached is not None else []
     o = _run("planning_time", "scs_id")
     new = new.select(*KEY, o.alias("o"), "status").persist()
+    cached.append(new)
     if old is None:
         old = spark.createDataFrame([], "scn_id long, que_id long, status int, last_t "
                                     "timestamp_ntz, last_id long, since_t timestamp_ntz, "
@@ -127,6 +134,7 @@ def update_state(spark: SparkSession, old: DataFrame | None, new: DataFrame,
     keeps_old = same & (F.col("f_bnd").isNull() | (F.col("f_bnd") < F.col("s_since")))
     splits_old = same & F.col("f_bnd").isNotNull() & (F.col("f_bnd") >= F.col("s_since"))
     touched = touched.withColumn("_split", F.coalesce(splits_old, F.lit(False))).persist()
+    cached.append(touched)
 
     split_keys = touched.where("_split").select(*KEY, "f_bnd", "s_last")
     first_date = split_keys.agg(F.min(F.to_date("f_bnd.t"))).first()[0]
@@ -163,18 +171,21 @@ def update_state(spark: SparkSession, old: DataFrame | None, new: DataFrame,
 def _batch_writer(spark: SparkSession, history: str, state: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        cached: list[DataFrame] = []
         try:
             new = _new_runs(spark, batch, history, batch_id).persist()
+            cached.append(new)
             old, old_slot = read_state(spark, state, before_batch=batch_id)
-            result = update_state(spark, old, new, history, batch_id)
+            result = update_state(spark, old, new, history, batch_id, cached)
             # Write the version the batch did not read, so a failure mid-write
             # leaves the state it started from intact.
             slot = _slots(state)[1 if old_slot == 0 else 0]
             (result.withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").parquet(slot))
             _append_history(spark, new, history, batch_id)
-            new.unpersist()
         finally:
+            for frame in cached:
+                frame.unpersist()
             batch.unpersist()
     return write
 
