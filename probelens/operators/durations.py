@@ -19,6 +19,7 @@ from probelens.functions.calendar import month_name, weekday_index, weekday_name
 from probelens.functions.labels import flag_text
 from probelens.operators.dimensions import attach_label
 from probelens.operators.stats import describe
+from probelens.session import reuse
 
 
 STATISTICS = ("mean", "median", "min", "max")
@@ -150,8 +151,12 @@ def execution_time_profiles(totals: DataFrame) -> DataFrame:
     t = F.col("planning_time")
     dims = {"hour": F.hour(t), "day": F.dayofmonth(t), "weekday": weekday_index(t),
             "month": F.month(t)}
-    long = _long_format(totals, dims, ["scn_id", "total_duration"])
-    stats = describe(long, ["scn_id", "dimension", "value"], "total_duration", suffix="_total")
+    # Materialize the totals once; each pass re-explodes them (no shuffle)
+    # instead of storing four rows per execution.
+    base = reuse(totals.select("scn_id", "planning_time", "total_duration"))
+    long = _long_format(base, dims, ["scn_id", "total_duration"])
+    stats = describe(long, ["scn_id", "dimension", "value"], "total_duration", suffix="_total",
+                     materialize=False)
     return stats.select("scn_id", "dimension", F.col("value").cast("int").alias("value"),
                         F.col("rows").alias("executions"),
                         "mean_total", "median_total", "min_total", "max_total")
@@ -208,9 +213,13 @@ CALENDAR_DIMENSIONS = ["day", "hour", "part_of_day", "day_of_week", "month", "is
 def step_calendar_profiles(steps: DataFrame) -> DataFrame:
     """Raw durations per step profiled by stored calendar columns."""
     dims = {d: flag_text(d) for d in CALENDAR_DIMENSIONS}
-    long = _long_format(named_steps(steps), dims, ["scn_id", "step_name", "duration"])
+    # Materialize the narrow step projection once; each pass re-explodes it
+    # (no shuffle) instead of storing six rows per step.
+    base = reuse(named_steps(steps).select("scn_id", "step_name", "duration",
+                                           *CALENDAR_DIMENSIONS))
+    long = _long_format(base, dims, ["scn_id", "step_name", "duration"])
     stats = describe(long, ["scn_id", "step_name", "dimension", "value"], "duration",
-                     suffix="_duration")
+                     suffix="_duration", materialize=False)
     return stats.select("scn_id", "step_name", "dimension", "value",
                         F.col("n").alias("durations"), "mean_duration", "median_duration",
                         "min_duration", "max_duration")

@@ -100,7 +100,8 @@ def _middle_values(hist: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def describe(df: DataFrame, keys: Sequence[str], value: str,
-             prefix: str = "", suffix: str = "", bounded_groups: bool = False) -> DataFrame:
+             prefix: str = "", suffix: str = "", bounded_groups: bool = False,
+             materialize: bool = True) -> DataFrame:
     """One row per group of ``keys``.
 
     Columns: keys, ``rows`` (all rows), ``n`` (non-null values), then mean,
@@ -110,6 +111,10 @@ def describe(df: DataFrame, keys: Sequence[str], value: str,
     ``bounded_groups`` states that no group can grow with the history (for
     example one scenario on one day, bounded by its run schedule); the median
     is then Spark's exact one-pass ``median``.
+
+    ``materialize=False`` tells that ``df`` is cheap to recompute (for example
+    an explode of an already materialized table), so it is not written out
+    before the passes.
     """
     keys = list(keys)
     not_null_keys = F.lit(True)
@@ -125,8 +130,9 @@ def describe(df: DataFrame, keys: Sequence[str], value: str,
                      F.min("_v").alias(f"{prefix}min{suffix}"),
                      F.max("_v").alias(f"{prefix}max{suffix}")))
 
-    # The values are read by three passes; materialize them once.
-    vals = reuse(vals)
+    # The values are read by several passes; materialize them once.
+    if materialize:
+        vals = reuse(vals)
     quantiles = F.array(F.lit(max(0.0, 0.5 - BRACKET)), F.lit(min(1.0, 0.5 + BRACKET)))
     summary = (vals.groupBy(*keys)
                .agg(F.count(F.lit(1)).alias("_rows"),
