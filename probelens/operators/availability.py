@@ -82,6 +82,27 @@ def monthly_availability(decided: DataFrame) -> DataFrame:
                           / (F.col("available") + F.col("not_available")))
 
 
+def daily_availability(decided: DataFrame) -> DataFrame:
+    """Runs by status per scenario and planning date, every date from the
+    scenario's first to its last kept; a date without runs has 0 runs and a
+    null percentage."""
+    s = F.col("status")
+    daily = (decided.groupBy("scn_id", F.to_date("planning_time").alias("date"))
+             .agg(F.count_if(s == 1).alias("available"),
+                  F.count_if(s == 2).alias("not_available")))
+    spine = (daily.groupBy("scn_id").agg(F.min("date").alias("_first"),
+                                         F.max("date").alias("_last"))
+             .select("scn_id", F.explode(F.sequence("_first", "_last")).alias("date")))
+    runs = F.coalesce(F.col("available"), F.lit(0)) + F.coalesce(F.col("not_available"),
+                                                                 F.lit(0))
+    return (spine.join(daily, ["scn_id", "date"], "left")
+            .select("scn_id", "date", runs.alias("runs"),
+                    F.coalesce("available", F.lit(0)).alias("available"),
+                    F.coalesce("not_available", F.lit(0)).alias("not_available"),
+                    F.when(runs > 0, F.col("available") * 100.0 / runs)
+                    .alias("availability_pct")))
+
+
 def top_unavailable_queues(decided: DataFrame, queue_names: DataFrame, k: int = 10) -> DataFrame:
     """Per scenario, the queue labels with the highest share of down runs."""
     labelled = attach_label(decided, queue_names, "que_id", "que_name", "que_label")

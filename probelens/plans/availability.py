@@ -32,6 +32,11 @@ def monthly_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.monthly_availability(inputs.decided_statuses(spark, tables_dir))
 
 
+def status_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily availability per scenario with days without runs kept."""
+    return A.daily_availability(inputs.decided_statuses(spark, tables_dir))
+
+
 def top_unavailable_queues(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return A.top_unavailable_queues(inputs.decided_statuses(spark, tables_dir),
                                     inputs.queue_names(spark, tables_dir), k)

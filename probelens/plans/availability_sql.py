@@ -146,3 +146,21 @@ SELECT scn_id, que_id, sit_id, min(planning_time) AS start_time,
   max(planning_time) AS end_time, count(*) AS down_runs, min(next_up) AS recovered_at
 FROM ordered WHERE status = 2 GROUP BY scn_id, que_id, sit_id, ups_so_far
 """
+
+STATUS_DAILY_TREND_SQL = INPUT_CTES + r""",
+daily AS (
+  SELECT scn_id, CAST(planning_time AS DATE) AS date,
+    count(*) FILTER (WHERE status = 1) AS available,
+    count(*) FILTER (WHERE status = 2) AS not_available
+  FROM decided GROUP BY ALL),
+spine AS (
+  SELECT scn_id, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE)
+    AS date
+  FROM daily GROUP BY scn_id)
+SELECT s.scn_id, s.date,
+  coalesce(d.available, 0) + coalesce(d.not_available, 0) AS runs,
+  coalesce(d.available, 0) AS available, coalesce(d.not_available, 0) AS not_available,
+  CASE WHEN coalesce(d.available, 0) + coalesce(d.not_available, 0) > 0
+       THEN d.available * 100.0 / (d.available + d.not_available) END AS availability_pct
+FROM spine s LEFT JOIN daily d USING (scn_id, date)
+"""
