@@ -83,6 +83,25 @@ def daily_trend(totals: DataFrame, scenario_names: DataFrame) -> DataFrame:
         "mean_total", "median_total", "min_total", "max_total")
 
 
+def step_daily_trend(steps: DataFrame) -> DataFrame:
+    """Mean, median, min and max raw duration of every step of every scenario
+    per planning date, over all queues; every date from the step's first to its
+    last is kept, a date without rows having 0 rows and null measures."""
+    daily = named_steps(steps).withColumn("date", F.to_date("planning_time"))
+    # One step of one scenario on one date is bounded by the run schedule.
+    stats = describe(daily, ["scn_id", "step_name", "date"], "duration", suffix="_duration",
+                     bounded_groups=True)
+    bounds = stats.groupBy("scn_id", "step_name").agg(F.min("date").alias("_first"),
+                                                      F.max("date").alias("_last"))
+    spine = bounds.select("scn_id", "step_name",
+                          F.explode(F.sequence("_first", "_last")).alias("date"))
+    return (spine.join(stats, ["scn_id", "step_name", "date"], "left")
+            .select("scn_id", "step_name", "date",
+                    F.coalesce("rows", F.lit(0)).alias("rows"),
+                    F.coalesce("n", F.lit(0)).alias("durations"),
+                    "mean_duration", "median_duration", "min_duration", "max_duration"))
+
+
 def daily_peaks(steps: DataFrame) -> DataFrame:
     """Longest single step per scenario and planning date."""
     return (steps.groupBy("scn_id", F.to_date("planning_time").alias("date"))

@@ -47,6 +47,11 @@ def scenario_duration_summary(spark: SparkSession, tables_dir: str) -> DataFrame
                               inputs.scenario_names(spark, tables_dir))
 
 
+def step_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily statistics of every step over all queues, empty days kept."""
+    return D.step_daily_trend(inputs.steps(spark, tables_dir))
+
+
 def daily_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.daily_peaks(inputs.steps(spark, tables_dir))
 

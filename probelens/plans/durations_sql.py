@@ -240,3 +240,20 @@ SELECT scn_id, 'FR' AS country, fr AS is_holiday, count(*) AS executions,
 UNION ALL
 SELECT scn_id, 'TN', tn, count(*), avg(total_duration) FROM flagged GROUP BY scn_id, tn
 """
+
+STEP_DAILY_TREND_SQL = INPUT_CTES + r""",
+daily AS (
+  SELECT scn_id, step_name, CAST(planning_time AS DATE) AS date, count(*) AS rows,
+    count(duration) AS durations, avg(duration) AS mean_duration,
+    median(duration) AS median_duration, min(duration) AS min_duration,
+    max(duration) AS max_duration
+  FROM clean_steps WHERE step_name IS NOT NULL GROUP BY ALL),
+spine AS (
+  SELECT scn_id, step_name,
+    CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM daily GROUP BY scn_id, step_name)
+SELECT s.scn_id, s.step_name, s.date, coalesce(d.rows, 0) AS rows,
+  coalesce(d.durations, 0) AS durations, d.mean_duration, d.median_duration,
+  d.min_duration, d.max_duration
+FROM spine s LEFT JOIN daily d USING (scn_id, step_name, date)
+"""
