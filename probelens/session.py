@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -83,11 +84,12 @@ def reuse(df: DataFrame) -> DataFrame:
     instead of recomputing the whole upstream plan, and the lost executor of
     a later pass does not lose them. The upstream plan runs once (Dataset
     ``checkpoint`` would run it twice: to count, then to write). Without a
-    checkpoint folder, ``df`` is returned as it is and each pass recomputes it.
+    checkpoint folder, ``df`` is persisted in memory and on disk instead;
+    lost blocks are recomputed from the lineage.
     """
     spark = df.sparkSession
     if not has_checkpoint_dir(spark):
-        return df
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     root = checkpoint_dir(spark)
     path = os.path.join(root, "probelens-reuse", uuid.uuid4().hex)
     df.write.mode("errorifexists").parquet(path)
