@@ -24,6 +24,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join partition even when the step after the join then
+    # needs its own shuffle: a hot scenario must not stay in one task.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -49,7 +52,7 @@ def build_session(app_name: str = "probelens", master: str | None = None,
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Set the runtime SQL defaults on an existing session."""
+    """Set the runtime SQL defaults on a session built elsewhere."""
     for key, value in DEFAULT_CONF.items():
         if key.startswith("spark.sql."):
             spark.conf.set(key, value)
