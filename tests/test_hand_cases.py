@@ -231,3 +231,13 @@ def test_weekdays_sort_monday_first(spark):
     df = spark.createDataFrame([("Sunday",), ("Monday",), ("Wednesday",)], "d string")
     assert [r.d for r in df.orderBy(weekday_order("d")).collect()] == \
         ["Monday", "Wednesday", "Sunday"]
+
+
+def test_latest_names_ties_and_null_names(spark):
+    rows = [(1, "alpha", T0), (1, "beta", T0), (1, "zeta", T0 - dt.timedelta(days=1)),
+            (2, None, T0), (2, "named", T0 - dt.timedelta(days=1)),
+            (3, None, T0), (4, "Épure", T0), (4, "Zulu", T0)]
+    names = {r.que_id: r.que_name for r in
+             dimensions.latest_queue_names(spark.createDataFrame(rows, QUEUES)).collect()}
+    # Equal times: the greater name in code-point order wins ('É' sorts after 'Z').
+    assert names == {1: "beta", 2: "named", 3: None, 4: "Épure"}
