@@ -35,8 +35,13 @@ def jobs() -> dict:
 
 def main(argv: list[str] | None = None) -> None:
     available = jobs()
-    parser = argparse.ArgumentParser(prog="probelens", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(available))
+    listing = "\n".join(f"  {name}: {fn.__doc__.strip().splitlines()[0]}"
+                        for name, fn in sorted(available.items()))
+    parser = argparse.ArgumentParser(prog="probelens", description=__doc__.splitlines()[0],
+                                     epilog="jobs:\n" + listing,
+                                     formatter_class=argparse.RawDescriptionHelpFormatter)
+    parser.add_argument("job", choices=sorted(available), metavar="JOB",
+                        help="one of the jobs listed below")
     parser.add_argument("tables_dir")
     parser.add_argument("--output", default=None, help="folder for written tables")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")

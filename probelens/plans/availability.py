@@ -13,22 +13,26 @@ from probelens.sources import sinks, tables
 
 
 def scenario_availability_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run counts by status, availability and period per scenario."""
     return A.availability_summary(inputs.statuses(spark, tables_dir),
                                   inputs.scenario_names(spark, tables_dir))
 
 
 def status_breakdowns(spark: SparkSession, tables_dir: str,
                       labels: list[str] | None = None) -> DataFrame:
+    """Runs per scenario, status and key for the eight status breakdowns."""
     return A.status_breakdowns(inputs.decided_statuses(spark, tables_dir),
                                inputs.queue_names(spark, tables_dir), labels)
 
 
 def status_shares(spark: SparkSession, tables_dir: str,
                   labels: list[str] | None = None) -> DataFrame:
+    """Each status as a percentage of its key's runs, with a one-decimal label."""
     return A.status_shares(status_breakdowns(spark, tables_dir, labels))
 
 
 def monthly_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Availability per scenario and calendar month."""
     return A.monthly_availability(inputs.decided_statuses(spark, tables_dir))
 
 
@@ -38,11 +42,13 @@ def status_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_unavailable_queues(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ten queue labels with the highest share of down runs per scenario."""
     return A.top_unavailable_queues(inputs.decided_statuses(spark, tables_dir),
                                     inputs.queue_names(spark, tables_dir), k)
 
 
 def outage_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past outages per scenario, queue and site, with recovery time."""
     return A.outage_episodes(inputs.decided_statuses(spark, tables_dir))
 
 
@@ -86,6 +92,7 @@ def resolve_scenarios_by_name(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def unnamed_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scenario and queue ids used in the facts without a name row."""
     steps = inputs.steps(spark, tables_dir)
     statuses = inputs.statuses(spark, tables_dir)
     scenarios = dimensions.unnamed_ids(steps.select("scn_id"), statuses.select("scn_id"),
@@ -97,6 +104,7 @@ def unnamed_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current names carried by more than one scenario or queue id."""
     scenarios = dimensions.shared_names(inputs.scenario_names(spark, tables_dir),
                                         "scn_id", "scn_name", "scenario")
     queues = dimensions.shared_names(inputs.queue_names(spark, tables_dir),

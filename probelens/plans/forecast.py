@@ -42,34 +42,42 @@ def _latest_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest issued forecast slots merged into intervals of equal status."""
     return _latest_runs(spark, tables_dir)
 
 
 def split_long_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest forecast runs with runs of two days or more cut into days."""
     return _latest_intervals(spark, tables_dir)
 
 
 def unavailable_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Down intervals of the latest forecasts with weekday, hour and minutes."""
     return I.unavailable_intervals(_latest_intervals(spark, tables_dir))
 
 
 def forecast_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each latest forecast is all available, all down or mixed."""
     return I.forecast_outlook(_latest_intervals(spark, tables_dir))
 
 
 def downtime_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast down minutes per scenario for all seven weekdays."""
     return I.downtime_by_weekday(_latest_intervals(spark, tables_dir))
 
 
 def downtime_weekday_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each weekday's share of a scenario's forecast down minutes."""
     return I.downtime_weekday_share(_latest_intervals(spark, tables_dir))
 
 
 def downtime_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast down minutes per scenario and starting hour."""
     return I.downtime_by_hour(_latest_intervals(spark, tables_dir))
 
 
 def downtime_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast down minutes per scenario as 24 hours by Monday to Sunday."""
     return I.downtime_heatmap(_latest_intervals(spark, tables_dir))
 
 
@@ -103,6 +111,7 @@ def latest_sites(spark: SparkSession, tables_dir: str,
 
 
 def stale_lookup_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported constant-status and site lists that differ from the facts."""
     exported_constants = tables.read_constant_status(spark, tables_dir).select(
         "scn_id", F.col("scs_status").cast("string").alias("value"))
     derived_constants = M.constant_scenarios(inputs.decided_statuses(spark, tables_dir)).select(
@@ -127,19 +136,23 @@ def _holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route each listed scenario to its constant status or the model, with its site."""
     return _routing(spark, tables_dir)
 
 
 def forecast_grid(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The 15-minute slots of the seven-day horizon for model-routed scenarios."""
     return M.forecast_grid(_routing(spark, tables_dir), as_of)
 
 
 def holiday_flags(spark: SparkSession, tables_dir: str, start: str = CALENDAR_START,
                   end: str = CALENDAR_END) -> DataFrame:
+    """French and Tunisian public-holiday flags for every date of a range."""
     return M.holiday_flags(tables.read_public_holidays(spark, tables_dir), start, end)
 
 
 def status_features(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Calendar and holiday features of every forecast slot."""
     grid = M.forecast_grid(_routing(spark, tables_dir), as_of)
     return M.time_features(grid, "slot", _holidays(spark, tables_dir))
 
@@ -209,10 +222,12 @@ def _scored_slots(spark: SparkSession, tables_dir: str, as_of: str, train_before
 
 def score_slots(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
                 train_before: str = TRAIN_BEFORE, output_dir: str | None = None) -> DataFrame:
+    """The saved model's status for every slot of every model-routed scenario."""
     return _scored_slots(spark, tables_dir, as_of, train_before, output_dir)
 
 
 def constant_forecast(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Seven one-day intervals for every scenario routed to a constant status."""
     return M.constant_forecast(_routing(spark, tables_dir), as_of)
 
 
