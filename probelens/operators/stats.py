@@ -30,6 +30,7 @@ The median of an even count is the mean of the two middle values.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -50,16 +51,22 @@ MAX_ROUNDS = 16
 def _narrow(cand: DataFrame, keys: list[str]) -> DataFrame:
     """Shrink each group's candidates (keys, _b, _c, _below, _k1, _k2) to at
     most ``BAND_LIMIT`` distinct values that still contain the middle ranks."""
+    finite = F.col("_b").between(-sys.float_info.max, sys.float_info.max)
     for _ in range(MAX_ROUNDS):
         sizes = (cand.groupBy(*keys)
-                 .agg(F.count(F.lit(1)).alias("_m"), F.min("_b").alias("_blo"),
-                      F.max("_b").alias("_bhi")))
+                 .agg(F.count(F.lit(1)).alias("_m"),
+                      F.min(F.when(finite, F.col("_b"))).alias("_blo"),
+                      F.max(F.when(finite, F.col("_b"))).alias("_bhi")))
         big = sizes.where(F.col("_m") > BAND_LIMIT).drop("_m")
         if big.isEmpty():
             return cand
+        # Buckets split the finite range; infinite values take the end buckets.
         width = F.col("_bhi") - F.col("_blo")
-        bucket = F.least(F.floor((F.col("_b") - F.col("_blo")) / width * SPLIT),
+        inside = F.least(F.floor((F.col("_b") - F.col("_blo")) / width * SPLIT),
                          F.lit(SPLIT - 1))
+        bucket = (F.when(F.col("_b") < F.col("_blo"), F.lit(0))
+                  .when(F.col("_b") > F.col("_bhi"), F.lit(SPLIT - 1))
+                  .when(width > 0, inside).otherwise(F.lit(0)))
         split = cand.join(big, keys).withColumn("_bucket", bucket)
         totals = split.groupBy(*keys, "_below", "_k1", "_k2", "_bucket") \
             .agg(F.sum("_c").alias("_bc"))

@@ -92,9 +92,12 @@ def test_describe_narrowing_rounds_stay_exact(spark, monkeypatch, limit, bracket
     rows = [(1, rng.expovariate(0.1)) for _ in range(3000)]
     rows += [(2, float(rng.randint(0, 9))) for _ in range(500)]
     rows += [(3, v) for v in (5.0, 1.0, 9.0, 1e9)]
+    # Infinite values sort to the ends and must not stall the narrowing.
+    rows += [(4, v) for v in [float("-inf")] * 7 + [float(k) for k in range(60)]
+             + [float("inf")] * 9]
     df = spark.createDataFrame(rows, "g long, v double").repartition(8)
     got = {r.g: r.median for r in stats.describe(df, ["g"], "v").collect()}
-    for g in (1, 2, 3):
+    for g in (1, 2, 3, 4):
         assert got[g] == statistics.median(v for k, v in rows if k == g)
 
 
