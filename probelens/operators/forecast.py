@@ -139,7 +139,12 @@ def time_features(df: DataFrame, time_col: str, holidays: DataFrame) -> DataFram
         is_business_hour_of_hour(F.hour(t)).alias("is_business_hour"))
 
 
-def status_pipeline(seed: int = 42, max_iter: int = 10, max_depth: int = 5) -> Pipeline:
+MAX_ITER = 10
+MAX_DEPTH = 5
+
+
+def status_pipeline(seed: int = 42, max_iter: int = MAX_ITER,
+                    max_depth: int = MAX_DEPTH) -> Pipeline:
     """Id encoders, feature assembly and a boosted-tree classifier.
 
     Ids are indexed as text in alphabetical order; unseen ids map to an extra

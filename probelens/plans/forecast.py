@@ -161,8 +161,13 @@ def status_features(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) ->
 
 def model_path(spark: SparkSession, tables_dir: str, train_before: str,
                output_dir: str | None = None) -> str:
-    """Where the model trained on ``tables_dir`` before ``train_before`` lives."""
-    tag = hashlib.sha1(f"{tables_dir}|{train_before}|{SEED}".encode()).hexdigest()[:12]
+    """Where the model trained on ``tables_dir`` before ``train_before`` lives.
+
+    The model settings are part of the key, so a saved model trained with
+    other settings is never picked up.
+    """
+    settings = f"{tables_dir}|{train_before}|{SEED}|gbt-{M.MAX_ITER}-{M.MAX_DEPTH}"
+    tag = hashlib.sha1(settings.encode()).hexdigest()[:12]
     return session.table_path(spark, f"status_model_{tag}", output_dir)
 
 
