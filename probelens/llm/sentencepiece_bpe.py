@@ -21,13 +21,14 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: The sign that stands for a space in the pieces.
 SPACE_SIGN = "▁"
 #: Encoded chunks that a worker remembers before it starts afresh.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 300_000
 #: One new chunk in so many is compared with the sentencepiece library.
 COMPARED = 16
-#: Chunks up to this length are merged side by side in one array.
+#: Chunks up to this length are merged side by side in arrays of so many.
 SHORT_CHUNK = 32
+MERGED_TOGETHER = 20_000
 #: Texts are encoded together up to about so many characters.
-TOGETHER = 2_000_000
+TOGETHER = 1_000_000
 
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
@@ -182,22 +183,30 @@ class MergeVocabulary:
         for chunk in chunks:
             classes.setdefault(-(-len(chunk) // 8), []).append(chunk)
         for length, new in classes.items():
-            if length * 8 <= SHORT_CHUNK:
-                text = np.array(new, f"U{length * 8}").view(np.uint32).reshape(len(new), -1)
-                plain = ((self.letter_ids[text] != self.size - 1) | (text == 0)).all(1)
-                plain &= np.array(["\0" not in c for c in new])
-                short = [c for c, ok in zip(new, plain.tolist(), strict=True) if ok]
-                if short:
-                    self.known.update(zip(short, self.merge_side_by_side(short), strict=True))
-                new = [c for c, ok in zip(new, plain.tolist(), strict=True) if not ok]
-            self.known.update((c, self.merge(c)) for c in new)
-        for length, new in classes.items():
-            # The library puts a space sign before a text, which such a chunk has already.
-            some = [c for c in new[::COMPARED] if c[0] == SPACE_SIGN and len(c) > 1]
-            texts = [c[1:].replace(SPACE_SIGN, " ") for c in some]
-            for chunk, ids in zip(some, self.library.encode(texts, num_threads=1), strict=True):
-                if array("i", ids).tobytes() != self.known[chunk]:
-                    raise ValueError(f"the library encodes {chunk!r} otherwise, as {ids}")
+            for start in range(0, len(new), MERGED_TOGETHER):
+                part = new[start:start + MERGED_TOGETHER]
+                if length * 8 <= SHORT_CHUNK:
+                    self._learn_short(part, length * 8)
+                else:
+                    self.known.update((c, self.merge(c)) for c in part)
+                self._compare(part[::COMPARED])
+
+    def _learn_short(self, chunks: list[str], width: int) -> None:
+        text = np.array(chunks, f"U{width}").view(np.uint32).reshape(len(chunks), -1)
+        pieces = ((self.letter_ids[text] != self.size - 1) | (text == 0)).all(1).tolist()
+        plain = [c for c, ok in zip(chunks, pieces, strict=True) if ok and "\0" not in c]
+        if plain:
+            self.known.update(zip(plain, self.merge_side_by_side(plain), strict=True))
+        self.known.update((c, self.merge(c)) for c in chunks if c not in self.known)
+
+    def _compare(self, chunks: list[str]) -> None:
+        """Raise an error if the library encodes one of the chunks otherwise."""
+        # The library puts a space sign before a text, which such a chunk has already.
+        some = [c for c in chunks if c[0] == SPACE_SIGN and len(c) > 1]
+        texts = [c[1:].replace(SPACE_SIGN, " ") for c in some]
+        for chunk, ids in zip(some, self.library.encode(texts, num_threads=1), strict=True):
+            if array("i", ids).tobytes() != self.known[chunk]:
+                raise ValueError(f"the library encodes {chunk!r} otherwise, as {ids}")
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts, each with the end id, 4 bytes per id; null counts as empty."""
