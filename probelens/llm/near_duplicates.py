@@ -255,8 +255,10 @@ def _links_in_groups(texts: DataFrame, groups: DataFrame, classes: DataFrame, sh
         members = F.broadcast(members)
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     together = F.pmod(F.xxhash64("cluster"), F.lit(total // BLOCK + 1))
+    # The condition, always true, keeps Spark from hashing all texts before the join.
+    text = F.when(F.col("blocks") > 0, F.col("text"))
     ready = (texts.join(members, F.col("doc_id").eqNullSafe(F.col("id")))
-             .withColumn("shingles", shingle_hashes(F.col("text"), shingle_words))
+             .withColumn("shingles", shingle_hashes(text, shingle_words))
              .where(F.col("node") == F.xxhash64(F.array_sort("shingles")))  # an id may repeat
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("node", "cluster", "shingles",
