@@ -163,10 +163,11 @@ def model_path(spark: SparkSession, tables_dir: str, train_before: str,
                output_dir: str | None = None) -> str:
     """Where the model trained on ``tables_dir`` before ``train_before`` lives.
 
-    The model settings are part of the key, so a saved model trained with
-    other settings is never picked up.
+    The model settings and the state of the status rows are part of the key,
+    so a model trained with other settings or on older data is never picked up.
     """
-    settings = f"{tables_dir}|{train_before}|{SEED}|gbt-{M.MAX_ITER}-{M.MAX_DEPTH}"
+    data = inputs.status_data_mark(spark, tables_dir)
+    settings = f"{tables_dir}|{data}|{train_before}|{SEED}|gbt-{M.MAX_ITER}-{M.MAX_DEPTH}"
     tag = hashlib.sha1(settings.encode()).hexdigest()[:12]
     return session.table_path(spark, f"status_model_{tag}", output_dir)
 
@@ -190,8 +191,10 @@ def fit_status_model(spark: SparkSession, tables_dir: str, train_before: str = T
         train = rows.where(F.col("planning_time") < cut)
         test = rows.where(F.col("planning_time") >= cut)
         path = model_path(spark, tables_dir, train_before, output_dir)
-        M.fit_status_model(train, SEED).write().overwrite().save(path)
-        model = PipelineModel.load(path)
+        version = sinks.new_version(path)
+        M.fit_status_model(train, SEED).save(version)
+        sinks.announce(spark, path, version)
+        model = PipelineModel.load(version)
 
         counts = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("ones")).first()
         majority = 1.0 if (counts["ones"] or 0) * 2 > counts["n"] else 0.0
@@ -209,12 +212,11 @@ def fit_status_model(spark: SparkSession, tables_dir: str, train_before: str = T
 
 def load_or_fit_model(spark: SparkSession, tables_dir: str, train_before: str = TRAIN_BEFORE,
                       output_dir: str | None = None) -> PipelineModel:
+    """The model published last for these data and settings; fitted if there is none."""
     path = model_path(spark, tables_dir, train_before, output_dir)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        fit_status_model(spark, tables_dir, train_before, output_dir).collect()
-        return PipelineModel.load(path)
+    if sinks.current_version(spark, path) is None:
+        fit_status_model(spark, tables_dir, train_before, output_dir)
+    return PipelineModel.load(sinks.current_version(spark, path))
 
 
 def _scored_slots(spark: SparkSession, tables_dir: str, as_of: str, train_before: str,

@@ -12,9 +12,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from probelens.operators import cleaning, dimensions
-from probelens.sources import tables
+from probelens.sources import sinks, tables
 
 CLEANED_DIR_KEY = "probelens.cleaned.dir"
 STEPS_TABLE = "step_results_clean"
@@ -27,7 +28,8 @@ def _cleaned(spark: SparkSession, name: str, columns: list[str]) -> DataFrame |
     folder = spark.conf.get(CLEANED_DIR_KEY, None)
     if not folder:
         return None
-    return spark.read.parquet(os.path.join(folder, name)).select(*columns, "planning_date")
+    return sinks.read_published(spark, os.path.join(folder, name)).select(
+        *columns, "planning_date")
 
 
 def steps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,6 +48,15 @@ def statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_statuses(tables.read_status_results(spark, tables_dir))
 
 
+def status_data_mark(spark: SparkSession, tables_dir: str) -> str:
+    """Changes when status rows arrive: their number and latest load time."""
+    rows = _cleaned(spark, STATUS_TABLE, ["loaded_at"])
+    if rows is None:
+        rows = tables.read_status_results(spark, tables_dir).select(
+            F.col("scs_loaded_at").alias("loaded_at"))
+    return str(tuple(rows.agg(F.count(F.lit(1)), F.max("loaded_at")).first()))
+
+
 def decided_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned statuses with status 1 or 2."""
     return cleaning.decided_statuses(statuses(spark, tables_dir))

@@ -9,8 +9,13 @@ registered as views under their names. Tests compare every job with its SQL.
 INPUT_CTES = r"""
 WITH
 first_steps AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY rsl_id ORDER BY rsl_loaded_at) AS rn
+  SELECT * EXCLUDE (rn, readable)
+    REPLACE (coalesce(readable, rsl_planningtime) AS rsl_planningtime) FROM (
+    SELECT *, row_number() OVER (PARTITION BY rsl_id ORDER BY rsl_loaded_at) AS rn,
+      arg_min(rsl_planningtime, rsl_loaded_at) FILTER (
+        regexp_full_match(rsl_planningtime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+        AND try_strptime(rsl_planningtime, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+        OVER (PARTITION BY rsl_id) AS readable
     FROM step_results WHERE rsl_id IS NOT NULL) WHERE rn = 1),
 parsed_steps AS (
   SELECT rsl_id, scn_id, que_id, sit_id,
@@ -24,8 +29,14 @@ parsed_steps AS (
 clean_steps AS (
   SELECT * EXCLUDE (rsl_planningtime) FROM parsed_steps WHERE planning_time IS NOT NULL),
 first_statuses AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY scs_id ORDER BY scs_loaded_at) AS rn
+  SELECT * EXCLUDE (rn, readable)
+    REPLACE (coalesce(readable, scs_planningtime) AS scs_planningtime) FROM (
+    SELECT *, row_number() OVER (PARTITION BY scs_id ORDER BY scs_loaded_at) AS rn,
+      arg_min(scs_planningtime, scs_loaded_at) FILTER (
+        regexp_full_match(regexp_replace(scs_planningtime, '^\s+|\s+$', '', 'g'),
+                          '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?')
+        AND try_cast(regexp_replace(scs_planningtime, '^\s+|\s+$', '', 'g') AS TIMESTAMP)
+          IS NOT NULL) OVER (PARTITION BY scs_id) AS readable
     FROM status_results WHERE scs_id IS NOT NULL) WHERE rn = 1),
 parsed_statuses AS (
   SELECT *, regexp_replace(scs_planningtime, '^\s+|\s+$', '', 'g') AS trimmed

@@ -110,10 +110,7 @@ def output_dir(spark: SparkSession, explicit: str | None = None) -> str:
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
         return configured
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:"):
-        warehouse = warehouse[len("file:"):]
-    return warehouse
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def table_path(spark: SparkSession, name: str, explicit_dir: str | None = None) -> str:

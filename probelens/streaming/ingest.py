@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from probelens.operators import cleaning
-from probelens.sources.sinks import table_exists
+from probelens.sources.sinks import table_exists, values
 from probelens.sources.tables import STATUS_RESULTS, STEP_RESULTS
 
 
@@ -41,8 +41,7 @@ def append_new_ids(spark: SparkSession, rows: DataFrame, path: str, id_col: str,
     existing = spark.read.parquet(path)
     keys = [id_col]
     if partition_col:
-        touched = rows.select(partition_col).distinct()
-        existing = existing.join(touched, partition_col, "left_semi")
+        existing = existing.where(F.col(partition_col).isin(values(rows, partition_col)))
         keys = [partition_col, id_col]
     new = rows.join(existing.select(*keys), keys, "left_anti")
     writer = new.write.mode("append")
@@ -51,6 +50,21 @@ def append_new_ids(spark: SparkSession, rows: DataFrame, path: str, id_col: str,
     writer.parquet(path)
 
 
+def _with_earliest_load(spark: SparkSession, rows: DataFrame, quarantine: str, id_col: str) -> DataFrame:
+    """Take over the load time of an earlier delivery that had no readable time."""
+    if not table_exists(spark, quarantine):
+        return rows
+    earlier = spark.read.parquet(quarantine).groupBy(id_col).agg(F.min("loaded_at").alias("earlier"))
+    return (rows.join(earlier, id_col, "left")
+            .withColumn("loaded_at", F.least("loaded_at", "earlier")).select(*rows.columns))
+
+
+def read_quarantine(spark: SparkSession, quarantine: str, table: str, id_col: str) -> DataFrame:
+    """Quarantined rows whose id has not come with a readable time since."""
+    return spark.read.parquet(quarantine).join(
+        spark.read.parquet(table).select(id_col), id_col, "left_anti")
+
+
 def _batch_writer(spark: SparkSession, clean: Callable[[DataFrame], DataFrame],
                   quarantine: Callable[[DataFrame], DataFrame], id_col: str,
                   table: str, quarantine_table: str) -> Callable[[DataFrame, int], None]:
@@ -58,6 +72,7 @@ def _batch_writer(spark: SparkSession, clean: Callable[[DataFrame], DataFrame],
         batch = batch.persist()
         try:
             rows = clean(batch).withColumn("planning_date", F.to_date("planning_time"))
+            rows = _with_earliest_load(spark, rows, quarantine_table, id_col)
             append_new_ids(spark, rows, table, id_col, "planning_date")
             bad = quarantine(batch)
             append_new_ids(spark, bad, quarantine_table, id_col, None)

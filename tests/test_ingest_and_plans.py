@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from probelens.operators import cleaning
+from probelens.sources import sinks
 from probelens.plans import durations, ingest
 from probelens.plans.ingest import merge_into_step_table
-from probelens.sources import sinks
 from probelens.sources.tables import STEP_RESULTS
 
 T0 = dt.datetime(2024, 3, 1, 8)
@@ -31,7 +31,7 @@ def test_ingest_rerun_gives_the_same_table(spark, scratch):
     second = sorted(tuple(r) for r in ingest.ingest_status_results(
         spark, data_dir("sf0.001"), out).collect())
     assert first == second and len({r[0] for r in first}) == len(first)
-    quarantine = spark.read.parquet(os.path.join(out, ingest.STATUS_QUARANTINE))
+    quarantine = sinks.read_published(spark, os.path.join(out, ingest.STATUS_QUARANTINE))
     assert quarantine.where(F.col("scs_planningtime").contains("/")).count() > 0
 
 
