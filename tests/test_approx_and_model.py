@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from probelens.operators import forecast as M
 from probelens.operators import intervals as I
+from probelens.sources import sinks
 from probelens.plans import forecast, quality
 from probelens.plans import inputs
 from probelens.operators.durations import execution_totals
@@ -97,8 +98,8 @@ def test_reloaded_model_gives_identical_predictions(spark, fitted):
     folder = data_dir("sf0.01")
     path = forecast.model_path(spark, folder, forecast.TRAIN_BEFORE, out)
     features = forecast.status_features(spark, folder)
-    first = M.score(PipelineModel.load(path), M.model_input(features))
-    second = M.score(PipelineModel.load(path), M.model_input(features))
+    first = M.score(PipelineModel.load(sinks.current_version(spark, path)), M.model_input(features))
+    second = M.score(PipelineModel.load(sinks.current_version(spark, path)), M.model_input(features))
     a = sorted((r.scn_id, r.slot, r.status) for r in first.select("scn_id", "slot", "status")
                .collect())
     b = sorted((r.scn_id, r.slot, r.status) for r in second.select("scn_id", "slot", "status")
