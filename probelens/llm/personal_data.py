@@ -281,7 +281,10 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every document: counts and digest of the usual forms, and all spans."""
     docs = with_personal_data(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))
     base = F.filter("personal_data", lambda s: s["by_pattern"])
-    counts = [F.size(F.filter("personal_data", lambda s, k=k: s["by_pattern"] & (s["kind"] == k)))
-              .cast("long").alias(f"n_{k}") for k in KINDS]
-    return docs.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"),
+
+    def count(kind: str) -> Column:
+        own = F.filter("personal_data", lambda s: s["by_pattern"] & (s["kind"] == kind))
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    return docs.select("doc_id", *map(count, KINDS), F.sha2(_listed(base), 256).alias("base_sha256"),
                        _listed(F.col("personal_data")).alias("spans"))

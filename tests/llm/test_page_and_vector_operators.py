@@ -117,3 +117,14 @@ def test_network_finds_other_spellings(spark):
                                  "doc_id long, text string")
     rows = {r.doc_id: r.personal_data for r in personal_data.with_personal_data(docs, network).collect()}
     assert [tuple(s) for s in rows[1]] == [("email", 510, 534, True)] and rows[2] == rows[3] == []
+
+
+def test_personal_data_digests_follow_from_the_texts(spark, tmp_path):
+    texts = ["call +1 (559) 555-3817 or ann@mail.example.com from 10.0.0.1", None, "card 4111 1111 1111 1111", "none 2024"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in personal_data.document_personal_data(spark, str(tmp_path)).collect():
+        spans = plain_search(texts[row.doc_id] or "")
+        listed = ",".join(f"{personal_data.KINDS[k]}:{a}:{b}" for k, a, b in spans)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(filter(None, listed.split(","))) <= set(row.spans.split(","))
+        assert [row[f"n_{k}"] for k in personal_data.KINDS] == [sum(s[0] == i for s in spans) for i in range(4)]
