@@ -103,23 +103,23 @@ def edited_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = (spark.read.parquet(f"{tables_dir}/documents.parquet")
             .select("doc_id", text.alias("text"))
             .withColumn("key", F.xxhash64("doc_id", "text"))
-            .withColumn("n_chars", F.char_length("text").cast("long")))
-    order = predecessors(docs.select("doc_id", "key", "n_chars"))
-    id_ = F.coalesce("doc_id", F.lit(_LOWEST))
-    sketched = (with_sketch(docs, F.col("text"), "sketch")
-                .withColumn("id", id_).repartition("id", "key"))
-    gives = (sketched.select("id", "key", "text", "sketch")
-             .join(order.select(id_.alias("id"), "key", "previous"), ["id", "key"])
+            .withColumn("id", F.coalesce("doc_id", F.lit(_LOWEST))))
+    n_chars = F.char_length("text").cast("long")
+    order = predecessors(docs.select("id", "key", n_chars.alias("n_chars")))
+    # Both joins below use the same columns of this table, so its texts are shuffled once.
+    sketched = (with_sketch(docs.select("id", "key", "text"), F.col("text"), "sketch")
+                .repartition("id", "key"))
+    gives = (sketched.join(order.select("id", "key", "previous"), ["id", "key"])
              .dropDuplicates(["id", "key"])
-             .select(F.coalesce("previous.doc_id", F.lit(_LOWEST)).alias("id"),
+             .select(F.col("previous.id").alias("id"),
                      F.col("previous.key").alias("key"),
                      F.left("text", F.floor(F.col("previous.n_chars") / 4).cast("int")).alias("start"),
                      F.col("sketch").alias("next_sketch")))
-    cut_at = (F.col("n_chars") - F.floor(F.col("n_chars") / 4)).cast("int")
+    cut_at = (n_chars - F.floor(n_chars / 4)).cast("int")
     edited = (sketched.join(gives, ["id", "key"])
               .withColumn("edited", F.concat(F.left("text", cut_at), "start")))
     return with_sketch(edited, F.col("edited"), "edited_sketch").select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        F.nullif("id", F.lit(_LOWEST)).alias("doc_id"), n_chars.alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("sketch")).alias("fingerprint"),
         as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
         resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
