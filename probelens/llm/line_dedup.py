@@ -5,19 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from probelens.llm.storage import cut
 from probelens.llm.text import SPACE, word_count
 
 #: A repeated run of lines counts as a passage from this many words on.
 MIN_WORDS = 30
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Number rows that share an id, so that each row keeps its own lines."""
-    order = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return docs.withColumn("__copy", F.row_number().over(order))
-
-
-def line_suffixes(numbered: DataFrame, min_words: int) -> DataFrame:
+def line_suffixes(docs: DataFrame, min_words: int) -> DataFrame:
     """One row per line that holds words, with names for the runs it starts and ends.
 
     Every line starts a suffix of its document's line sequence. Prefix doubling
@@ -28,13 +23,15 @@ def line_suffixes(numbered: DataFrame, min_words: int) -> DataFrame:
     A run up to ``min_words`` words has at most as many lines, which bounds the
     number of doublings.
     """
-    lines = (numbered
-             .select("doc_id", "__copy", F.posexplode(F.split("text", "\n")).alias("line", "__text"))
+    lines = (docs
+             .select("doc_id", F.xxhash64("text").alias("key"),
+                     F.posexplode(F.split("text", "\n")).alias("line", "__text"))
              .withColumn("__text", F.trim("__text", F.lit(SPACE)))
              .where(F.col("__text") != "")
-             .select("doc_id", "__copy", "line", word_count(F.col("__text")).alias("words"),
-                     F.xxhash64("__text").alias("run0")))
-    in_doc = Window.partitionBy("doc_id", "__copy").orderBy("line")
+             .select("doc_id", "key", "line", word_count(F.col("__text")).alias("words"),
+                     F.xxhash64("__text").alias("run0"))
+             .distinct())  # rows repeated in full count as one document
+    in_doc = Window.partitionBy("doc_id", "key").orderBy("line")
     levels = max(min_words - 1, 1).bit_length()
     for k in range(1, levels):
         half = f"run{k - 1}"
@@ -53,13 +50,13 @@ def line_suffixes(numbered: DataFrame, min_words: int) -> DataFrame:
 def passage_windows(suffixes: DataFrame, min_words: int) -> DataFrame:
     """The shortest runs of at least ``min_words`` words that start or end at each line.
 
-    Returns ``doc_id``, ``__copy``, ``first`` and ``last`` line and ``name``, which is equal
+    Returns ``doc_id``, ``key``, ``first`` and ``last`` line and ``name``, which is equal
     for runs of equal lines. A run of m lines is covered by two runs of 2^k
     lines, one from its start and one to its end, so the two names of prefix
     doubling identify it. The lines of a maximal repeated run are exactly those
     of the windows inside it.
     """
-    doc = Window.partitionBy("doc_id", "__copy")
+    doc = Window.partitionBy("doc_id", "key")
     ahead = doc.orderBy("start").rangeBetween(0, min_words - 1)
     behind = doc.orderBy("end").rangeBetween(-(min_words - 1), 0)
 
@@ -74,10 +71,10 @@ def passage_windows(suffixes: DataFrame, min_words: int) -> DataFrame:
                                            F.col("heads"), F.last("tails").over(ahead)))
                .withColumn("behind", window(behind, F.first("line").over(behind), F.col("line"),
                                             F.first("heads").over(behind), F.col("tails")))
-               .select("doc_id", "__copy", F.inline(F.array("ahead", "behind"))))
+               .select("doc_id", "key", F.inline(F.array("ahead", "behind"))))
     k = F.floor(F.log2("lines")).cast("int")
     return (windows.where(F.col("words") >= min_words)
-            .select("doc_id", "__copy", "first", "last",
+            .select("doc_id", "key", "first", "last",
                     F.xxhash64("lines", F.get("head", k), F.get("tail", k)).alias("name")))
 
 
@@ -91,29 +88,29 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     Lines are compared without surrounding white space; blank lines neither
     break a run nor are they deleted. Null text stays null and has no lines. Rows
-    that share an id are documents of their own. Rows with a null id count as the earliest
-    copies and are never changed. An empty table gives an empty result.
+    that share an id but not the text are documents of their own; rows that share
+    both are treated alike. Rows with a null id count as the earliest copies
+    and are never changed. An empty table gives an empty result.
 
     Runs with equal names form an interval of the suffix array: the suffixes
     that share this prefix. Only the first position of an interval is gathered,
     by a sum that starts before the shuffle, so frequent passages are no burden.
     """
-    columns = docs.drop("n_lines", "n_removed").columns
-    numbered = _numbered(docs.drop("n_lines", "n_removed"))
-    windows = passage_windows(line_suffixes(numbered, min_words), min_words)
-    place = F.struct("doc_id", "__copy", "first")
+    docs = docs.drop("n_lines", "n_removed")
+    windows = cut(passage_windows(line_suffixes(docs, min_words), min_words))
+    place = F.struct("doc_id", "key", "first")
     intervals = (windows.groupBy("name")
                  .agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
                  .where(F.col("origin") != F.col("latest")).drop("latest"))
     later = (windows.join(intervals, "name")
              .where(~F.col("origin").eqNullSafe(place))
-             .select("doc_id", "__copy", F.explode(F.sequence("first", "last")).alias("line"))
+             .select("doc_id", "key", F.explode(F.sequence("first", "last")).alias("line"))
              .distinct()
-             .groupBy("doc_id").agg(F.collect_list(F.struct("__copy", "line")).alias("__later")))
-    own = F.transform(F.filter("__later", lambda x: x["__copy"] == F.col("__copy")),
+             .groupBy("doc_id").agg(F.collect_list(F.struct("key", "line")).alias("__later")))
+    own = F.transform(F.filter("__later", lambda x: x["key"] == F.xxhash64("text")),
                       lambda x: x["line"])
     lines = F.split("text", "\n")
-    return (numbered.join(later, "doc_id", "left")
+    return (docs.join(later, "doc_id", "left")
             .withColumn("__lines", lines)
             .withColumn("n_lines", F.coalesce(F.size("__lines"), F.lit(0)))
             .withColumn("__blank", F.transform("__lines", lambda x: F.trim(x, F.lit(SPACE)) == ""))
@@ -124,7 +121,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
                 F.sequence(F.lit(0), F.col("n_lines") - 1), "__cut")))
             .withColumn("text", F.when(F.col("n_removed") == 0, F.col("text")).otherwise(
                 F.array_join(F.transform("__kept", lambda i: F.get("__lines", i)), "\n")))
-            .select(*columns, "n_lines", "n_removed"))
+            .select(*docs.columns, "n_lines", "n_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
