@@ -18,6 +18,8 @@ from probelens.llm.page_samples import sample_pages
 from probelens.llm.storage import send_package
 
 TRAINING_PAGES = 500
+#: Pages whose blocks are judged together.
+PAGES_TOGETHER = 100
 #: Attribute words that at least so many nodes of the training pages have become features.
 LEAST_TOKEN_COUNT = 15
 
@@ -198,10 +200,19 @@ class MainTextModel:
         self.trees = BoostedTrees().fit(
             np.vstack([features(nodes, self.tokens) for nodes in parsed]), np.array(labels, float))
 
-    def extract(self, page: str | None) -> str:
-        """The main text, one line per block; empty if there is none."""
-        nodes = parse(page or "")
-        keep = self._decode(nodes, self.trees.log_odds(features(nodes, self.tokens)))
+    def extract(self, pages: list[str | None]) -> list[str]:
+        """The main text of each page, one line per block; empty if there is none.
+
+        The trees judge the blocks of all given pages together.
+        """
+        parsed = [parse(page or "") for page in pages]
+        odds = self.trees.log_odds(np.vstack([features(nodes, self.tokens) for nodes in parsed]))
+        ends = np.cumsum([len(nodes) for nodes in parsed])
+        return [self._text(nodes, own)
+                for nodes, own in zip(parsed, np.split(odds, ends[:-1]), strict=True)]
+
+    def _text(self, nodes: list[Node], odds: np.ndarray) -> str:
+        keep = self._decode(nodes, odds)
         blocks = (" ".join(html.unescape("".join(n.text)).split())
                   for n, kept in zip(nodes, keep, strict=True) if kept and n.text)
         return "\n".join(filter(None, blocks))
@@ -236,7 +247,10 @@ def with_main_text(pages: DataFrame, model: MainTextModel | None = None) -> Data
     @F.arrow_udf("string")
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([model.extract(p.as_py()) for p in batch], pa.string())
+            texts: list[str] = []
+            for start in range(0, len(batch), PAGES_TOGETHER):
+                texts += model.extract(batch[start:start + PAGES_TOGETHER].to_pylist())
+            yield pa.array(texts, pa.string())
 
     return pages.withColumn("main_text", extract.asNondeterministic()(F.col("html")))
 
