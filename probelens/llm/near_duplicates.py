@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probelens.llm.components import connected_components
@@ -93,6 +93,32 @@ def _with_signatures(sets: DataFrame, percent: int) -> DataFrame:
     return sets.withColumn("keys", sign("shingles")).drop("shingles")
 
 
+def combined_keys(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer keys and nodes that connect the same nodes through common keys.
+
+    A key that several nodes have stays with the smallest of them alone. Each
+    other node shares a new key with that one, however many keys they had in common.
+    """
+    order = np.lexsort((nodes, keys))
+    keys, nodes = keys[order], nodes[order]
+    first = np.diff(keys, prepend=0) != 0
+    first[:1] = True
+    least = nodes[first][np.cumsum(first) - 1]
+    other, least = nodes[nodes != least], least[nodes != least]
+    mixed = (other.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ least.view(np.uint64)
+    new, at = np.unique((mixed * np.uint64(0xBF58476D1CE4E5B9)).view(np.int64), return_index=True)
+    return np.concatenate([keys[first], new, new]), np.concatenate([nodes[first], other[at], least[at]])
+
+
+def _combined_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Combine the keys of each batch, so that a frequent key is shuffled once a batch."""
+    for batch in batches:
+        lists = batch.column("keys")
+        nodes = np.repeat(batch.column("node").to_numpy(), np.diff(lists.offsets.to_numpy()))
+        keys, nodes = combined_keys(lists.flatten().to_numpy(), nodes)
+        yield pa.record_batch({"key": keys, "node": nodes})
+
+
 class SignatureTree:
     """Sets of shingles under nodes with OR-combined bitmaps and size ranges.
 
@@ -207,7 +233,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     1. Equal sets are put together, so copies cost nothing further on.
     2. Keys that every linked pair shares (see ``signatures``) give groups of
-       candidates; only one edge per key and document is made.
+       candidates; each is shuffled once, with one edge per key and document.
     3. The sets of a group meet in a task, where a signature tree finds the
        links. A group above ``BLOCK`` documents is spread over pairs of blocks.
     """
@@ -219,10 +245,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
         .withColumn("node", F.when(F.size(shingles) > 0, F.xxhash64(F.array_sort(shingles))))
         .withColumn("n_shingles", F.size(shingles).cast("long")), percent))
     classes = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("id"))
-    keyed = signed.select("node", F.explode("keys").alias("key"))
-    shared = (keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-              .where(F.col("least") < F.col("most")).drop("most"))
-    candidates = keyed.join(shared, "key").select(F.col("node").alias("a"), F.col("least").alias("b"))
+    same_key = Window.partitionBy("key")
+    candidates = (signed.where("node is not null").select("node", "keys")
+                  .mapInArrow(_combined_keys, "key long, node long")
+                  .select(F.col("node").alias("a"), F.min("node").over(same_key).alias("b"))
+                  .where("a != b"))
     links = _links_in_groups(texts, connected_components(candidates), classes, shingle_words, percent)
     linked = _with_roots(connected_components(links), "component")
     smallest = linked.join(classes, "node").groupBy("component").agg(F.min("id").alias("first"))

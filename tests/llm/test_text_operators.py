@@ -10,6 +10,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +77,16 @@ def test_near_duplicates_in_blocks_equal_one_group(docs, monkeypatch):
     assert sorted(near_duplicates.near_duplicate_groups(docs).collect()) == sorted(whole)
 
 
+def test_combined_keys_connect_the_same_nodes():
+    keys, nodes = np.array([5, 5, 5, 7, 7, 9, 9, 9]), np.array([1, 2, 3, 2, 3, 8, 8, 8])
+    found = near_duplicates.combined_keys(keys, nodes)
+    groups = {}
+    for key, node in zip(*(column.tolist() for column in found), strict=True):
+        groups.setdefault(key, set()).add(node)
+    assert sorted(map(sorted, groups.values())) == [[1], [1, 2], [1, 3], [2], [2, 3], [8]]
+    assert len(near_duplicates.combined_keys(keys[:0], nodes[:0])[0]) == 0
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = {r.doc_id for r in near_duplicates.first_of_each_group(docs).collect()}
     assert {1, 4, 5, 6, 7, 9} <= kept and not {2, 3, 8} & kept
