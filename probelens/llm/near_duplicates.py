@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,8 @@ from probelens.llm.text import lower_ascii, shingle_hashes
 #: Shingles and percentage of common shingles that make near duplicates.
 SHINGLE_WORDS = 5
 PERCENT = 80
+#: Sketch keys of a text, see ``sketch_keys``.
+BANDS = 80
 #: Documents compared in one task. Larger groups are split into pairs of blocks.
 BLOCK = 2048
 #: Documents in a leaf of the signature tree, and children of a node above.
@@ -73,8 +76,41 @@ def signatures(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def _with_signatures(sets: DataFrame, percent: int) -> DataFrame:
+def sketch_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """``BANDS`` keys a set, of which linked sets have one in common but for one pair in 10 billion.
+
+    Each key combines so many minimum hashes that sets at the limit agree in a
+    quarter of their keys, and sets that share a passage only in hardly any. A minimum
+    is taken over the shingles dealt to its slot, or over all of them if it got none.
+
+    Returns the keys and the row that each belongs to.
+    """
+    rows = int(math.log(0.25) / math.log(min(percent, 99) / 100))
+    slots, unset = BANDS * rows, np.uint64(2**64 - 1)
+    factors = np.random.default_rng(1).integers(0, 2**63, (2, slots)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+    hashes = hashes.view(np.uint64)
+    mixed = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    slot = ((hashes >> np.uint64(17)) % np.uint64(slots)).astype(np.int64)
+    least = np.full(len(sizes) * slots, unset)
+    np.minimum.at(least, np.repeat(np.arange(len(sizes)) * slots, sizes) + slot, mixed)
+    least = least.reshape(len(sizes), slots)
+    ends = np.cumsum(sizes)
+    used = np.flatnonzero(sizes)
+    for i in used:
+        gaps = np.flatnonzero(least[i] == unset)
+        if len(gaps):
+            own = mixed[ends[i] - sizes[i]:ends[i], None]
+            least[i, gaps] = ((own ^ factors[0, gaps]) * factors[1, gaps]).min(0)
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(used), 1))
+    for part in np.moveaxis(least[used].reshape(len(used), BANDS, rows), 2, 0):
+        keys = (keys ^ part) * np.uint64(0x94D049BB133111EB)
+        keys ^= keys >> np.uint64(31)
+    return keys.ravel().view(np.int64), np.repeat(used, BANDS)
+
+
+def _with_signatures(sets: DataFrame, percent: int, exact: bool) -> DataFrame:
     """Replace ``shingles`` by ``keys``."""
+    keys_of = signatures if exact else sketch_keys
 
     @F.arrow_udf("array<bigint>")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -83,7 +119,7 @@ def _with_signatures(sets: DataFrame, percent: int) -> DataFrame:
             for start in range(0, len(batch), 1000):
                 part = batch[start:start + 1000]
                 sizes = np.diff(part.offsets.to_numpy())
-                keys, owners = signatures(part.flatten().to_numpy(), sizes, percent)
+                keys, owners = keys_of(part.flatten().to_numpy(), sizes, percent)
                 order = np.argsort(owners, kind="stable")
                 ends = np.cumsum(np.bincount(owners, minlength=len(sizes)))
                 out.append(pa.ListArray.from_arrays(
@@ -222,7 +258,7 @@ def _linked(table: pa.Table, percent: int) -> pa.Table:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                          percent: int = PERCENT) -> DataFrame:
+                          percent: int = PERCENT, exact: bool = True) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``: the smallest ``doc_id`` linked, itself included.
 
     Two texts are linked if 100 * common shingles >= ``percent`` * all
@@ -232,7 +268,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     row of ``docs``; a row with a null id has the component of its text.
 
     1. Equal sets are put together, so copies cost nothing further on.
-    2. Keys that every linked pair shares (see ``signatures``) give groups of
+    2. Keys that every linked pair shares (see ``signatures``), or unless ``exact``
+       almost surely shares (see ``sketch_keys``), give groups of
        candidates; each is shuffled once, with one edge per key and document.
     3. The sets of a group meet in a task, where a signature tree finds the
        links. A group above ``BLOCK`` documents is spread over pairs of blocks.
@@ -243,7 +280,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     signed = cut(_with_signatures(
         texts.withColumn("shingles", shingle_hashes(F.col("text"), shingle_words)).drop("text")
         .withColumn("node", F.when(F.size(shingles) > 0, F.xxhash64(F.array_sort(shingles))))
-        .withColumn("n_shingles", F.size(shingles).cast("long")), percent))
+        .withColumn("n_shingles", F.size(shingles).cast("long")), percent, exact))
     classes = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("id"))
     same_key = Window.partitionBy("key")
     candidates = (signed.where("node is not null").select("node", "keys")
@@ -296,8 +333,12 @@ def _links_in_groups(texts: DataFrame, groups: DataFrame, classes: DataFrame, sh
 
 
 def first_of_each_group(docs: DataFrame) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text")).where(
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Candidates come from sketches: exact keys are many at this similarity, and
+    bring together most documents that have a passage in common.
+    """
+    groups = near_duplicate_groups(docs.select("doc_id", "text"), exact=False).where(
         F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
     return docs.join(groups, "doc_id", "left_anti")
 

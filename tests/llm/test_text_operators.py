@@ -87,6 +87,26 @@ def test_combined_keys_connect_the_same_nodes():
     assert len(near_duplicates.combined_keys(keys[:0], nodes[:0])[0]) == 0
 
 
+@pytest.mark.parametrize(("common", "own"), [(4, 1), (80, 10), (800, 100), (8000, 1000)])
+def test_sketches_of_linked_sets_agree_in_a_quarter_of_their_keys(common, own):
+    rng, shares, apart = np.random.default_rng(common), [], []
+    for _ in range(40):
+        hashes = rng.integers(-2**63, 2**63 - 1, common + 2 * own)
+        first, second = hashes[:common + own], np.append(hashes[:common], hashes[common + own:])
+        if own == 1:  # one set within the other: 4 of 5
+            second = hashes[:common]
+        other = np.append(hashes[:len(first) // 5], rng.integers(-2**63, 2**63 - 1, len(first)))
+        sets = [first, second, other]
+        keys, owners = near_duplicates.sketch_keys(
+            np.concatenate(sets), np.array([len(x) for x in sets]), 80)
+        keys = [set(keys[owners == i].tolist()) for i in range(3)]
+        shares.append(len(keys[0] & keys[1]) / near_duplicates.BANDS)
+        apart.append(len(keys[0] & keys[2]))
+    assert min(shares) > 0.05
+    assert 0.2 < np.mean(shares) < 0.32
+    assert np.mean(apart) < 0.2
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = {r.doc_id for r in near_duplicates.first_of_each_group(docs).collect()}
     assert {1, 4, 5, 6, 7, 9} <= kept and not {2, 3, 8} & kept
