@@ -1,7 +1,8 @@
 """Run one job from the command line.
 
     spark-submit --py-files probelens.zip -m probelens JOB TABLES_DIR [--output DIR]
-    python -m probelens JOB TABLES_DIR [--output DIR] [--show N]
+    python -m probelens JOB TABLES_DIR [--output DIR] [--show N] [--format csv]
+        [--scenario ID] [--from DATE] [--to DATE] [--whole-end-day]
 
 The job reads the raw tables in TABLES_DIR. Jobs that publish a table write it
 under --output (or the ``probelens.output.dir`` setting, or the warehouse
@@ -11,10 +12,10 @@ folder); every job's result is also written there as ``<job>_result``.
 from __future__ import annotations
 
 import argparse
-import os
 
 from probelens import session
 from probelens.plans import availability, durations, forecast, ingest, quality
+from probelens.sources import tables
 
 MODULES = (ingest, durations, availability, forecast, quality)
 
@@ -45,12 +46,26 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("--output", default=None, help="folder for written tables")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--format", default="parquet", choices=("parquet", "csv"),
+                        help="format of the tables in TABLES_DIR")
+    parser.add_argument("--scenario", type=int, help="only this scenario id")
+    parser.add_argument("--from", dest="start", metavar="DATE", help="first day of the period")
+    parser.add_argument("--to", dest="end", metavar="DATE",
+                        help="end of the period: midnight of this day")
+    parser.add_argument("--whole-end-day", action="store_true",
+                        help="let the period run through the day given by --to")
     args = parser.parse_args(argv)
+    chosen = (args.scenario, args.start, args.end, args.whole_end_day)
+    if any(x not in (None, False) for x in chosen) and hasattr(ingest, args.job):
+        parser.error(f"{args.job} takes whole tables, not a scenario or period")
 
-    conf = {session.OUTPUT_DIR_KEY: args.output} if args.output else {}
+    conf = {tables.FORMAT_KEY: args.format}
+    if args.output:
+        conf[session.OUTPUT_DIR_KEY] = args.output
     spark = session.build_session(f"probelens-{args.job}", conf=conf)
-    result = available[args.job](spark, args.tables_dir)
-    path = os.path.join(session.output_dir(spark, args.output), f"{args.job}_result")
+    with session.selected(*chosen):
+        result = available[args.job](spark, args.tables_dir)
+        path = session.table_path(spark, f"{args.job}_result", args.output)
     result.write.mode("overwrite").parquet(path)
     if args.show:
         spark.read.parquet(path).show(args.show, truncate=False)

@@ -161,13 +161,13 @@ def describe(df: DataFrame, keys: Sequence[str], value: str,
     hist = (tagged.groupBy(*keys, "_k1", "_k2", F.when(in_band, F.col("_v")).alias("_b"))
             .agg(F.count(F.lit(1)).alias("_c"),
                  F.count_if(F.col("_v") < F.col("_lo")).alias("_lt")))
-    per_group = Window.partitionBy(*keys)
-    hist = (hist.withColumn("_below", F.sum("_lt").over(per_group))
-            .withColumn("_inside", F.sum(F.when(F.col("_b").isNotNull(), F.col("_c")))
-                        .over(per_group)))
     # Small next to the values: the bracket's distinct values plus one row per
-    # group. Materialized so the checks below do not recompute it.
+    # group. Materialized so the steps below do not recompute it.
     hist = reuse(hist)
+    totals = hist.groupBy(*keys).agg(
+        F.sum("_lt").alias("_below"),
+        F.sum(F.when(F.col("_b").isNotNull(), F.col("_c"))).alias("_inside"))
+    hist = hist.join(totals, keys)
     ok = ((F.col("_below") < F.col("_k1"))
           & (F.col("_below") + F.coalesce(F.col("_inside"), F.lit(0)) >= F.col("_k2")))
     cols = [*keys, "_b", "_c", "_below", "_k1", "_k2"]

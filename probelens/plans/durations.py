@@ -26,8 +26,8 @@ def execution_totals(spark: SparkSession, tables_dir: str,
     totals = D.execution_totals(inputs.steps(spark, tables_dir))
     out = totals.withColumn("planning_date", F.to_date("planning_time"))
     path = session.table_path(spark, "execution_totals", output_dir)
-    sinks.write_table(out, path, ["planning_date"], ["scn_id", "planning_time"])
-    return spark.read.parquet(path).select(*totals.columns)
+    return sinks.write_and_read(spark, out, path, ["planning_date"],
+                                ["scn_id", "planning_time"]).select(*totals.columns)
 
 
 def daily_duration_trend(spark: SparkSession, tables_dir: str,
@@ -38,8 +38,8 @@ def daily_duration_trend(spark: SparkSession, tables_dir: str,
     trend = D.daily_trend(D.execution_totals(steps), inputs.scenario_names(spark, tables_dir))
     out = trend.withColumn("month", F.date_format("date", "yyyy-MM"))
     path = session.table_path(spark, "daily_duration_trend", output_dir)
-    sinks.write_table(out, path, ["month"], ["scn_id", "date"])
-    return spark.read.parquet(path).select(*trend.columns)
+    return sinks.write_and_read(spark, out, path, ["month"],
+                                ["scn_id", "date"]).select(*trend.columns)
 
 
 def scenario_duration_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

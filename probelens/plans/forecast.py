@@ -33,7 +33,8 @@ SEED = 42
 # Issued forecasts -----------------------------------------------------------
 
 def _latest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    slots = I.latest_issue_slots(tables.read_status_forecasts(spark, tables_dir))
+    slots = I.latest_issue_slots(
+        inputs.of_scenario(tables.read_status_forecasts(spark, tables_dir)))
     return I.status_runs(slots)
 
 
@@ -84,7 +85,7 @@ def downtime_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_downtime_report(spark: SparkSession, tables_dir: str,
                              output_dir: str | None = None) -> DataFrame:
     """One summary line per scenario's latest forecast; written as a table."""
-    forecasts = tables.read_status_forecasts(spark, tables_dir)
+    forecasts = inputs.of_scenario(tables.read_status_forecasts(spark, tables_dir))
     issues = forecasts.groupBy("scn_id").agg(F.max("issued_at").alias("issued_at"))
     report = I.downtime_report(_latest_intervals(spark, tables_dir), issues)
     return sinks.write_and_read(spark, report,
@@ -127,8 +128,9 @@ def stale_lookup_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Routing, grid and features -------------------------------------------------
 
 def _routing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.forecast_routing(tables.read_forecast_sites(spark, tables_dir),
-                              tables.read_constant_status(spark, tables_dir))
+    return inputs.of_scenario(M.forecast_routing(
+        tables.read_forecast_sites(spark, tables_dir),
+        tables.read_constant_status(spark, tables_dir)))
 
 
 def _holidays(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelens.operators import cleaning, dimensions
+from probelens.operators.durations import filter_scenario, period_filter
+from probelens.session import selection
 from probelens.sources import sinks, tables
 
 CLEANED_DIR_KEY = "probelens.cleaned.dir"
@@ -32,20 +34,35 @@ def _cleaned(spark: SparkSession, name: str, columns: list[str]) -> DataFrame |
         *columns, "planning_date")
 
 
+def of_scenario(df: DataFrame) -> DataFrame:
+    """Rows of the selected scenario, or all (see ``probelens.session.selected``)."""
+    scenario = selection().scenario
+    return df if scenario is None else filter_scenario(df, scenario)
+
+
+def _selected(df: DataFrame) -> DataFrame:
+    """Rows of the selected scenario and period."""
+    chosen = selection()
+    if chosen.start or chosen.end:
+        df = period_filter(df, chosen.start or "0001-01-01", chosen.end or "9999-12-31",
+                           chosen.whole_end_day).drop("in_default_period")
+    return of_scenario(df)
+
+
 def steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned steps: one row per rsl_id whose planning time parses strictly."""
     stored = _cleaned(spark, STEPS_TABLE, cleaning.CLEAN_STEP_COLUMNS)
     if stored is not None:
-        return stored
-    return cleaning.clean_steps(tables.read_step_results(spark, tables_dir))
+        return _selected(stored)
+    return _selected(cleaning.clean_steps(tables.read_step_results(spark, tables_dir)))
 
 
 def statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned statuses: one row per scs_id whose planning time parses leniently."""
     stored = _cleaned(spark, STATUS_TABLE, cleaning.CLEAN_STATUS_COLUMNS)
     if stored is not None:
-        return stored
-    return cleaning.clean_statuses(tables.read_status_results(spark, tables_dir))
+        return _selected(stored)
+    return _selected(cleaning.clean_statuses(tables.read_status_results(spark, tables_dir)))
 
 
 def status_data_mark(spark: SparkSession, tables_dir: str) -> str:

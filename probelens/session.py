@@ -15,6 +15,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import astuple, dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +103,42 @@ def reuse(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@dataclass(frozen=True)
+class Selection:
+    """The scenario and the period that jobs are limited to; None means all."""
+
+    scenario: int | None = None
+    start: str | None = None
+    end: str | None = None
+    whole_end_day: bool = False
+
+
+_selection: ContextVar[Selection] = ContextVar("selection", default=Selection())
+
+
+def selection() -> Selection:
+    return _selection.get()
+
+
+@contextmanager
+def selected(scenario: int | None = None, start: str | None = None, end: str | None = None,
+             whole_end_day: bool = False) -> Iterator[None]:
+    """Limit the jobs called inside to a scenario, a period, or both.
+
+        with selected(scenario=12, start="2024-03-01", end="2024-03-31"):
+            ranking = step_ranking(spark, tables_dir)
+
+    The period runs from midnight of ``start`` to midnight of ``end``, or through
+    ``end`` if its whole day is asked for. Tables that such a job publishes get
+    names of their own, so they never replace the full ones.
+    """
+    token = _selection.set(Selection(scenario, start, end, whole_end_day))
+    try:
+        yield
+    finally:
+        _selection.reset(token)
+
+
 def output_dir(spark: SparkSession, explicit: str | None = None) -> str:
     """Folder where jobs write their tables.
 
@@ -114,4 +154,7 @@ def output_dir(spark: SparkSession, explicit: str | None = None) -> str:
 
 
 def table_path(spark: SparkSession, name: str, explicit_dir: str | None = None) -> str:
+    """Where table ``name`` is published, under its own name for a selection."""
+    if selection() != Selection():
+        name = "-".join([name, *map(str, astuple(selection()))])
     return os.path.join(output_dir(spark, explicit_dir), name)

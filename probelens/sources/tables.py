@@ -3,8 +3,8 @@
 Every table is read with a fixed schema, never inferred, so a dirty file cannot
 change a column's type and the parquet reader can prune columns and push
 filters down to the scan. Tables live in one folder as ``<name>.parquet``
-(a file or a folder of parts); CSV exports with a header row are read with the
-same schema.
+(a file or a folder of parts). CSV exports with a header row are matched by column
+name and cast to the same schema; ``probelens.tables.format`` makes every job read them.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STEP_RESULTS = T.StructType([
@@ -100,47 +101,65 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+FORMAT_KEY = "probelens.tables.format"
+
+
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Columns by header name, in any order and beside others; a value that does
+    not fit its type is null."""
+    # Raw text is kept exactly: parsing rules depend on surrounding spaces.
+    # Parts whose header differs from the first one's are an error.
+    text = (spark.read.option("header", True).option("enforceSchema", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(path))
+    missing = [name for name in schema.names if name not in text.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return text.select(*(F.col(field.name).try_cast(field.dataType).alias(field.name)
+                         for field in schema))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str,
-               fmt: str = "parquet") -> DataFrame:
-    """Read table ``name`` from ``tables_dir`` with its fixed schema."""
+               fmt: str | None = None) -> DataFrame:
+    """Read table ``name`` from ``tables_dir`` with its fixed schema.
+
+    Without ``fmt`` the session's ``probelens.tables.format`` holds, or else parquet.
+    """
+    fmt = fmt or spark.conf.get(FORMAT_KEY, "parquet")
     schema = SCHEMAS[name]
     path = os.path.join(tables_dir, f"{name}.{fmt}")
-    reader = spark.read.schema(schema)
     if fmt == "csv":
-        # Raw text is kept exactly: parsing rules depend on surrounding spaces.
-        return (reader.option("header", True).option("mode", "PERMISSIVE")
-                .option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False).csv(path))
-    return reader.format(fmt).load(path)
+        return _read_csv(spark, path, schema)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
-def read_step_results(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+def read_step_results(spark: SparkSession, tables_dir: str, fmt: str | None = None) -> DataFrame:
     return read_table(spark, tables_dir, "step_results", fmt)
 
 
-def read_status_results(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+def read_status_results(spark: SparkSession, tables_dir: str, fmt: str | None = None) -> DataFrame:
     return read_table(spark, tables_dir, "status_results", fmt)
 
 
-def read_scenarios(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+def read_scenarios(spark: SparkSession, tables_dir: str, fmt: str | None = None) -> DataFrame:
     return read_table(spark, tables_dir, "scenarios", fmt)
 
 
-def read_queues(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+def read_queues(spark: SparkSession, tables_dir: str, fmt: str | None = None) -> DataFrame:
     return read_table(spark, tables_dir, "queues", fmt)
 
 
-def read_constant_status(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+def read_constant_status(spark: SparkSession, tables_dir: str, fmt: str | None = None) -> DataFrame:
     return read_table(spark, tables_dir, "constant_status", fmt)
 
 
-def read_forecast_sites(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+def read_forecast_sites(spark: SparkSession, tables_dir: str, fmt: str | None = None) -> DataFrame:
     return read_table(spark, tables_dir, "forecast_sites", fmt)
 
 
-def read_status_forecasts(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+def read_status_forecasts(spark: SparkSession, tables_dir: str, fmt: str | None = None) -> DataFrame:
     return read_table(spark, tables_dir, "status_forecasts", fmt)
 
 
-def read_public_holidays(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+def read_public_holidays(spark: SparkSession, tables_dir: str, fmt: str | None = None) -> DataFrame:
     return read_table(spark, tables_dir, "public_holidays", fmt)

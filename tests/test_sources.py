@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
+import pytest
 from conftest import data_dir
 from probelens.operators import cleaning
 from probelens.sources import tables
@@ -22,3 +24,26 @@ def test_csv_export_cleans_like_parquet(spark, scratch):
         from_csv = clean(read(spark, folder, fmt="csv"))
         from_parquet = clean(read(spark, data_dir("sf0.001")))
         assert sorted(map(tuple, from_csv.collect())) == sorted(map(tuple, from_parquet.collect()))
+
+
+def _scenarios_csv(spark, folder, columns):
+    row = spark.createDataFrame([("7", "Checkout", "2024-05-01 10:00:00", "x")],
+                                "scn_id string, scn_name string, updated string, note string")
+    schema = tables.SCHEMAS["scenarios"].names
+    named = row.toDF(*schema, "note") if len(schema) == 3 else row
+    named.select(*columns(schema)).write.option("header", True).csv(
+        os.path.join(folder, "scenarios.csv"))
+
+
+def test_csv_columns_are_found_by_name(spark, scratch):
+    folder = os.path.join(scratch, "csv-reordered")
+    _scenarios_csv(spark, folder, lambda names: ["note", *reversed(names)])
+    row = tables.read_scenarios(spark, folder, fmt="csv").first()
+    assert tuple(row) == (7, "Checkout", datetime(2024, 5, 1, 10))
+
+
+def test_csv_without_a_column_is_an_error(spark, scratch):
+    folder = os.path.join(scratch, "csv-missing")
+    _scenarios_csv(spark, folder, lambda names: names[1:])
+    with pytest.raises(ValueError, match="has no column scn_id"):
+        tables.read_scenarios(spark, folder, fmt="csv")
