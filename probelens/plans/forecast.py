@@ -30,7 +30,7 @@ CALENDAR_END = "2025-12-31"
 SEED = 42
 
 
-# Issued forecasts -----------------------------------------------------------
+# Downtime of a forecast: the latest issued one, or the result of forecast_status
 
 def _latest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     slots = I.latest_issue_slots(
@@ -38,7 +38,11 @@ def _latest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.status_runs(slots)
 
 
-def _latest_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _latest_intervals(spark: SparkSession, tables_dir: str,
+                      forecast: DataFrame | None = None) -> DataFrame:
+    """Intervals of the latest issued forecasts, or of ``forecast`` if given."""
+    if forecast is not None:
+        return forecast
     return I.split_long_runs(_latest_runs(spark, tables_dir))
 
 
@@ -52,42 +56,56 @@ def split_long_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _latest_intervals(spark, tables_dir)
 
 
-def unavailable_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unavailable_intervals(spark: SparkSession, tables_dir: str,
+                          forecast: DataFrame | None = None) -> DataFrame:
     """Down intervals of the latest forecasts with weekday, hour and minutes."""
-    return I.unavailable_intervals(_latest_intervals(spark, tables_dir))
+    return I.unavailable_intervals(_latest_intervals(spark, tables_dir, forecast))
 
 
-def forecast_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_outlook(spark: SparkSession, tables_dir: str,
+                     forecast: DataFrame | None = None) -> DataFrame:
     """Whether each latest forecast is all available, all down or mixed."""
-    return I.forecast_outlook(_latest_intervals(spark, tables_dir))
+    return I.forecast_outlook(_latest_intervals(spark, tables_dir, forecast))
 
 
-def downtime_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+def downtime_by_weekday(spark: SparkSession, tables_dir: str,
+                        forecast: DataFrame | None = None) -> DataFrame:
     """Forecast down minutes per scenario for all seven weekdays."""
-    return I.downtime_by_weekday(_latest_intervals(spark, tables_dir))
+    return I.downtime_by_weekday(_latest_intervals(spark, tables_dir, forecast))
 
 
-def downtime_weekday_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def downtime_weekday_share(spark: SparkSession, tables_dir: str,
+                           forecast: DataFrame | None = None) -> DataFrame:
     """Each weekday's share of a scenario's forecast down minutes."""
-    return I.downtime_weekday_share(_latest_intervals(spark, tables_dir))
+    return I.downtime_weekday_share(_latest_intervals(spark, tables_dir, forecast))
 
 
-def downtime_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def downtime_by_hour(spark: SparkSession, tables_dir: str,
+                     forecast: DataFrame | None = None) -> DataFrame:
     """Forecast down minutes per scenario and starting hour."""
-    return I.downtime_by_hour(_latest_intervals(spark, tables_dir))
+    return I.downtime_by_hour(_latest_intervals(spark, tables_dir, forecast))
 
 
-def downtime_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+def downtime_heatmap(spark: SparkSession, tables_dir: str,
+                     forecast: DataFrame | None = None) -> DataFrame:
     """Forecast down minutes per scenario as 24 hours by Monday to Sunday."""
-    return I.downtime_heatmap(_latest_intervals(spark, tables_dir))
+    return I.downtime_heatmap(_latest_intervals(spark, tables_dir, forecast))
 
 
 def forecast_downtime_report(spark: SparkSession, tables_dir: str,
-                             output_dir: str | None = None) -> DataFrame:
-    """One summary line per scenario's latest forecast; written as a table."""
-    forecasts = inputs.of_scenario(tables.read_status_forecasts(spark, tables_dir))
-    issues = forecasts.groupBy("scn_id").agg(F.max("issued_at").alias("issued_at"))
-    report = I.downtime_report(_latest_intervals(spark, tables_dir), issues)
+                             output_dir: str | None = None,
+                             forecast: DataFrame | None = None) -> DataFrame:
+    """One summary line per scenario's latest forecast; written as a table.
+
+    A ``forecast`` that is given has no issue time, so ``issued_at`` is null then.
+    """
+    if forecast is None:
+        issues = (inputs.of_scenario(tables.read_status_forecasts(spark, tables_dir))
+                  .groupBy("scn_id").agg(F.max("issued_at").alias("issued_at")))
+    else:
+        issues = forecast.select(
+            "scn_id", F.lit(None).cast("timestamp_ntz").alias("issued_at")).distinct()
+    report = I.downtime_report(_latest_intervals(spark, tables_dir, forecast), issues)
     return sinks.write_and_read(spark, report,
                                 session.table_path(spark, "forecast_downtime_report",
                                                    output_dir))
@@ -127,7 +145,13 @@ def stale_lookup_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Routing, grid and features -------------------------------------------------
 
-def _routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _routing(spark: SparkSession, tables_dir: str, derived_lookups: bool = False) -> DataFrame:
+    """Routes by the exported site and constant-status lists, or by the same lists
+    derived from the statuses."""
+    if derived_lookups:
+        sites = M.latest_sites(inputs.statuses(spark, tables_dir))
+        return M.forecast_routing(sites.withColumn("row_no", F.lit(1)),
+                                  M.constant_scenarios(inputs.decided_statuses(spark, tables_dir)))
     return inputs.of_scenario(M.forecast_routing(
         tables.read_forecast_sites(spark, tables_dir),
         tables.read_constant_status(spark, tables_dir)))
@@ -222,9 +246,10 @@ def load_or_fit_model(spark: SparkSession, tables_dir: str, train_before: str =
 
 
 def _scored_slots(spark: SparkSession, tables_dir: str, as_of: str, train_before: str,
-                  output_dir: str | None) -> DataFrame:
+                  output_dir: str | None, derived_lookups: bool = False) -> DataFrame:
     model = load_or_fit_model(spark, tables_dir, train_before, output_dir)
-    features = M.time_features(M.forecast_grid(_routing(spark, tables_dir), as_of), "slot",
+    routing = _routing(spark, tables_dir, derived_lookups)
+    features = M.time_features(M.forecast_grid(routing, as_of), "slot",
                                _holidays(spark, tables_dir))
     return M.score(model, M.model_input(features)).select("scn_id", "slot", "status")
 
@@ -241,17 +266,22 @@ def constant_forecast(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
 
 
 def _forecast(spark: SparkSession, tables_dir: str, as_of: str, train_before: str,
-              output_dir: str | None) -> DataFrame:
-    slots = _scored_slots(spark, tables_dir, as_of, train_before, output_dir)
+              output_dir: str | None, derived_lookups: bool = False) -> DataFrame:
+    slots = _scored_slots(spark, tables_dir, as_of, train_before, output_dir, derived_lookups)
     modelled = I.split_long_runs(I.status_runs(slots))
-    return M.constant_forecast(_routing(spark, tables_dir), as_of).unionByName(modelled)
+    routing = _routing(spark, tables_dir, derived_lookups)
+    return M.constant_forecast(routing, as_of).unionByName(modelled)
 
 
 def forecast_status(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
                     train_before: str = TRAIN_BEFORE,
-                    output_dir: str | None = None) -> DataFrame:
-    """The seven-day forecast of every listed scenario; written as a table."""
-    forecast = _forecast(spark, tables_dir, as_of, train_before, output_dir)
+                    output_dir: str | None = None, derived_lookups: bool = False) -> DataFrame:
+    """The seven-day forecast of every listed scenario; written as a table.
+
+    With ``derived_lookups`` every scenario with statuses is listed, at its latest
+    site, and those with a single status keep it; no exported list is read.
+    """
+    forecast = _forecast(spark, tables_dir, as_of, train_before, output_dir, derived_lookups)
     return sinks.write_and_read(spark, forecast,
                                 session.table_path(spark, "forecast_status", output_dir))
 
