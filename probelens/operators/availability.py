@@ -31,10 +31,10 @@ def availability_summary(statuses: DataFrame, scenario_names: DataFrame) -> Data
                            "first_time", "last_time")
 
 
-def breakdown_dimensions(queue_label: Column) -> dict[str, Column]:
-    """The eight keys of the status page, each as text."""
+def breakdown_dimensions() -> dict[str, Column]:
+    """The eight keys of the status page, each as text; queues by id."""
     return {
-        "queue": queue_label,
+        "queue": F.col("que_id").cast("string"),
         "site": F.col("sit_id").cast("string"),
         "month": month_name("month"),
         "day_of_week": weekday_name("day_of_week"),
@@ -49,19 +49,26 @@ def status_breakdowns(decided: DataFrame, queue_names: DataFrame,
                       labels: list[str] | None = None) -> DataFrame:
     """Runs per scenario, dimension, value and status label.
 
-    ``labels`` keeps only the listed status labels; None keeps both.
+    ``labels`` keeps only the listed status labels; None keeps both. Runs are
+    counted by queue id first, and the counts of ids with the same name added up.
     """
-    labelled = attach_label(decided, queue_names, "que_id", "que_name", "que_label")
     pairs = [F.struct(F.lit(name).alias("dimension"), expr.alias("value"))
-             for name, expr in breakdown_dimensions(F.col("que_label")).items()]
-    long = (labelled.select("scn_id", status_label("status").alias("status_label"),
-                            F.explode(F.array(*pairs)).alias("_d"))
+             for name, expr in breakdown_dimensions().items()]
+    long = (decided.select("scn_id", status_label("status").alias("status_label"),
+                           F.explode(F.array(*pairs)).alias("_d"))
             .select("scn_id", "_d.dimension", "_d.value", "status_label")
             .where(F.col("value").isNotNull()))
     if labels:
         long = long.where(F.col("status_label").isin(labels))
-    return (long.groupBy("scn_id", "dimension", "value", "status_label")
-            .agg(F.count(F.lit(1)).alias("rows")))
+    counts = (long.groupBy("scn_id", "dimension", "value", "status_label")
+              .agg(F.count(F.lit(1)).alias("rows")))
+    names = queue_names.select(F.lit("queue").alias("dimension"),
+                               F.col("que_id").cast("string").alias("value"),
+                               F.col("que_name").alias("_name"))
+    return (counts.join(names, ["dimension", "value"], "left")
+            .groupBy("scn_id", "dimension", F.coalesce("_name", "value").alias("value"),
+                     "status_label")
+            .agg(F.sum("rows").alias("rows")))
 
 
 def status_shares(breakdowns: DataFrame) -> DataFrame:
@@ -105,10 +112,12 @@ def daily_availability(decided: DataFrame) -> DataFrame:
 
 def top_unavailable_queues(decided: DataFrame, queue_names: DataFrame, k: int = 10) -> DataFrame:
     """Per scenario, the queue labels with the highest share of down runs."""
-    labelled = attach_label(decided, queue_names, "que_id", "que_name", "que_label")
-    agg = (labelled.groupBy("scn_id", "que_label")
-           .agg(F.count(F.lit(1)).alias("runs"),
-                F.count_if(F.col("status") == 2).alias("down"))
+    counts = (decided.groupBy("scn_id", "que_id")
+              .agg(F.count(F.lit(1)).alias("runs"),
+                   F.count_if(F.col("status") == 2).alias("down")))
+    agg = (attach_label(counts, queue_names, "que_id", "que_name", "que_label")
+           .groupBy("scn_id", "que_label")
+           .agg(F.sum("runs").alias("runs"), F.sum("down").alias("down"))
            .withColumn("down_pct", F.col("down") * 100.0 / F.col("runs")))
     order = Window.partitionBy("scn_id").orderBy(F.col("down_pct").desc(), F.col("runs").desc(),
                                                  F.col("que_label").asc())

@@ -19,7 +19,7 @@ from probelens.functions.calendar import month_name, weekday_index, weekday_name
 from probelens.functions.labels import flag_text
 from probelens.operators.dimensions import attach_label
 from probelens.operators.stats import describe
-from probelens.session import reuse
+from probelens.session import reused
 
 
 STATISTICS = ("mean", "median", "min", "max")
@@ -172,10 +172,10 @@ def execution_time_profiles(totals: DataFrame) -> DataFrame:
             "month": F.month(t)}
     # Materialize the totals once; each pass re-explodes them (no shuffle)
     # instead of storing four rows per execution.
-    base = reuse(totals.select("scn_id", "planning_time", "total_duration"))
-    long = _long_format(base, dims, ["scn_id", "total_duration"])
-    stats = describe(long, ["scn_id", "dimension", "value"], "total_duration", suffix="_total",
-                     materialize=False)
+    with reused(totals.select("scn_id", "planning_time", "total_duration")) as base:
+        long = _long_format(base, dims, ["scn_id", "total_duration"])
+        stats = describe(long, ["scn_id", "dimension", "value"], "total_duration",
+                         suffix="_total", materialize=False)
     return stats.select("scn_id", "dimension", F.col("value").cast("int").alias("value"),
                         F.col("rows").alias("executions"),
                         "mean_total", "median_total", "min_total", "max_total")
@@ -234,11 +234,11 @@ def step_calendar_profiles(steps: DataFrame) -> DataFrame:
     dims = {d: flag_text(d) for d in CALENDAR_DIMENSIONS}
     # Materialize the narrow step projection once; each pass re-explodes it
     # (no shuffle) instead of storing six rows per step.
-    base = reuse(named_steps(steps).select("scn_id", "step_name", "duration",
-                                           *CALENDAR_DIMENSIONS))
-    long = _long_format(base, dims, ["scn_id", "step_name", "duration"])
-    stats = describe(long, ["scn_id", "step_name", "dimension", "value"], "duration",
-                     suffix="_duration", materialize=False)
+    with reused(named_steps(steps).select("scn_id", "step_name", "duration",
+                                          *CALENDAR_DIMENSIONS)) as base:
+        long = _long_format(base, dims, ["scn_id", "step_name", "duration"])
+        stats = describe(long, ["scn_id", "step_name", "dimension", "value"], "duration",
+                         suffix="_duration", materialize=False)
     return stats.select("scn_id", "step_name", "dimension", "value",
                         F.col("n").alias("durations"), "mean_duration", "median_duration",
                         "min_duration", "max_duration")
@@ -314,7 +314,10 @@ def part_of_day_ranking(steps: DataFrame) -> DataFrame:
 
 def choose_queues(labelled: DataFrame, labels: Sequence[str] = (),
                   prefixes: Sequence[str] = ()) -> DataFrame:
-    """Rows whose ``que_label`` is one of ``labels`` or starts with a prefix."""
+    """Rows whose ``que_label`` is one of ``labels`` or starts with a prefix;
+    all rows if neither is given."""
+    if not labels and not prefixes:
+        return labelled
     cond = F.lit(False)
     if labels:
         cond = cond | F.col("que_label").isin(list(labels))
@@ -325,8 +328,8 @@ def choose_queues(labelled: DataFrame, labels: Sequence[str] = (),
 
 def queue_step_summary(steps: DataFrame, queue_names: DataFrame, labels: Sequence[str] = (),
                        prefixes: Sequence[str] = ()) -> DataFrame:
-    """Four statistics per step on the queues chosen by label; every id whose
-    label is chosen is kept."""
+    """Four statistics per step on all queues or those chosen by label; every id
+    whose label is chosen is kept."""
     labelled = attach_label(named_steps(steps), queue_names, "que_id", "que_name", "que_label")
     kept = choose_queues(labelled, labels, prefixes)
     stats = describe(kept, ["scn_id", "step_name", "que_id", "que_label"], "duration",

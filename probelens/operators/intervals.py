@@ -12,7 +12,7 @@ Each window here is partitioned by scenario and holds one forecast's slots
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelens.functions.calendar import WEEKDAY_NAMES, weekday_index, weekday_name
@@ -85,6 +85,10 @@ def unavailable_intervals(intervals: DataFrame) -> DataFrame:
                     ((F.col("x2") - F.col("x")) / 60.0).alias("minutes")))
 
 
+def _outlook(up: Column, down: Column) -> Column:
+    return F.when(down == 0, "available").when(up == 0, "unavailable").otherwise("mixed")
+
+
 def forecast_outlook(intervals: DataFrame) -> DataFrame:
     """'available', 'unavailable' or 'mixed' per scenario, with down minutes."""
     down = F.col("status") == 2
@@ -92,9 +96,8 @@ def forecast_outlook(intervals: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == 1).alias("_up"), F.count_if(down).alias("_down"),
         F.coalesce(F.sum(F.when(down, (F.col("x2") - F.col("x")) / 60.0)),
                    F.lit(0.0)).alias("down_minutes"))
-    outlook = (F.when(F.col("_down") == 0, "available")
-               .when(F.col("_up") == 0, "unavailable").otherwise("mixed"))
-    return agg.select("scn_id", outlook.alias("outlook"), "down_minutes")
+    return agg.select("scn_id", _outlook(F.col("_up"), F.col("_down")).alias("outlook"),
+                      "down_minutes")
 
 
 def _weekday_minutes(unavailable: DataFrame) -> DataFrame:
@@ -148,18 +151,22 @@ def downtime_report(intervals: DataFrame, issues: DataFrame) -> DataFrame:
 
     ``issues`` has scn_id and issued_at of the forecast each scenario uses.
     """
-    outlook = forecast_outlook(intervals)
-    counts = intervals.groupBy("scn_id").agg(
-        F.count(F.lit(1)).alias("intervals"),
-        F.count_if(F.col("status") == 2).alias("down_intervals"))
-    unavailable = unavailable_intervals(intervals)
-    first_down = unavailable.groupBy("scn_id").agg(F.min("start_time").alias("first_down"))
-    weekdays = downtime_by_weekday(intervals)
-    worst = (weekdays.where(F.col("minutes") > 0).groupBy("scn_id")
-             .agg(F.min(F.struct((-F.col("minutes")).alias("neg"), "weekday_index",
-                                 "weekday")).alias("_w"))
-             .select("scn_id", F.col("_w.weekday").alias("worst_weekday")))
-    return (outlook.join(counts, "scn_id").join(issues, "scn_id", "left")
-            .join(worst, "scn_id", "left").join(first_down, "scn_id", "left")
-            .select("scn_id", "issued_at", "outlook", "intervals", "down_intervals",
-                    "down_minutes", "worst_weekday", "first_down"))
+    down = F.col("status") == 2
+    start = from_epoch_seconds("x")
+    days = intervals.groupBy("scn_id", weekday_index(start).alias("_day")).agg(
+        F.count(F.lit(1)).alias("_all"), F.count_if(F.col("status") == 1).alias("_up"),
+        F.count_if(down).alias("_down"),
+        F.coalesce(F.sum(F.when(down, (F.col("x2") - F.col("x")) / 60.0)), F.lit(0.0))
+        .alias("_minutes"),
+        F.min(F.when(down, start)).alias("_first"))
+    worst = F.struct((-F.col("_minutes")).alias("neg"), F.col("_day").alias("day"))
+    report = days.groupBy("scn_id").agg(
+        F.sum("_all").alias("intervals"), F.sum("_up").alias("_up"),
+        F.sum("_down").alias("down_intervals"), F.sum("_minutes").alias("down_minutes"),
+        F.min(F.when(F.col("_minutes") > 0, worst)).alias("_worst"),
+        F.min("_first").alias("first_down"))
+    return (report.join(issues, "scn_id", "left")
+            .select("scn_id", "issued_at",
+                    _outlook(F.col("_up"), F.col("down_intervals")).alias("outlook"),
+                    "intervals", "down_intervals", "down_minutes",
+                    weekday_name(F.col("_worst.day")).alias("worst_weekday"), "first_down"))

@@ -2,108 +2,99 @@
 
 Spark's exact ``median`` merges every distinct value of a group in one task.
 A busy scenario can hold a third of all rows, so the median here is found
-without gathering a whole group:
-
-1. One aggregation per group gives the count, mean, min, max and an
-   approximate bracket [lo, hi] around the middle ranks (``percentile_approx``
-   keeps a bounded sketch per group and merges partial results).
-2. One more aggregation, keyed by group and by the value when it lies inside
-   the bracket, counts the values below the bracket and builds a histogram of
-   the values inside it. Both are partial aggregations, so a hot group is
-   spread over every task; equal values collapse into one histogram row.
-3. A group whose bracket misses a middle rank (the sketch's error bound makes
-   this exceptional) is placed from the histogram of all its values instead,
-   so the result is always exact. That branch is built only when some group
-   misses.
-4. The bracket is a fixed fraction of its group, so a huge group can still
-   leave many candidates. While a group keeps more than ``BAND_LIMIT``
-   distinct candidate values, its candidates are split into ``SPLIT`` value
-   buckets; a window over at most ``SPLIT`` bucket totals places the middle
-   ranks, and only the buckets holding them stay. Each round is a
-   distributed aggregation, and the number of rounds grows with the logarithm
-   of the value range, not with the group.
-5. A window over each group's remaining histogram, at most ``BAND_LIMIT``
-   rows, places the middle ranks exactly.
-
-The median of an even count is the mean of the two middle values.
+without gathering a group, by the same steps for every group:
+
+1. One aggregation per group gives the count, mean, min and max.
+2. The range of a group's values is cut into ``SPLIT`` equal buckets. An
+   aggregation counts each bucket and keeps its smallest and largest value; it is
+   combined before the shuffle, so a hot group is spread over every task. A
+   window over the bucket totals, at most a few more than ``SPLIT`` rows a group,
+   tells which buckets hold the two middle ranks.
+3. If these are two buckets, or one with a single value, the median is known.
+   Otherwise only the values of that bucket stay, and step 2 is repeated on them.
+
+The smallest and largest value of a range never share a bucket, so every round
+leaves fewer values. Usually two or three rounds are enough. The median of an even
+count is the mean of the two middle values.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from probelens.session import reuse
-
-SKETCH_ACCURACY = 1000
-# Half-width of the bracket around the median, as a fraction of the group.
-BRACKET = 8.0 / SKETCH_ACCURACY
-# Most distinct candidate values one group may rank in a single window.
-BAND_LIMIT = 100_000
-# Value buckets per narrowing round, and the most rounds before ranking.
-SPLIT = 256
-MAX_ROUNDS = 16
-
-
-def _narrow(cand: DataFrame, keys: list[str]) -> DataFrame:
-    """Shrink each group's candidates (keys, _b, _c, _below, _k1, _k2) to at
-    most ``BAND_LIMIT`` distinct values that still contain the middle ranks."""
-    finite = F.col("_b").between(-sys.float_info.max, sys.float_info.max)
-    for _ in range(MAX_ROUNDS):
-        sizes = (cand.groupBy(*keys)
-                 .agg(F.count(F.lit(1)).alias("_m"),
-                      F.min(F.when(finite, F.col("_b"))).alias("_blo"),
-                      F.max(F.when(finite, F.col("_b"))).alias("_bhi")))
-        big = sizes.where(F.col("_m") > BAND_LIMIT).drop("_m")
-        if big.isEmpty():
-            return cand
-        # Buckets split the finite range; infinite values take the end buckets.
-        width = F.col("_bhi") - F.col("_blo")
-        inside = F.least(F.floor((F.col("_b") - F.col("_blo")) / width * SPLIT),
-                         F.lit(SPLIT - 1))
-        bucket = (F.when(F.col("_b") < F.col("_blo"), F.lit(0))
-                  .when(F.col("_b") > F.col("_bhi"), F.lit(SPLIT - 1))
-                  .when(width > 0, inside).otherwise(F.lit(0)))
-        split = cand.join(big, keys).withColumn("_bucket", bucket)
-        totals = split.groupBy(*keys, "_below", "_k1", "_k2", "_bucket") \
-            .agg(F.sum("_c").alias("_bc"))
-        upto = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        totals = totals.withColumn("_end", F.col("_below") + F.sum("_bc").over(upto))
-        totals = totals.withColumn("_start", F.col("_end") - F.col("_bc") + 1)
-        holds = ((F.col("_start") <= F.col("_k2")) & (F.col("_end") >= F.col("_k1")))
-        keep = (totals.groupBy(*keys)
-                .agg(F.min(F.when(holds, F.col("_bucket"))).alias("_from"),
-                     F.max(F.when(holds, F.col("_bucket"))).alias("_to"),
-                     F.sum(F.when(~holds & (F.col("_end") < F.col("_k1")), F.col("_bc")))
-                     .alias("_skipped")))
-        narrowed = (split.join(keep, keys)
-                    .where(F.col("_bucket").between(F.col("_from"), F.col("_to")))
-                    .select(*keys, "_b", "_c",
-                            (F.col("_below") + F.coalesce("_skipped", F.lit(0)))
-                            .alias("_below"), "_k1", "_k2"))
-        small = cand.join(big.select(*keys), keys, "left_anti")
-        cand = reuse(small.unionByName(narrowed))
-    return cand
-
-
-def _middle_values(hist: DataFrame, keys: list[str]) -> DataFrame:
-    """Median per group from a histogram (keys, _b value, _c count, _below
-    values before the histogram, _k1 and _k2 middle ranks)."""
-    ordered = Window.partitionBy(*keys).orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    placed = hist.withColumn("_end", F.col("_below") + F.sum("_c").over(ordered))
-    placed = placed.withColumn("_start", F.col("_end") - F.col("_c") + 1)
+from probelens.session import reuse, reused
+
+# Value buckets per group and round.
+SPLIT = 1024
+
 
-    def covers(k: str):
-        return (F.col("_start") <= F.col(k)) & (F.col(k) <= F.col("_end"))
-    return (placed.groupBy(*keys)
-            .agg(F.max(F.when(covers("_k1"), F.col("_b"))).alias("_v1"),
-                 F.max(F.when(covers("_k2"), F.col("_b"))).alias("_v2"))
-            .select(*keys, ((F.col("_v1") + F.col("_v2")) / 2).alias("_median")))
+def _bucket(value: Column, low: Column, high: Column) -> Column:
+    """Number of the value's bucket between ``low`` and ``high``.
+
+    Infinite values and NaN, which Spark sorts last, have buckets of their own.
+    Halves keep the width of the widest range finite.
+    """
+    largest = sys.float_info.max
+    low = F.greatest(low, F.lit(-largest))
+    high = F.least(high, F.lit(largest))
+    width = F.nullif(high / 2 - low / 2, F.lit(0.0))
+    place = F.coalesce(F.floor((value / 2 - low / 2) / width * SPLIT), F.lit(0))
+    return (F.when(F.isnan(value), SPLIT + 1)
+            .when(value > largest, SPLIT)
+            .when(value < -largest, -1)
+            .when(value == high, SPLIT - 1)
+            .otherwise(F.least(place, F.lit(SPLIT - 1))))
+
+
+def _place_ranks(values: DataFrame, keys: list[str]) -> DataFrame:
+    """``_v1`` and ``_v2`` per group: the largest value of the bucket with rank
+    ``_k1`` and the smallest of that with ``_k2``. If ``_v1`` is above ``_v2``, both
+    ranks are in one bucket, and are then counted from its start."""
+    totals = (values.groupBy(*keys, "_k1", "_k2",
+                             _bucket(F.col("_v"), F.col("_lo"), F.col("_hi")).alias("_bucket"))
+              .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_from"),
+                   F.max("_v").alias("_to")))
+    upto = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    totals = totals.withColumn("_end", F.sum("_c").over(upto))
+    before = F.col("_end") - F.col("_c")
+
+    def holds(rank: str) -> Column:
+        return (before < F.col(rank)) & (F.col(rank) <= F.col("_end"))
+    return totals.groupBy(*keys).agg(
+        F.max(F.when(holds("_k1"), F.col("_to"))).alias("_v1"),
+        F.min(F.when(holds("_k2"), F.col("_from"))).alias("_v2"),
+        F.max(F.when(holds("_k1"), F.col("_k1") - before)).alias("_k1"),
+        F.max(F.when(holds("_k2"), F.col("_k2") - before)).alias("_k2"))
+
+
+def _medians(values: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """``_median`` of each group that has values."""
+    n = F.col("_n")
+    searched = summary.where(n > 0).select(
+        *keys, F.floor((n + 1) / 2).alias("_k1"), (F.floor(n / 2) + 1).alias("_k2"),
+        F.col("_min").alias("_lo"), F.col("_max").alias("_hi"))
+    found = []
+    with ExitStack() as copies:
+        while not found or not searched.isEmpty():
+            inside = values.join(searched, keys).where(F.col("_v").between(F.col("_lo"),
+                                                                           F.col("_hi")))
+            if found:
+                inside = copies.enter_context(reused(inside))
+                values = inside.select(*keys, "_v")
+            placed = reuse(_place_ranks(inside, keys))
+            known = F.col("_v1") <= F.col("_v2")
+            found.append(placed.where(known).select(
+                *keys, ((F.col("_v1") + F.col("_v2")) / 2).alias("_median")))
+            searched = placed.where(~known).select(
+                *keys, "_k1", "_k2", F.col("_v2").alias("_lo"), F.col("_v1").alias("_hi"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def describe(df: DataFrame, keys: Sequence[str], value: str,
@@ -121,7 +112,7 @@ def describe(df: DataFrame, keys: Sequence[str], value: str,
 
     ``materialize=False`` tells that ``df`` is cheap to recompute (for example
     an explode of an already materialized table), so it is not written out
-    before the passes.
+    before the passes. ``df`` is read before this returns, not later.
     """
     keys = list(keys)
     not_null_keys = F.lit(True)
@@ -137,50 +128,13 @@ def describe(df: DataFrame, keys: Sequence[str], value: str,
                      F.min("_v").alias(f"{prefix}min{suffix}"),
                      F.max("_v").alias(f"{prefix}max{suffix}")))
 
-    # The values are read by several passes; materialize them once.
-    if materialize:
-        vals = reuse(vals)
-    quantiles = F.array(F.lit(max(0.0, 0.5 - BRACKET)), F.lit(min(1.0, 0.5 + BRACKET)))
-    summary = (vals.groupBy(*keys)
-               .agg(F.count(F.lit(1)).alias("_rows"),
-                    F.count("_v").alias("_n"),
-                    F.avg("_v").alias("_mean"),
-                    F.min("_v").alias("_min"),
-                    F.max("_v").alias("_max"),
-                    F.percentile_approx("_v", quantiles, SKETCH_ACCURACY).alias("_q"))
-               .select(*keys, "_rows", "_n", "_mean", "_min", "_max",
-                       F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"),
-                       F.floor((F.col("_n") + 1) / 2).alias("_k1"),
-                       (F.floor(F.col("_n") / 2) + 1).alias("_k2")))
-    # One row per group, read by the bracket pass and by the final join.
-    summary = reuse(summary)
-
-    bounds = summary.where(F.col("_n") > 0).select(*keys, "_lo", "_hi", "_k1", "_k2")
-    tagged = vals.where(F.col("_v").isNotNull()).join(bounds, keys)
-    in_band = F.col("_v").between(F.col("_lo"), F.col("_hi"))
-    hist = (tagged.groupBy(*keys, "_k1", "_k2", F.when(in_band, F.col("_v")).alias("_b"))
-            .agg(F.count(F.lit(1)).alias("_c"),
-                 F.count_if(F.col("_v") < F.col("_lo")).alias("_lt")))
-    # Small next to the values: the bracket's distinct values plus one row per
-    # group. Materialized so the steps below do not recompute it.
-    hist = reuse(hist)
-    totals = hist.groupBy(*keys).agg(
-        F.sum("_lt").alias("_below"),
-        F.sum(F.when(F.col("_b").isNotNull(), F.col("_c"))).alias("_inside"))
-    hist = hist.join(totals, keys)
-    ok = ((F.col("_below") < F.col("_k1"))
-          & (F.col("_below") + F.coalesce(F.col("_inside"), F.lit(0)) >= F.col("_k2")))
-    cols = [*keys, "_b", "_c", "_below", "_k1", "_k2"]
-    candidates = hist.where(ok & F.col("_b").isNotNull()).select(*cols)
-    missed = hist.where(~ok).select(*keys).distinct()
-    if not missed.isEmpty():
-        whole = (tagged.join(missed, keys, "left_semi")
-                 .groupBy(*keys, "_k1", "_k2", F.col("_v").alias("_b"))
-                 .agg(F.count(F.lit(1)).alias("_c"))
-                 .withColumn("_below", F.lit(0).cast("long")))
-        candidates = candidates.unionByName(whole.select(*cols))
-    candidates = _narrow(candidates, keys)
-    middle = _middle_values(candidates, keys)
+    with ExitStack() as copies:
+        if materialize:
+            vals = copies.enter_context(reused(vals))
+        summary = reuse(vals.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_rows"), F.count("_v").alias("_n"),
+            F.avg("_v").alias("_mean"), F.min("_v").alias("_min"), F.max("_v").alias("_max")))
+        middle = _medians(vals.where(F.col("_v").isNotNull()), summary, keys)
 
     return (summary.join(middle, keys, "left")
             .select(*keys, F.col("_rows").alias("rows"), F.col("_n").alias("n"),

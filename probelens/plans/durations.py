@@ -6,6 +6,8 @@ Jobs that publish a table write it under the output folder (see
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,6 @@ from probelens.operators.forecast import holiday_dates
 from probelens.plans import inputs
 from probelens.sources import sinks, tables
 
-# Queues chosen by label in the queue drill-down jobs when none are given.
-DEFAULT_QUEUE_PREFIXES = ("marsac-",)
-DEFAULT_QUEUE_LABELS = ("460",)
-
 
 def execution_totals(spark: SparkSession, tables_dir: str,
                      output_dir: str | None = None) -> DataFrame:
@@ -113,16 +111,16 @@ def site_step_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def queue_step_summary(spark: SparkSession, tables_dir: str,
-                       labels=DEFAULT_QUEUE_LABELS, prefixes=DEFAULT_QUEUE_PREFIXES) -> DataFrame:
-    """Mean, min, max and median of each step on the queues chosen by label."""
+                       labels: Sequence[str] = (), prefixes: Sequence[str] = ()) -> DataFrame:
+    """Mean, min, max and median of each step on all queues or those chosen by label."""
     return D.queue_step_summary(inputs.steps(spark, tables_dir),
                                 inputs.queue_names(spark, tables_dir), labels, prefixes)
 
 
 def queue_daily_step_means(spark: SparkSession, tables_dir: str,
-                           labels=DEFAULT_QUEUE_LABELS,
-                           prefixes=DEFAULT_QUEUE_PREFIXES) -> DataFrame:
-    """Daily mean duration of each step on the queues chosen by label."""
+                           labels: Sequence[str] = (),
+                           prefixes: Sequence[str] = ()) -> DataFrame:
+    """Daily mean duration of each step on all queues or those chosen by label."""
     return D.queue_daily_step_means(inputs.steps(spark, tables_dir),
                                     inputs.queue_names(spark, tables_dir), labels, prefixes)
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import astuple, dataclass
@@ -83,6 +83,22 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
                 or spark.sparkContext.getCheckpointDir())
 
 
+def _stored(df: DataFrame) -> tuple[DataFrame, Callable[[], object]]:
+    """A stored copy of ``df`` and the function that removes it."""
+    spark = df.sparkSession
+    if not has_checkpoint_dir(spark):
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        return kept, kept.unpersist
+    path = os.path.join(checkpoint_dir(spark), "probelens-reuse", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+
+    def remove() -> None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return spark.read.parquet(path), remove
+
+
 def reuse(df: DataFrame) -> DataFrame:
     """Materialize ``df`` once for a multi-pass algorithm.
 
@@ -93,14 +109,21 @@ def reuse(df: DataFrame) -> DataFrame:
     ``checkpoint`` would run it twice: to count, then to write). Without a
     checkpoint folder, ``df`` is persisted in memory and on disk instead;
     lost blocks are recomputed from the lineage.
+
+    The copy stays, as results may read it at any time; where nothing does
+    after some steps, use ``reused``.
     """
-    spark = df.sparkSession
-    if not has_checkpoint_dir(spark):
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    root = checkpoint_dir(spark)
-    path = os.path.join(root, "probelens-reuse", uuid.uuid4().hex)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return _stored(df)[0]
+
+
+@contextmanager
+def reused(df: DataFrame) -> Iterator[DataFrame]:
+    """``reuse`` for the steps of a ``with`` block; the copy is removed after it."""
+    kept, remove = _stored(df)
+    try:
+        yield kept
+    finally:
+        remove()
 
 
 @dataclass(frozen=True)

@@ -26,9 +26,16 @@ def _step(rid, scn, text, name, duration, que, sit):
         t = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
     except (TypeError, ValueError):
         pass
-    cal = (t.month, t.day, t.hour, t.weekday(), (3, 0, 1, 2, 3)[[6, 12, 18, 22, 24].index(
-        next(b for b in [6, 12, 18, 22, 24] if t.hour < b))], 8 <= t.hour <= 17,
-        t.weekday() >= 5) if t else (None,) * 7
+    cal = (None,) * 7
+    if t:
+        part = 3
+        if 6 <= t.hour <= 11:
+            part = 0
+        elif 12 <= t.hour <= 17:
+            part = 1
+        elif 18 <= t.hour <= 21:
+            part = 2
+        cal = (t.month, t.day, t.hour, t.weekday(), part, 8 <= t.hour <= 17, t.weekday() >= 5)
     return (rid, scn, que, sit, text, name, duration, *cal, T0 + dt.timedelta(days=10))
 
 

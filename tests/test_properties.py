@@ -21,8 +21,7 @@ def _slots_rows(statuses, scn=1):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.sampled_from([1, 2]), min_size=1, max_size=672).map(
-    lambda xs: xs if len(xs) < 5 else xs))
+@given(st.lists(st.sampled_from([1, 2]), min_size=1, max_size=672))
 def test_runs_and_pieces_cover_the_horizon(spark, statuses):
     # Long stretches make long runs likely: repeat each drawn status.
     statuses = [s for s in statuses for _ in range(max(1, 672 // (len(statuses) * 2)))][:672]
@@ -56,10 +55,7 @@ def _brute_median(values):
     return statistics.median(values) if values else None
 
 
-@pytest.mark.parametrize("bracket", [stats.BRACKET, 0.0])
-def test_describe_median_is_exact_even_when_the_sketch_misses(spark, monkeypatch, bracket):
-    # A zero bracket makes most groups miss it and take the whole-group path.
-    monkeypatch.setattr(stats, "BRACKET", bracket)
+def test_describe_is_exact_with_nulls_and_ties(spark):
     rng = random.Random(7)
     rows = []
     for g in range(6):
@@ -82,22 +78,23 @@ def test_describe_median_is_exact_even_when_the_sketch_misses(spark, monkeypatch
     assert None not in got
 
 
-@pytest.mark.parametrize("limit,bracket", [(20, 0.3), (3, 0.5)])
-def test_describe_narrowing_rounds_stay_exact(spark, monkeypatch, limit, bracket):
-    # A wide bracket and a tiny limit force several narrowing rounds.
-    monkeypatch.setattr(stats, "BAND_LIMIT", limit)
-    monkeypatch.setattr(stats, "BRACKET", bracket)
-    monkeypatch.setattr(stats, "SPLIT", 4)
-    rng = random.Random(limit)
+@pytest.mark.parametrize("split", [4, 50])
+def test_describe_narrowing_rounds_stay_exact(spark, monkeypatch, split):
+    # Few buckets force many narrowing rounds.
+    monkeypatch.setattr(stats, "SPLIT", split)
+    rng = random.Random(split)
     rows = [(1, rng.expovariate(0.1)) for _ in range(3000)]
     rows += [(2, float(rng.randint(0, 9))) for _ in range(500)]
     rows += [(3, v) for v in (5.0, 1.0, 9.0, 1e9)]
     # Infinite values sort to the ends and must not stall the narrowing.
     rows += [(4, v) for v in [float("-inf")] * 7 + [float(k) for k in range(60)]
              + [float("inf")] * 9]
+    # Neighbouring doubles, and a range wider than the largest double.
+    rows += [(5, v) for v in (0.0, 5e-324, 5e-324, 1e-323)]
+    rows += [(6, v) for v in (-1.7e308, -1.0, 3.0, 4.0, 1.7e308)]
     df = spark.createDataFrame(rows, "g long, v double").repartition(8)
     got = {r.g: r.median for r in stats.describe(df, ["g"], "v").collect()}
-    for g in (1, 2, 3, 4):
+    for g in (1, 2, 3, 4, 5, 6):
         assert got[g] == statistics.median(v for k, v in rows if k == g)
 
 
