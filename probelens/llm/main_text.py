@@ -67,17 +67,18 @@ def parse(page: str) -> list[Node]:
     nodes = [Node("html", -1, 0)]
     stack: list[tuple[str, int]] = [("html", 0)]
     links = 0
-    target = 0
+    target = 0  # the block that takes text; -1 if none is open since a block ended
     place, hidden = 0, ""
 
     def put(text: str) -> None:
         nonlocal target
         if not text.strip():
-            if text and nodes[target].text:
+            if text and target >= 0 and nodes[target].text:
                 nodes[target].text.append(" ")
             return
         block = stack[-1][1]
-        if target != block and nodes[target].parent != block or nodes[block].children and target == block:
+        if (target < 0 or target != block and nodes[target].parent != block
+                or nodes[block].children and target == block):
             nodes[block].children += 1
             nodes.append(Node("#text", block, nodes[block].depth + 1))
             target = len(nodes) - 1
@@ -91,7 +92,7 @@ def parse(page: str) -> list[Node]:
             if stack[i][0] in tags:
                 for tag, _ in stack[i:]:
                     links -= tag == "a"
-                block = stack[i][1]
+                block = stack[-1][1]
                 del stack[i:]
                 if block != stack[-1][1]:
                     target = -1

@@ -64,6 +64,19 @@ def test_main_text_of_odd_pages(spark, page_model):
     assert found[2] == found[3] == ""
 
 
+def page_blocks(page):
+    return ["".join(n.text).strip() for n in main_text.parse(page) if n.text]
+
+
+@pytest.mark.parametrize(("page", "blocks"), [
+    ("<div><div class=ad>Ad</div>Article text</div>", ["Ad", "Article text"]),
+    ("<h2>Title</h2>Text", ["Title", "Text"]),
+    ("<h2>Title</h2> <b>Bold</b> text<hr>more", ["Title", "Bold text", "more"]),
+    ("<div><a href=/><p>Ad</a>Text</div>", ["Ad", "Text"])])
+def test_text_after_a_block_is_a_block_of_its_own(page, blocks):
+    assert page_blocks(page) == blocks
+
+
 @pytest.mark.parametrize("block", [5, 16384])
 def test_nearest_vectors_equal_all_products(spark, monkeypatch, block):
     monkeypatch.setattr(nearest, "DATA_BLOCK", block)
