@@ -28,10 +28,15 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-#: Elements whose content is never shown as text.
-HIDDEN = frozenset("script style template noscript head svg iframe object textarea select".split())
-RAW = frozenset("script style textarea".split())
-VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements whose content is never shown as text. All that a head may hold is here or in ``VOID``, so a
+#: head needs no end tag to stay hidden, and the first text or block ends it.
+HIDDEN = frozenset("script style title template noscript noframes svg iframe object textarea select".split())
+RAW = frozenset("script style title textarea".split())
+VOID = frozenset("area base basefont bgsound br col embed hr img input link meta source track wbr".split())
+#: Start tags that end an open svg, except in its parts that hold HTML.
+ENDS_SVG = frozenset("""b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 hr i img li
+                        meta ol p pre ruby s small span strike strong sub sup table tt u ul var""".split())
+HOLDS_HTML = frozenset("foreignobject desc title".split())
 #: Elements that are part of a line of text. All others start and end a block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark
                       q s samp small span strike strong sub sup time tt u var wbr button input img""".split())
@@ -68,7 +73,7 @@ def parse(page: str) -> list[Node]:
     stack: list[tuple[str, int]] = [("html", 0)]
     links = 0
     target = 0  # the block that takes text; -1 if none is open since a block ended
-    place, hidden = 0, ""
+    place, hidden, inner = 0, "", ""  # inner: the part with HTML of a hidden svg
 
     def put(text: str) -> None:
         nonlocal target
@@ -100,19 +105,25 @@ def parse(page: str) -> list[Node]:
             if stack[i][0] in barrier:
                 return
 
-    for match in _TOKEN.finditer(page):
+    while match := _TOKEN.search(page, place):
+        before, place = page[place:match.start()], match.end()
+        tag = (match[2] or "").lower()
         if hidden:
-            if match[2] and match[1] and match[2].lower() == hidden:
-                hidden, place = "", match.end()
+            if match[1]:
+                if tag == hidden:
+                    hidden = ""
+                elif tag == inner:
+                    inner = ""
+                continue
+            if hidden != "svg" or inner or tag not in ENDS_SVG:
+                if hidden == "svg" and not inner and tag in HOLDS_HTML and not match[3].endswith("/"):
+                    inner = tag
+                continue
+            hidden = before = ""
+        if before:
+            put(before)
+        if not tag or tag == "head":
             continue
-        if match.start() < place:
-            continue
-        if match.start() > place:
-            put(page[place:match.start()])
-        place = match.end()
-        if not match[2]:
-            continue
-        tag = match[2].lower()
         if match[1]:
             if tag not in VOID:
                 close((tag,))
@@ -127,7 +138,8 @@ def parse(page: str) -> list[Node]:
             place = end.end() if end else len(page)
             continue
         if tag in HIDDEN:
-            hidden = tag
+            if tag != "svg" or not match[3].endswith("/"):
+                hidden, inner = tag, ""
             continue
         if tag in INLINE:
             stack.append((tag, stack[-1][1]))

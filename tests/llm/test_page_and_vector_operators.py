@@ -77,6 +77,17 @@ def test_text_after_a_block_is_a_block_of_its_own(page, blocks):
     assert page_blocks(page) == blocks
 
 
+@pytest.mark.parametrize(("page", "blocks"), [
+    ("<head><meta charset=utf-8><title>a <p> b</title><script>'<p>'</script><body><p>Text</p>", ["Text"]),
+    ("<html><head><title>no</title><noscript><p>no</p></noscript><p>Text", ["Text"]),
+    ("<head><link href=x>Text<p>More", ["Text", "More"]),
+    ("<p>One <svg width='1'/>two</p><p>Three</p><svg><text>no</text></svg>four", ["One two", "Three", "four"]),
+    ("<svg><path d='M0'/><p>Text</p>", ["Text"]),
+    ("<svg><title>no</title><foreignObject><p>no</p></foreignObject><text>no</text></svg><p>Text", ["Text"])])
+def test_hidden_elements_hide_only_their_own_content(page, blocks):
+    assert page_blocks(page) == blocks
+
+
 @pytest.mark.parametrize("block", [5, 16384])
 def test_nearest_vectors_equal_all_products(spark, monkeypatch, block):
     monkeypatch.setattr(nearest, "DATA_BLOCK", block)
