@@ -28,6 +28,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_AT = re.compile(r"\s?(?:@|[\[(]at[\])])\s?")
+_HOST = re.compile(r"[\w-]+(?:(?:\.|\s?[\[(]dot[\])]\s?)[\w-]+)+")
 _NO_DIGIT = re.compile(r"[^0-9]+")
 
 
@@ -230,6 +232,22 @@ def plausible(kind: int, text: str) -> bool:
     return 9 <= len(digits) <= 15 and re.fullmatch(r"[(+]?[0-9]+(?:[ ().-]+[0-9]+)+", text) is not None
 
 
+def whole_address(text: str, start: int, end: int) -> tuple[int, int]:
+    """Start and end of the address whose sign for "at" lies within a span of the network.
+
+    The network sees a few characters on either side of the sign for certain; names and hosts of
+    any length go on as long as their characters do. Without such a sign the span stays as it is.
+    """
+    sign = _AT.search(text, start + 1, end)
+    if not sign:
+        return start, end
+    start = sign.start()
+    while start and (text[start - 1].isalnum() or text[start - 1] in "_.%+-"):
+        start -= 1
+    host = _HOST.match(text, sign.end())
+    return start, host.end() if host else end
+
+
 def all_spans(texts: list[str], network: SpanNetwork) -> list[tuple[list[Span], list[Span]]]:
     """For each text the spans of the patterns, and these with what the network adds beside them."""
     results = []
@@ -237,11 +255,15 @@ def all_spans(texts: list[str], network: SpanNetwork) -> list[tuple[list[Span],
         base = pattern_spans(text)
         taken = [(a, b) for _, a, b in base]
         more = []
-        for kind, start, end in learned:
+        for kind, start, end in sorted(learned):  # addresses first, as they can reach over other finds
+            if kind == 0:
+                start, end = whole_address(text, start, end)
             own = text[start:end]
             start, end = start + len(own) - len(own.lstrip(" .,|\n")), end - len(own) + len(own.rstrip(" .,|\n"))
             if all(end <= a or start >= b for a, b in taken) and plausible(kind, text[start:end]):
                 more.append((kind, start, end))
+                if kind == 0:
+                    taken.append((start, end))
         results.append((base, sorted(base + more, key=lambda s: (s[1], s[0]))))
     return results
 

@@ -127,8 +127,21 @@ def test_patterns_equal_a_plain_search():
         assert personal_data.pattern_spans(text) == plain_search(text), text
 
 
-def test_network_finds_other_spellings(spark):
-    network = personal_data.SpanNetwork().fit()
+@pytest.fixture(scope="module")
+def network():
+    return personal_data.SpanNetwork().fit()
+
+
+@pytest.mark.parametrize("address", [
+    "jane [at] some-long-institute-name [dot] edu", "ann [at] mail.long-company-name.example.com",
+    "a-long-name.with.many.parts (at) department-of-applied-sciences (dot) some-long-institute-name (dot) edu"])
+def test_long_disguised_addresses_are_found_whole_at_any_place(network, address):
+    texts = ["x" * i + f" please write to our office, {address}. We reply soon to all letters" for i in range(48)]
+    for text, (_, spans) in zip(texts, personal_data.all_spans(texts, network), strict=True):
+        assert [text[a:b] for _, a, b in spans] == [address]
+
+
+def test_network_finds_other_spellings(spark, network):
     found = missed = false = 0
     for (text, spans), (base, both) in zip(
             lines := sample_lines(200, 400, seed=77), personal_data.all_spans([t for t, _ in lines], network), strict=True):
