@@ -19,7 +19,7 @@ from probelens.llm.storage import shared_folder
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters or mostly in no language of the labelled ones."""
+    """Drop documents without letters or mostly in none of the labelled languages."""
     return known_language_documents(docs)
 
 

@@ -24,7 +24,10 @@ LEXICON_COUNT = 3
 #: Texts are labelled together up to about so many characters.
 TOGETHER = 6_000_000
 
-RESULT = "struct<lang_pred:string,score:double,runs:array<struct<lang:string,n_words:int>>>"
+#: From this probability on a word surely belongs to one of the languages.
+SURE = 0.8
+
+RESULT = "struct<lang_pred:string,score:double,fit:double,runs:array<struct<lang:string,n_words:int>>>"
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -224,7 +227,10 @@ def fit_language_field(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Lang
 
 
 def language_labels(field: LanguageField, with_runs: bool):
-    """A function of a text column: its language, the share of it, and runs of words by language."""
+    """A function of a text column: its language, the share of it, and runs of words by language.
+
+    ``fit`` is the share of words that surely belong to some language each, or ``score`` if that is more.
+    """
 
     @F.arrow_udf(RESULT)
     def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -247,6 +253,7 @@ def _label_part(field: LanguageField, names: pa.Array, texts: pa.Array, with_run
     total = np.stack([np.bincount(row_of, b, len(texts)) for b in beliefs.T], 1)
     best = total.argmax(1)
     score = total.max(1) / np.maximum(counts, 1)
+    sure = np.bincount(row_of, beliefs.max(1, initial=0) >= SURE, len(texts)) / np.maximum(counts, 1)
     some = counts > 0
     chosen = names.take(pa.array(best, mask=~some)) if len(names) else pa.nulls(len(texts), pa.string())
     offsets, langs, lengths = np.zeros(len(texts) + 1, np.int32), names[:0], np.empty(0, np.int32)
@@ -259,8 +266,9 @@ def _label_part(field: LanguageField, names: pa.Array, texts: pa.Array, with_run
     runs = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(
         [langs, pa.array(lengths)], ["lang", "n_words"]))
     return pa.StructArray.from_arrays(
-        [pc.fill_null(chosen, UNKNOWN), pa.array(np.clip(score, 0, 1).astype(np.float64)), runs],
-        ["lang_pred", "score", "runs"])
+        [pc.fill_null(chosen, UNKNOWN), pa.array(np.clip(score, 0, 1).astype(np.float64)),
+         pa.array(np.clip(np.maximum(score, sure), 0, 1).astype(np.float64)), runs],
+        ["lang_pred", "score", "fit", "runs"])
 
 
 def _sample_share(known: DataFrame, language: str, limit: int) -> int:
@@ -281,7 +289,8 @@ def detect_languages(docs: DataFrame, field: LanguageField, with_runs: bool = Tr
     send_package(docs.sparkSession)
     found = docs.drop("lang_pred", "score", "runs").withColumn(
         "__found", language_labels(field, with_runs)(F.col("text")))
-    return found.select(*(c for c in found.columns if c != "__found"), "__found.*")
+    return found.select(*(c for c in found.columns if c != "__found"),
+                        "__found.lang_pred", "__found.score", "__found.runs")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -298,9 +307,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", apart.alias("held_out"), "lang_pred", "score"))
 
 
-def known_language_documents(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """Keep documents written mostly in a language of the labelled ones."""
-    field = fit_language_field(docs)
-    return (detect_languages(docs, field, with_runs=False)
-            .where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
+def known_language_documents(docs: DataFrame, least_fit: float = 0.5) -> DataFrame:
+    """Keep documents written mostly in the labelled languages, in one or in several of them."""
+    send_package(docs.sparkSession)
+    found = language_labels(fit_language_field(docs), with_runs=False)(F.col("text"))
+    return (docs.withColumn("__found", found)
+            .where((F.col("__found.lang_pred") != UNKNOWN) & (F.col("__found.fit") >= least_fit))
             .select(*docs.columns))

@@ -215,6 +215,23 @@ def test_words_are_labelled_where_the_language_changes(spark):
     assert [(found[i].lang_pred, found[i].score, found[i].runs) for i in (2, 3, 4)] == [("und", 0, [])] * 3
 
 
+def test_documents_in_several_known_languages_stay(spark):
+    r = random.Random(6)
+
+    def words(alphabet, n):
+        return " ".join("".join(r.choice(alphabet) for _ in range(5)) for _ in range(n))
+
+    known = {"aa": "abcd", "mm": "klmn", "zz": "wxyz"}
+    table = [(i, words(known[k], 60), k) for i, k in enumerate([*known] * 20)]
+    table += [(100, f"{words('abcd', 40)} {words('klmn', 30)} {words('wxyz', 30)}", None),
+              (101, f"{words('abcd', 50)} {words('wxyz', 50)}", None),
+              (102, " ".join(words(known[k], 1) for k in [*known] * 20), None),
+              (103, words("αβγδ", 60), None), (104, "12 ?!", None), (105, None, None)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, lang string")
+    kept = {x.doc_id for x in language_id.known_language_documents(docs).collect()}
+    assert kept == {*range(60), 100, 101, 102}
+
+
 def test_documents_held_out_from_learning_are_recognised(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     truth = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
