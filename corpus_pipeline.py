@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from probelens.llm.language_id import known_language_documents
 from probelens.llm.line_dedup import drop_repeated_lines
@@ -24,9 +25,13 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Delete later copies of passages; documents that consist of them go."""
+    """Delete later copies of passages; documents that keep no word go. ``n_chars`` follows the text."""
     cleaned = drop_repeated_lines(docs)
-    return cleaned.where("n_removed = 0 or trim(text) != ''").select(*docs.columns)
+    shorter = F.col("n_removed") > 0
+    if "n_chars" in docs.columns:
+        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        cleaned = cleaned.withColumn("n_chars", F.when(shorter, length).otherwise(F.col("n_chars")))
+    return cleaned.where(~shorter | F.col("text").rlike(r"\S")).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

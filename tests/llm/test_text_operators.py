@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from probelens.llm import (fingerprints, language_id, line_dedup, mixing, near_duplicates,
                            sentencepiece_bpe)
 
@@ -149,6 +150,17 @@ def test_later_copies_of_passages_go(spark):
     assert found == {1: table[0][1], 2: "new\n", 3: table[2][1], 4: c, 5: None, 6: "", 7: ""}
 
 
+def test_shortened_documents_have_their_new_length_and_a_word(spark):
+    passage = "\n".join(" ".join(f"w{i}x{j}" for j in range(10)) for i in range(4))
+    table = [(1, passage), (2, f"own\n{passage}"), (3, f"\t\n\n{passage}\n\n"), (4, " \n"), (5, None)]
+    docs = spark.createDataFrame([(i, t, t and len(t)) for i, t in table], "doc_id long, text string, n_chars int")
+    found = corpus_pipeline.without_repeated_lines(spark, docs, "")
+    assert found.schema == docs.schema
+    rows = {r.doc_id: r for r in found.collect()}
+    assert set(rows) == {1, 2, 4, 5} and rows[2].text.strip() == "own"
+    assert all(r.n_chars == (r.text and len(r.text)) for r in rows.values())
+
+
 def test_line_runs_equal_brute_force(spark):
     r = random.Random(8)
     lines = ["a b", "c", "d e f", "g h", "i"]
