@@ -1,7 +1,8 @@
 """Prepare a document corpus for training: five stages, each on what the one before kept.
 
 ``STAGES`` lists the stages by name. Each takes the session, the documents and the folder of
-the tables, and returns the documents that go on; the last returns token ids.
+the tables, and returns the documents that go on; the last returns token ids
+and the text decoded from them.
 """
 
 from __future__ import annotations
@@ -45,8 +46,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document of the mix."""
-    return with_tokens(docs, default_model()).drop("text", "decoded")
+    """Token ids of every document of the mix, and the text that they decode to."""
+    return with_tokens(docs, default_model()).drop("text")
 
 
 STAGES = [

@@ -213,6 +213,12 @@ def test_encoding_equals_the_library(spark):
         assert (row.token_ids, row.decoded) == (ids, library.decode(ids))
 
 
+def test_last_stage_keeps_the_decoded_text(spark):
+    docs = spark.createDataFrame([(1, "One\ttwo\n three"), (2, None)], "doc_id long, text string")
+    found = {r.doc_id: r for r in corpus_pipeline.encoded(spark, docs, "").collect()}
+    assert found[1].decoded == "One\ttwo\n three" and found[2].decoded == "" and len(found[2].token_ids) == 1
+
+
 def test_words_are_labelled_where_the_language_changes(spark):
     r = random.Random(5)
     word = {"aa": lambda: "".join(r.choice("abcd") for _ in range(5)),
