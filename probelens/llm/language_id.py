@@ -209,18 +209,20 @@ class LanguageField:
 def fit_language_field(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LanguageField:
     """Learn from the text and lang of at most ``limit`` documents of each language.
 
-    Rows without text or lang teach nothing. The documents are drawn by a hash
-    of their text, so the same table gives the same model.
+    Rows without text or lang teach nothing, and copies of a text count once. The
+    documents are drawn by a hash of their text, so the same table gives the same model.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    languages = sorted(r[0] for r in known.select("lang").distinct().collect())
+    known = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+             .select("lang", "text", F.xxhash64("text").alias("h")))
+    distinct = dict(known.select("lang", "h").distinct().groupBy("lang").count().collect())
+    languages = sorted(distinct)
     field = LanguageField(languages)
     sample = []
-    for language in languages:
-        own = known.where(F.col("lang") == language).select("text", F.xxhash64("text").alias("h"))
-        share = _sample_share(known, language, limit)
-        sample += [(r[0], languages.index(language)) for r in own.where(
-            F.pmod("h", F.lit(1 << 20)) < share).limit(limit).select("text").collect()]
+    for label, language in enumerate(languages):
+        drawn = known.where((F.col("lang") == language)
+                            & (F.pmod("h", F.lit(1 << 20)) < _sample_share(distinct[language], limit)))
+        rows = drawn.groupBy("h").agg(F.min("text").alias("text")).orderBy("h").limit(limit).collect()
+        sample += [(r["text"], label) for r in rows]
     if sample:
         field.fit([t for t, _ in sample], [k for _, k in sample])
     return field
@@ -271,9 +273,8 @@ def _label_part(field: LanguageField, names: pa.Array, texts: pa.Array, with_run
         ["lang_pred", "score", "fit", "runs"])
 
 
-def _sample_share(known: DataFrame, language: str, limit: int) -> int:
-    """Of 2^20 hash values, how many keep about twice ``limit`` documents."""
-    total = known.where(F.col("lang") == language).count()
+def _sample_share(total: int, limit: int) -> int:
+    """Of 2^20 hash values, how many keep about twice ``limit`` of ``total`` texts."""
     return min(1 << 20, max(1, round((1 << 20) * 2 * limit / max(total, 1))))
 
 

@@ -233,6 +233,14 @@ def test_words_are_labelled_where_the_language_changes(spark):
     assert [(found[i].lang_pred, found[i].score, found[i].runs) for i in (2, 3, 4)] == [("und", 0, [])] * 3
 
 
+def test_copies_of_a_text_count_once_in_learning(spark, monkeypatch):
+    taught = []
+    monkeypatch.setattr(language_id.LanguageField, "fit", lambda self, texts, labels: taught.extend(texts))
+    table = [(f"copy {i % 2}", "aa") for i in range(4000)] + [(f"own {i}", "aa") for i in range(15)]
+    language_id.fit_language_field(spark.createDataFrame(table, "text string, lang string"), limit=20)
+    assert sorted(taught) == sorted({t for t, _ in table})
+
+
 def test_documents_in_several_known_languages_stay(spark):
     r = random.Random(6)
 
