@@ -22,7 +22,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE_SIGN = "▁"
 #: Encoded chunks that a worker remembers before it starts afresh.
 REMEMBERED_CHUNKS = 300_000
-#: One new chunk in so many is compared with the sentencepiece library.
+#: One new chunk and one whole text in so many are compared with the sentencepiece library.
 COMPARED = 16
 #: Chunks up to this length are merged side by side in arrays of so many.
 SHORT_CHUNK = 32
@@ -38,8 +38,8 @@ class MergeVocabulary:
 
     No piece has a space sign after another character, so a text falls into
     chunks (spaces and the word after them) that are encoded on their own and
-    remembered. In every Arrow batch a share of the new chunks is compared with
-    the sentencepiece library; a difference raises an error.
+    remembered. In every Arrow batch a share of the new chunks and of the whole texts is
+    compared with the sentencepiece library; a difference raises an error.
     """
 
     def __init__(self, model: bytes):
@@ -215,7 +215,12 @@ class MergeVocabulary:
         if len(known) > REMEMBERED_CHUNKS:
             known.clear()
         self.learn({c for row in chunks for c in row if c not in known})
-        return [b"".join(map(known.__getitem__, row)) + self.end for row in chunks]
+        rows = [b"".join(map(known.__getitem__, row)) + self.end for row in chunks]
+        some = [t or "" for t in texts[::COMPARED]]
+        for text, own, ids in zip(some, rows[::COMPARED], self.library.encode(some, num_threads=1), strict=True):
+            if array("i", ids).tobytes() + self.end != own:
+                raise ValueError(f"the library encodes the text that starts with {text[:80]!r} otherwise")
+        return rows
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Texts of a list array of ids: pieces joined, without the first space."""

@@ -213,6 +213,15 @@ def test_encoding_equals_the_library(spark):
         assert (row.token_ids, row.decoded) == (ids, library.decode(ids))
 
 
+def test_wrong_ids_of_a_line_break_are_noticed(monkeypatch):
+    with open(sentencepiece_bpe.default_model(), "rb") as file:
+        vocabulary = sentencepiece_bpe.MergeVocabulary(file.read())
+    merge = vocabulary.merge
+    monkeypatch.setattr(vocabulary, "merge", lambda chunk: b"" if chunk == "\n" else merge(chunk))
+    with pytest.raises(ValueError, match="otherwise"):
+        vocabulary.encode(["one\ntwo"])
+
+
 def test_last_stage_keeps_the_decoded_text(spark):
     docs = spark.createDataFrame([(1, "One\ttwo\n three"), (2, None)], "doc_id long, text string")
     found = {r.doc_id: r for r in corpus_pipeline.encoded(spark, docs, "").collect()}
