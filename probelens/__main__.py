@@ -14,10 +14,10 @@ from __future__ import annotations
 import argparse
 
 from probelens import session
-from probelens.plans import availability, durations, forecast, ingest, quality
+from probelens.plans import availability, durations, forecast, ingest, outages, quality, reports
 from probelens.sources import tables
 
-MODULES = (ingest, durations, availability, forecast, quality)
+MODULES = (ingest, durations, availability, outages, forecast, reports, quality)
 
 
 def jobs() -> dict:

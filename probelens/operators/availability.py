@@ -128,7 +128,7 @@ def top_unavailable_queues(decided: DataFrame, queue_names: DataFrame, k: int =
 EPISODE_KEY = ["scn_id", "que_id", "sit_id"]
 
 
-def outage_episodes(decided: DataFrame) -> DataFrame:
+def outage_episodes(decided: DataFrame, materialize: bool = True) -> DataFrame:
     """Maximal runs of consecutive status-2 results per scenario, queue and site.
 
     Runs are ordered by (planning_time, scs_id). An episode is identified by
@@ -136,12 +136,16 @@ def outage_episodes(decided: DataFrame) -> DataFrame:
     recovers it. Both neighbours are found in two levels so that no window
     spans a group's whole history: first within each planning date, then
     across per-date summaries (one row per group and date).
+
+    ``materialize=False`` tells that ``decided`` is cheap to read twice.
     """
     g = EPISODE_KEY
     order = F.struct("planning_time", "scs_id")
     # Read by the per-date summary and by the in-date windows.
-    rows = reuse(decided.select(*g, "planning_time", "scs_id", "status",
-                                F.to_date("planning_time").alias("_date"), order.alias("_o")))
+    rows = decided.select(*g, "planning_time", "scs_id", "status",
+                          F.to_date("planning_time").alias("_date"), order.alias("_o"))
+    if materialize:
+        rows = reuse(rows)
     up = F.when(F.col("status") == 1, F.col("_o"))
 
     per_day = (rows.groupBy(*g, "_date")

@@ -211,6 +211,28 @@ def step_duration_stats(steps: DataFrame) -> DataFrame:
                         "mean_duration", "median_duration", "min_duration", "max_duration")
 
 
+def step_slowdowns(steps: DataFrame, before: tuple[str, str], after: tuple[str, str]) -> DataFrame:
+    """Median duration of every step in two periods and its change in percent.
+
+    A period is its first and last day, both whole. A step row of both periods counts in each.
+    """
+    day = F.to_date("planning_time")
+    periods = F.array_compact(F.array(*[
+        F.when(day.between(F.lit(first).cast("date"), F.lit(last).cast("date")), name)
+        for name, (first, last) in (("before", before), ("after", after))]))
+    compared = (named_steps(steps).where(F.col("duration").isNotNull())
+                .select("scn_id", "step_name", "duration", F.explode(periods).alias("period")))
+    stats = describe(compared, ["scn_id", "step_name", "period"], "duration")
+    columns = [F.max(F.when(F.col("period") == period, F.col(value))).alias(f"{period}_{name}")
+               for period in ("before", "after") for value, name in (("n", "durations"), ("median", "median"))]
+    sides = stats.groupBy("scn_id", "step_name").agg(*columns)
+    change = (F.col("after_median") - F.col("before_median")) / F.nullif("before_median", F.lit(0.0)) * 100
+    return sides.select("scn_id", "step_name",
+                        F.coalesce("before_durations", F.lit(0)).alias("before_durations"), "before_median",
+                        F.coalesce("after_durations", F.lit(0)).alias("after_durations"), "after_median",
+                        change.alias("change_pct"))
+
+
 def step_row_distribution(steps: DataFrame) -> DataFrame:
     """Count and share of step rows by stored calendar columns."""
     dims = {

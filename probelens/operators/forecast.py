@@ -171,6 +171,16 @@ def model_input(features: DataFrame) -> DataFrame:
             .withColumn("_sit", F.col("sit_id").cast("string")))
 
 
+def id_positions(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """``scn_position`` and ``sit_position``: where the 1 stands in the one-hot vectors that the
+    fitted model makes of the ids. All ids it was not trained on share the position behind the last."""
+    ids = model.stages[0]
+    named = features.withColumns({"_scn": F.col("scn_id").cast("string"),
+                                  "_sit": F.col("sit_id").cast("string")})
+    return ids.transform(named).select(*features.columns, F.col("_scn_ix").cast("int").alias("scn_position"),
+                                       F.col("_sit_ix").cast("int").alias("sit_position"))
+
+
 def training_rows(decided: DataFrame, holidays: DataFrame) -> DataFrame:
     """Past decided statuses as labelled feature rows (label = status - 1)."""
     rows = decided.select("scn_id", "sit_id", "planning_time",

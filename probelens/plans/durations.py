@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from probelens import session
 from probelens.operators import durations as D
+from probelens.operators.duration_forecast import forecast_durations as expected_durations
 from probelens.operators.forecast import holiday_dates
 from probelens.plans import inputs
 from probelens.sources import sinks, tables
@@ -151,3 +152,18 @@ def holiday_execution_profile(spark: SparkSession, tables_dir: str) -> DataFrame
     totals = D.execution_totals(inputs.steps(spark, tables_dir))
     holidays = holiday_dates(tables.read_public_holidays(spark, tables_dir))
     return D.holiday_execution_profile(totals, holidays)
+
+
+def step_slowdowns(spark: SparkSession, tables_dir: str,
+                   before: tuple[str, str] = ("2024-09-01", "2024-09-30"),
+                   after: tuple[str, str] = ("2024-10-01", "2024-10-31")) -> DataFrame:
+    """Every step's median duration in two periods, such as before and after a release."""
+    return D.step_slowdowns(inputs.steps(spark, tables_dir), before, after)
+
+
+def forecast_durations(spark: SparkSession, tables_dir: str, start: str = "2024-12-01",
+                       days: int = 7) -> DataFrame:
+    """Expected execution time of every scenario for each hour of the next days, beside what happened."""
+    totals = session.reuse(D.execution_totals(inputs.steps(spark, tables_dir))
+                           .select("scn_id", "planning_time", "total_duration"))
+    return expected_durations(totals, start, days)

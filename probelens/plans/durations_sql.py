@@ -257,3 +257,17 @@ SELECT s.scn_id, s.step_name, s.date, coalesce(d.rows, 0) AS rows,
   d.min_duration, d.max_duration
 FROM spine s LEFT JOIN daily d USING (scn_id, step_name, date)
 """
+
+STEP_SLOWDOWNS_SQL = INPUT_CTES + r""",
+compared AS (
+  SELECT scn_id, step_name,
+    count(*) FILTER (WHERE month(planning_time) = 9) AS before_durations,
+    median(duration) FILTER (WHERE month(planning_time) = 9) AS before_median,
+    count(*) FILTER (WHERE month(planning_time) = 10) AS after_durations,
+    median(duration) FILTER (WHERE month(planning_time) = 10) AS after_median
+  FROM clean_steps
+  WHERE step_name IS NOT NULL AND duration IS NOT NULL
+    AND planning_time >= TIMESTAMP '2024-09-01' AND planning_time < TIMESTAMP '2024-11-01'
+  GROUP BY ALL)
+SELECT *, (after_median - before_median) / nullif(before_median, 0) * 100 AS change_pct FROM compared
+"""

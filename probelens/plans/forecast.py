@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from probelens import session
 from probelens.operators import forecast as M
 from probelens.operators import intervals as I
+from probelens.operators import issued
 from probelens.operators.audits import stale_lookups
 from probelens.plans import inputs
 from probelens.sources import sinks, tables
@@ -150,8 +151,10 @@ def _routing(spark: SparkSession, tables_dir: str, derived_lookups: bool = False
     derived from the statuses."""
     if derived_lookups:
         sites = M.latest_sites(inputs.statuses(spark, tables_dir))
-        return M.forecast_routing(sites.withColumn("row_no", F.lit(1)),
-                                  M.constant_scenarios(inputs.decided_statuses(spark, tables_dir)))
+        # One row per scenario, kept because a forecast reads the routes twice.
+        return session.reuse(M.forecast_routing(
+            sites.withColumn("row_no", F.lit(1)),
+            M.constant_scenarios(inputs.decided_statuses(spark, tables_dir))))
     return inputs.of_scenario(M.forecast_routing(
         tables.read_forecast_sites(spark, tables_dir),
         tables.read_constant_status(spark, tables_dir)))
@@ -177,10 +180,12 @@ def holiday_flags(spark: SparkSession, tables_dir: str, start: str = CALENDAR_ST
     return M.holiday_flags(tables.read_public_holidays(spark, tables_dir), start, end)
 
 
-def status_features(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Calendar and holiday features of every forecast slot."""
+def status_features(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                    train_before: str = TRAIN_BEFORE, output_dir: str | None = None) -> DataFrame:
+    """Calendar and holiday features of every forecast slot, and its ids as the saved model encodes them."""
     grid = M.forecast_grid(_routing(spark, tables_dir), as_of)
-    return M.time_features(grid, "slot", _holidays(spark, tables_dir))
+    features = M.time_features(grid, "slot", _holidays(spark, tables_dir))
+    return M.id_positions(load_or_fit_model(spark, tables_dir, train_before, output_dir), features)
 
 
 # Model ----------------------------------------------------------------------
@@ -246,9 +251,8 @@ def load_or_fit_model(spark: SparkSession, tables_dir: str, train_before: str =
 
 
 def _scored_slots(spark: SparkSession, tables_dir: str, as_of: str, train_before: str,
-                  output_dir: str | None, derived_lookups: bool = False) -> DataFrame:
+                  output_dir: str | None, routing: DataFrame) -> DataFrame:
     model = load_or_fit_model(spark, tables_dir, train_before, output_dir)
-    routing = _routing(spark, tables_dir, derived_lookups)
     features = M.time_features(M.forecast_grid(routing, as_of), "slot",
                                _holidays(spark, tables_dir))
     return M.score(model, M.model_input(features)).select("scn_id", "slot", "status")
@@ -257,7 +261,8 @@ def _scored_slots(spark: SparkSession, tables_dir: str, as_of: str, train_before
 def score_slots(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
                 train_before: str = TRAIN_BEFORE, output_dir: str | None = None) -> DataFrame:
     """The saved model's status for every slot of every model-routed scenario."""
-    return _scored_slots(spark, tables_dir, as_of, train_before, output_dir)
+    return _scored_slots(spark, tables_dir, as_of, train_before, output_dir,
+                         _routing(spark, tables_dir))
 
 
 def constant_forecast(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -266,10 +271,9 @@ def constant_forecast(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
 
 
 def _forecast(spark: SparkSession, tables_dir: str, as_of: str, train_before: str,
-              output_dir: str | None, derived_lookups: bool = False) -> DataFrame:
-    slots = _scored_slots(spark, tables_dir, as_of, train_before, output_dir, derived_lookups)
+              output_dir: str | None, routing: DataFrame) -> DataFrame:
+    slots = _scored_slots(spark, tables_dir, as_of, train_before, output_dir, routing)
     modelled = I.split_long_runs(I.status_runs(slots))
-    routing = _routing(spark, tables_dir, derived_lookups)
     return M.constant_forecast(routing, as_of).unionByName(modelled)
 
 
@@ -281,7 +285,8 @@ def forecast_status(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
     With ``derived_lookups`` every scenario with statuses is listed, at its latest
     site, and those with a single status keep it; no exported list is read.
     """
-    forecast = _forecast(spark, tables_dir, as_of, train_before, output_dir, derived_lookups)
+    forecast = _forecast(spark, tables_dir, as_of, train_before, output_dir,
+                         _routing(spark, tables_dir, derived_lookups))
     return sinks.write_and_read(spark, forecast,
                                 session.table_path(spark, "forecast_status", output_dir))
 
@@ -290,7 +295,8 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, as_of: str = BACKTES
                       train_before: str = TRAIN_BEFORE,
                       output_dir: str | None = None) -> DataFrame:
     """Forecast a past week and measure agreement with the recorded statuses."""
-    forecast = _forecast(spark, tables_dir, as_of, train_before, output_dir)
+    forecast = _forecast(spark, tables_dir, as_of, train_before, output_dir,
+                         _routing(spark, tables_dir))
     start = M.horizon_start(as_of)
     end = F.timestamp_add("DAY", F.lit(M.HORIZON_DAYS), start)
     listed = tables.read_forecast_sites(spark, tables_dir).select("scn_id").distinct()
@@ -299,3 +305,44 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, as_of: str = BACKTES
               .where((t >= start) & (t < end))
               .join(listed, "scn_id", "left_semi"))
     return M.backtest(actual, forecast)
+
+
+def forecast_from_history(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                          train_before: str = TRAIN_BEFORE,
+                          output_dir: str | None = None) -> DataFrame:
+    """Next week's downtime per scenario from recorded statuses alone, without exported lists.
+
+    Writes the forecast's intervals and their downtime by weekday, by hour and as a grid of hours and
+    weekdays, each under the name of its job followed by ``_from_history``.
+    """
+    routing = _routing(spark, tables_dir, derived_lookups=True)
+
+    def published(df: DataFrame, job: str) -> DataFrame:
+        return sinks.write_and_read(spark, df, session.table_path(spark, f"{job}_from_history", output_dir))
+    forecast = published(_forecast(spark, tables_dir, as_of, train_before, output_dir, routing),
+                         "forecast_status")
+    published(I.downtime_by_weekday(forecast), "downtime_by_weekday")
+    published(I.downtime_by_hour(forecast), "downtime_by_hour")
+    published(I.downtime_heatmap(forecast), "downtime_heatmap")
+    issues = routing.select("scn_id", F.lit(None).cast("timestamp_ntz").alias("issued_at"))
+    return (I.downtime_report(forecast, issues).join(routing.select("scn_id", "route"), "scn_id")
+            .select("scn_id", "route", "outlook", "intervals", "down_intervals", "down_minutes",
+                    "worst_weekday", "first_down"))
+
+
+# Issued forecasts -----------------------------------------------------------
+
+def issued_forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every issued forecast scored against the runs that took place in its slots."""
+    return issued.issued_forecast_accuracy(
+        inputs.of_scenario(tables.read_status_forecasts(spark, tables_dir)),
+        inputs.decided_statuses(spark, tables_dir))
+
+
+def forecast_vs_issued(spark: SparkSession, tables_dir: str, train_before: str = TRAIN_BEFORE,
+                       output_dir: str | None = None) -> DataFrame:
+    """This library's forecast against every issued one for the same week, with one saved model."""
+    return issued.forecast_vs_issued(
+        inputs.of_scenario(tables.read_status_forecasts(spark, tables_dir)),
+        _routing(spark, tables_dir), _holidays(spark, tables_dir),
+        load_or_fit_model(spark, tables_dir, train_before, output_dir))

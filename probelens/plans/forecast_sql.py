@@ -170,7 +170,14 @@ SELECT d.date, coalesce(h.is_fr_holiday, false) AS is_fr_holiday,
 FROM dates d LEFT JOIN holiday_days h USING (date)
 """
 
-STATUS_FEATURES_SQL = INPUT_CTES + _ROUTING + r"""
+STATUS_FEATURES_SQL = INPUT_CTES + _ROUTING + r""",
+training AS (SELECT * FROM decided WHERE planning_time < TIMESTAMP '2024-12-01 00:00:00'),
+scn_places AS (
+  SELECT scn_id, row_number() OVER (ORDER BY CAST(scn_id AS VARCHAR)) - 1 AS place
+  FROM (SELECT DISTINCT scn_id FROM training)),
+sit_places AS (
+  SELECT sit_id, row_number() OVER (ORDER BY CAST(sit_id AS VARCHAR)) - 1 AS place
+  FROM (SELECT DISTINCT sit_id FROM training))
 SELECT g.scn_id, g.sit_id, g.slot, CAST(month(slot) AS INTEGER) AS month,
   CAST(day(slot) AS INTEGER) AS day, CAST(quarter(slot) AS INTEGER) AS quarter,
   CAST(slot AS DATE) = last_day(slot) AS is_month_end, day(slot) = 1 AS is_month_start,
@@ -184,8 +191,11 @@ SELECT g.scn_id, g.sit_id, g.slot, CAST(month(slot) AS INTEGER) AS month,
   coalesce(h.is_fr_holiday, false) AS is_fr_holiday,
   CAST(minute(slot) * minute(slot) AS INTEGER) AS minute_sq,
   ln(1 + minute(slot)) AS minute_log1p,
-  hour(slot) BETWEEN 8 AND 17 AS is_business_hour
+  hour(slot) BETWEEN 8 AND 17 AS is_business_hour,
+  CAST(coalesce(c.place, (SELECT count(*) FROM scn_places)) AS INTEGER) AS scn_position,
+  CAST(coalesce(p.place, (SELECT count(*) FROM sit_places)) AS INTEGER) AS sit_position
 FROM grid g LEFT JOIN holiday_days h ON h.date = CAST(g.slot AS DATE)
+LEFT JOIN scn_places c ON c.scn_id = g.scn_id LEFT JOIN sit_places p ON p.sit_id = g.sit_id
 """
 
 CONSTANT_FORECAST_SQL = INPUT_CTES + _ROUTING + r"""
@@ -213,3 +223,24 @@ SELECT * FROM constant_cmp WHERE export_value IS DISTINCT FROM derived_value
 UNION ALL
 SELECT * FROM site_cmp WHERE export_value IS DISTINCT FROM derived_value
 """
+
+# Every run is compared with every slot of its scenario.
+ISSUED_FORECAST_ACCURACY_SQL = INPUT_CTES + r""",
+issued AS (SELECT * FROM status_forecasts QUALIFY row_number() OVER (PARTITION BY fc_id) = 1),
+pairs AS (
+  SELECT i.scn_id, i.issued_at, i.predicted_class = 1 AS foretold, d.status = 2 AS down, i.probability
+  FROM issued i JOIN decided d ON d.scn_id = i.scn_id AND d.planning_time >= i.slot_start
+    AND d.planning_time < i.slot_start + INTERVAL 15 MINUTE),
+scores AS (
+  SELECT scn_id, issued_at, count(*) AS pairs, count(*) FILTER (WHERE foretold AND down) AS hits,
+    count(*) FILTER (WHERE foretold AND NOT down) AS false_alarms,
+    count(*) FILTER (WHERE NOT foretold AND down) AS missed,
+    avg(CAST(foretold = down AS INTEGER)) AS accuracy,
+    avg((probability - CAST(down AS INTEGER)) ** 2) FILTER (WHERE NOT isnan(probability)) AS brier
+  FROM pairs GROUP BY ALL)
+SELECT i.scn_id, i.issued_at, count(*) AS slots, coalesce(any_value(s.pairs), 0) AS pairs,
+  coalesce(any_value(s.hits), 0) AS hits, coalesce(any_value(s.false_alarms), 0) AS false_alarms,
+  coalesce(any_value(s.missed), 0) AS missed, any_value(s.accuracy) AS accuracy,
+  any_value(s.brier) AS brier
+FROM issued i LEFT JOIN scores s USING (scn_id, issued_at) GROUP BY i.scn_id, i.issued_at
+"""

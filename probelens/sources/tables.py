@@ -106,17 +106,22 @@ FORMAT_KEY = "probelens.tables.format"
 
 def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Columns by header name, in any order and beside others; a value that does
-    not fit its type is null."""
-    # Raw text is kept exactly: parsing rules depend on surrounding spaces.
-    # Parts whose header differs from the first one's are an error.
+    not fit its type is null, and so is an empty field.
+
+    Quoted text may hold quotes (doubled), commas and line breaks, and is kept exactly, as parsing
+    rules depend on surrounding spaces. A file with line breaks in its fields can't be split, so a
+    file is read by one task, row by row: export large tables as a folder of many files. Files whose
+    header differs from the first one's are an error.
+    """
     text = (spark.read.option("header", True).option("enforceSchema", False)
+            .option("quote", '"').option("escape", '"').option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).csv(path))
     missing = [name for name in schema.names if name not in text.columns]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
-    return text.select(*(F.col(field.name).try_cast(field.dataType).alias(field.name)
-                         for field in schema))
+    return text.select(*(F.nullif(F.col(field.name), F.lit("")).try_cast(field.dataType)
+                         .alias(field.name) for field in schema))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,

@@ -8,7 +8,8 @@ from datetime import datetime
 import pytest
 from conftest import data_dir
 from probelens.operators import cleaning
-from probelens.sources import tables
+from probelens.plans import ingest
+from probelens.sources import sinks, tables
 
 
 def test_csv_export_cleans_like_parquet(spark, scratch):
@@ -47,3 +48,51 @@ def test_csv_without_a_column_is_an_error(spark, scratch):
     _scenarios_csv(spark, folder, lambda names: names[1:])
     with pytest.raises(ValueError, match="has no column scn_id"):
         tables.read_scenarios(spark, folder, fmt="csv")
+
+
+# Made-up names with everything that CSV has to quote.
+NAMES = ['say "hi", you', "two\nlines", "  spaces  ", '"', "back\\slash", "\u0645\u0631\u062d\u0628\u0627", "a\r\nb", ","]
+
+
+def _exports(spark, folder, files=1, columns=list):
+    """Exports of a few rows, each in ``files`` files, with the columns in the order of ``columns``."""
+    when = datetime(2024, 5, 1, 10, 0, 0, 123456)
+    rows = {
+        "step_results": [(i, i, i, 5, "2024-05-01 10:00:00", name, 0.1 + i, 5, 1, 10, 2, 0, True, False, when)
+                         for i, name in enumerate(NAMES)],
+        "status_results": [(1, 1, 1, 5, "2024-05-01 10:00", 2, 5, 1, 10, 2, 0, True, when)],
+        "scenarios": [(i, name, when) for i, name in enumerate(NAMES)] + [(0, "", datetime(2025, 1, 1))],
+        "queues": [(i, name, when) for i, name in enumerate(NAMES)],
+        "constant_status": [(1, 0)], "forecast_sites": [(1, 1, 1, 5)]}
+    for name, values in rows.items():
+        df = spark.createDataFrame(values, tables.SCHEMAS[name])
+        (df.select(*columns(df.columns)).repartition(files).write.option("header", True)
+         .option("escape", '"').option("quoteAll", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(f"{folder}/{name}.csv"))
+    return folder
+
+
+def test_import_keeps_every_text(spark, scratch):
+    one = ingest.import_csv_exports(spark, _exports(spark, f"{scratch}/exports-one"))
+    many = ingest.import_csv_exports(spark, _exports(spark, f"{scratch}/exports-many", files=3,
+                                                     columns=lambda names: names[::-1]))
+    found = sorted(map(tuple, one.collect()))
+    assert found == sorted(map(tuple, many.collect()))
+    assert [r[2] for r in found] == [r[4] for r in found] == [r[7] for r in found] == NAMES
+    assert found[0][8] == 0.1 and found[0][11] == datetime(2024, 5, 1, 10, 0, 0, 123456)
+
+
+def test_import_stores_tables_for_other_jobs(spark, scratch):
+    out = f"{scratch}/imported"
+    ingest.import_csv_exports(spark, _exports(spark, f"{scratch}/exports-stored"), out)
+    folder = sinks.current_version(spark, f"{out}/imported_tables")
+    assert [r.status for r in cleaning.clean_statuses(
+        tables.read_status_results(spark, folder)).collect()] == [2]
+    assert tables.read_forecast_sites(spark, folder).count() == 1
+
+
+def test_import_stops_without_a_column(spark, scratch):
+    folder = _exports(spark, f"{scratch}/exports-missing", columns=lambda names: names[:-1])
+    with pytest.raises(ValueError, match="has no column rsl_loaded_at"):
+        ingest.import_csv_exports(spark, folder)
