@@ -7,7 +7,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +19,8 @@ from probelens.llm.storage import send_package
 MODEL_FILE = "piece_bpe_32k.model"
 #: The sign that stands for a space in the pieces.
 SPACE_SIGN = "▁"
-#: Encoded chunks that a worker remembers before it starts afresh.
-REMEMBERED_CHUNKS = 300_000
+#: Bytes of encoded chunks, by a rough count, that a task remembers before it starts afresh.
+REMEMBERED_BYTES = 32_000_000
 #: One new chunk and one whole text in so many are compared with the sentencepiece library.
 COMPARED = 16
 #: Chunks up to this length are merged side by side in arrays of so many.
@@ -60,6 +59,7 @@ class MergeVocabulary:
         self.end = array("i", [self.library.eos_id()]).tobytes()
         self.unknown_id = self.library.unk_id()
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         # Line breaks and tabs are in no piece, so they part chunks too.
         alone = "".join(c for c in "\n\t\r" if not any(c in p for p in self.id_of))
         self.chunk = re.compile(f"{SPACE_SIGN}*[^{SPACE_SIGN}{alone}]+|{SPACE_SIGN}+"
@@ -212,9 +212,12 @@ class MergeVocabulary:
         """Ids of whole texts, each with the end id, 4 bytes per id; null counts as empty."""
         find, known = self.chunk.findall, self.known
         chunks = [find(SPACE_SIGN + t.replace(" ", SPACE_SIGN)) if t else [] for t in texts]
-        if len(known) > REMEMBERED_CHUNKS:
+        if self.known_bytes > REMEMBERED_BYTES:
             known.clear()
-        self.learn({c for row in chunks for c in row if c not in known})
+            self.known_bytes = 0
+        new = {c for row in chunks for c in row if c not in known}
+        self.learn(new)
+        self.known_bytes += 200 * len(new) + 5 * sum(map(len, new))
         rows = [b"".join(map(known.__getitem__, row)) + self.end for row in chunks]
         some = [t or "" for t in texts[::COMPARED]]
         for text, own, ids in zip(some, rows[::COMPARED], self.library.encode(some, num_threads=1), strict=True):
@@ -244,71 +247,55 @@ class MergeVocabulary:
         return b"".join(parts).decode("utf-8", "replace")
 
 
-_loaded: dict[int, MergeVocabulary] = {}
+TOKENS = "struct<token_ids: array<int>, decoded: string>"
 
 
-def _vocabulary(model: bytes) -> MergeVocabulary:
-    """The vocabulary of this worker process, kept from task to task."""
-    key = hash(model)
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = MergeVocabulary(model)
-    return _loaded[key]
+def tokens(model_path: str):
+    """A function of a text column that gives its token ids, the end id last, and their text.
 
-
-def encoder(model_path: str):
-    """A function of a text column that gives its token ids, the end id last.
-
-    The model file is read here and sent along, so executors need no copy.
+    The model file is read here and sent along, so executors need no copy. A task loads the
+    vocabulary once and drops it at its end, so idle workers hold none.
     """
     with open(model_path, "rb") as file:
         model = file.read()
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(TOKENS)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = _vocabulary(model)
+        vocabulary = MergeVocabulary(model)
         for texts in batches:
-            rows: list[bytes] = []
+            done: list[pa.Array] = []
             part: list[str | None] = []
             length = 0
-            for text in chain(texts, [None]):
-                part.append(text.as_py() if text is not None else None)
+            for text in texts:
+                part.append(text.as_py())
                 length += len(part[-1] or "")
-                if text is None or length >= TOGETHER:
-                    rows += vocabulary.encode(part)
+                if length >= TOGETHER:
+                    done.append(_tokens(vocabulary, part))
                     part, length = [], 0
-            rows.pop()
-            offsets = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
-            values = np.frombuffer(b"".join(rows), np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+            yield pa.concat_arrays([*done, _tokens(vocabulary, part)])
 
     return encode.asNondeterministic()  # evaluated once, however often the column is used
 
 
-def decoder(model_path: str):
-    """A function of a column of token ids that gives their text."""
-    with open(model_path, "rb") as file:
-        model = file.read()
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = _vocabulary(model)
-        for ids in batches:
-            yield vocabulary.decode(ids)
-
-    return decode.asNondeterministic()
+def _tokens(vocabulary: MergeVocabulary, texts: list[str | None]) -> pa.Array:
+    rows = vocabulary.encode(texts)
+    offsets = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
+    ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+    return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
 
 
 def with_tokens(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
     """Add ``token_ids`` and ``decoded``, the text that the ids stand for.
 
     Null and empty texts have the end id only and decode to an empty text. A
-    text of any length is encoded whole. Other columns stay as they are;
-    columns of the two new names are replaced.
+    text of any length is encoded whole; repeated rows are encoded each, and an
+    empty table stays empty. Other columns stay as they are; columns of the two
+    new names are replaced.
     """
     send_package(docs.sparkSession)
-    encoded = docs.withColumn("token_ids", encoder(model_path)(F.col(text)))
-    return encoded.withColumn("decoded", decoder(model_path)(F.col("token_ids")))
+    found = docs.withColumn("__tokens", tokens(model_path)(F.col(text)))
+    kept = [c for c in docs.columns if c not in ("token_ids", "decoded")]
+    return found.select(*kept, "__tokens.token_ids", "__tokens.decoded")
 
 
 def _ids_digest(ids: Column) -> Column:
