@@ -18,13 +18,16 @@ from probelens.llm.page_samples import sample_pages
 from probelens.llm.storage import send_package
 
 TRAINING_PAGES = 500
-#: Pages whose blocks are judged together.
-PAGES_TOGETHER = 100
+#: Pages are judged together up to about so many characters.
+TOGETHER = 500_000
 #: Attribute words that at least so many nodes of the training pages have become features.
 LEAST_TOKEN_COUNT = 15
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-                    re.DOTALL)
+# Quotes count only right after "=", and a tag without an end reaches to the end of the page. No character is
+# read twice, however many quotes or brackets stay open.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)(
+                        (?:[^>=]++|=(?:\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)))?+)*+)(?:>|\Z)""",
+                    re.DOTALL | re.VERBOSE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -134,7 +137,7 @@ def parse(page: str) -> list[Node]:
                 target = -1
             continue
         if tag in RAW:
-            end = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(page, place)
+            end = re.compile(f"</{tag}[^>]*+(?:>|\\Z)", re.IGNORECASE).search(page, place)
             place = end.end() if end else len(page)
             continue
         if tag in HIDDEN:
@@ -178,10 +181,10 @@ def features(nodes: list[Node], tokens: dict[str, int]) -> np.ndarray:
     up = np.maximum(parent, 0)
     tag = np.array([TAGS.index(n.tag) if n.tag in TAGS else len(TAGS) for n in nodes])
     children = np.array([n.children for n in nodes], float)
-    own = np.zeros((count, len(TAGS) + 1))
+    own = np.zeros((count, len(TAGS) + 1), np.float32)
     own[np.arange(count), tag] = 1
-    named = np.zeros((count, len(tokens)))
-    above = np.zeros((count, len(tokens) + len(TAGS) + 1))
+    named = np.zeros((count, len(tokens)), np.float32)
+    above = np.zeros((count, len(tokens) + len(TAGS) + 1), np.float32)
     for i, node in enumerate(nodes):
         for name in node.names:
             if name in tokens:
@@ -197,7 +200,7 @@ def features(nodes: list[Node], tokens: dict[str, int]) -> np.ndarray:
         sums[:, 0], density, sums[:, 2] / (sums[:, 0] + 1), sums[:, 0] / sums[:, 3], sums[:, 3],
         np.array([n.depth for n in nodes]), children, children[up], before / whole,
         sums[:, 0] / whole, sums[up, 0] / whole, sums[:, 0] / (sums[up, 0] + 1), density[up]], 1)
-    return np.hstack([numbers, meant, own, named, above[:, :len(tokens)]])
+    return np.hstack([numbers.astype(np.float32), meant, own, named, above[:, :len(tokens)]])
 
 
 class MainTextModel:
@@ -252,7 +255,8 @@ def with_main_text(pages: DataFrame, model: MainTextModel | None = None) -> Data
 
     It holds the article's blocks in page order, one per line, with character
     references decoded and white space reduced to single spaces. Null or empty html and
-    pages without an article give an empty text. Pages of any length are read whole.
+    pages without an article give an empty text. Pages of any length are read whole; repeated rows are
+    read each, and an empty table stays empty.
     """
     send_package(pages.sparkSession)
     model = model or MainTextModel()
@@ -261,9 +265,15 @@ def with_main_text(pages: DataFrame, model: MainTextModel | None = None) -> Data
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             texts: list[str] = []
-            for start in range(0, len(batch), PAGES_TOGETHER):
-                texts += model.extract(batch[start:start + PAGES_TOGETHER].to_pylist())
-            yield pa.array(texts, pa.string())
+            part: list[str | None] = []
+            length = 0
+            for page in batch:
+                part.append(page.as_py())
+                length += len(part[-1] or "")
+                if length >= TOGETHER:
+                    texts += model.extract(part)
+                    part, length = [], 0
+            yield pa.array(texts + (model.extract(part) if part else []), pa.string())
 
     return pages.withColumn("main_text", extract.asNondeterministic()(F.col("html")))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from probelens.llm.storage import set_aside
 from probelens.llm.text import word_count
 
 #: Weights given to the sources in the order of their names, repeating.
@@ -127,10 +128,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, volume: f
 
 
 def sampled_mix(docs: DataFrame, **options) -> DataFrame:
-    """The mixed documents themselves: each row as often as the mix takes it."""
+    """The mixed documents themselves: each row as often as the mix takes it, with its own columns."""
+    docs, restore = set_aside(docs, ADDED)
     mixed = mix_sources(docs, **options).where(F.col("copies") > 0)
-    return (mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*docs.columns))
+    return restore(mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies")))))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

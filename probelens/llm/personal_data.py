@@ -200,7 +200,7 @@ class SpanNetwork:
         last: dict[int, int] = {}
         for at in range(0, len(places), 2048):
             part = places[at:at + 2048]
-            lines = [texts[i][max(s, 0):s + WINDOW].rjust(WINDOW if s < 0 else 0) for i, s in part]
+            lines = [" " * -s + texts[i][max(s, 0):s + WINDOW] for i, s in part]
             for (i, start), tags in zip(part, self.tag(lines).tolist(), strict=True):
                 begin = start + half // 2
                 if i in open_ and last[i] != begin:
@@ -276,7 +276,8 @@ def with_personal_data(docs: DataFrame, network: SpanNetwork | None = None) -> D
 
     Places count characters from 0, the end is exclusive. ``by_pattern`` tells
     the usual forms from what the network adds. Null and empty texts have no spans; texts of any
-    length are read whole. A column of that name is replaced.
+    length are read whole; repeated rows are searched each, and an empty table stays empty. A column of
+    that name is replaced.
     """
     send_package(docs.sparkSession)
     network = network or SpanNetwork().fit()

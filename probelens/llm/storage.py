@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +38,18 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def set_aside(df: DataFrame, names: Iterable[str]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``df`` with its columns of these names renamed, and the function that gives the names back.
+
+    For steps that need the names for columns of their own; those are gone afterwards.
+    """
+    clashing = [name for name in names if name in df.columns]
+
+    def restore(result: DataFrame) -> DataFrame:
+        return result.select(*(F.col(f"__own_{c}").alias(c) if c in clashing else c for c in df.columns))
+    return df.withColumnsRenamed({name: f"__own_{name}" for name in clashing}), restore
+
+
 _sent: set[str] = set()
 
 
