@@ -17,7 +17,7 @@ from probelens.llm.line_dedup import drop_repeated_lines
 from probelens.llm.mixing import sampled_mix
 from probelens.llm.near_duplicates import first_of_each_group
 from probelens.llm.sentencepiece_bpe import default_model, with_tokens
-from probelens.llm.storage import shared_folder
+from probelens.llm.storage import set_aside, shared_folder
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,12 +27,13 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Delete later copies of passages; documents that keep no word go. ``n_chars`` follows the text."""
+    docs, restore = set_aside(docs, ("n_lines", "n_removed"))
     cleaned = drop_repeated_lines(docs)
     shorter = F.col("n_removed") > 0
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withColumn("n_chars", F.when(shorter, length).otherwise(F.col("n_chars")))
-    return cleaned.where(~shorter | F.col("text").rlike(r"\S")).select(*docs.columns)
+    return restore(cleaned.where(~shorter | F.col("text").rlike(r"\S")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
