@@ -12,6 +12,7 @@ only links of rarer ones are shuffled to their counts.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
@@ -33,6 +34,11 @@ TOGETHER = 1_000_000
 #: Pairs whose counts every task gets: 13 bytes each, so 3.4 MB.
 FREQUENT = 1 << 18
 
+#: How byte-level vocabularies part a text into words before they merge.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs without a gap from this length on are merged by the tokenizers library, whose time grows in proportion.
+LONG_RUN = 1000
+
 LINK = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int32())])
 ALIGNED = pa.schema([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
                      ("n_links", pa.int64()), ("groups", pa.string()), ("links", pa.list_(LINK))])
@@ -43,24 +49,41 @@ class Aligner:
 
     def __init__(self, first: str, second: bytes):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
+        settings = json.loads(first)
+        model, parts = settings["model"], settings["pre_tokenizer"]
+        ranked = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+        if ranked != sorted(ranked) or parts["type"] != "ByteLevel" or not parts["use_regex"]:
+            raise ValueError("not a byte-level vocabulary whose ids follow its merges")
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.first = Tokenizer.from_str(first)
         self.first.encode_special_tokens = True
         byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
         tokens = sorted(self.first.get_vocab(with_added_tokens=False).items(), key=lambda item: item[1])
         self.first_bytes = pa.array([bytes(map(byte_of.__getitem__, t)) for t, _ in tokens], pa.binary())
+        # The same vocabulary by ranks, which is several times as fast.
+        self.ranked = Encoding("first", pat_str=WORDS, special_tokens={}, mergeable_ranks={
+            spelled.as_py(): i for i, spelled in enumerate(self.first_bytes)})
+        self.long_run = re.compile(rf"\S{{{LONG_RUN}}}|\s{{{LONG_RUN}}}").search
         self.second = SentencePieceProcessor(model_proto=second)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.vocab_size())]
         self.second_bytes = pa.array([
             bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode()
             for p in pieces], pa.binary())
 
+    def first_ids(self, lines: list[str]) -> list[list[int]]:
+        rows = self.ranked.encode_ordinary_batch(["" if self.long_run(x) else x for x in lines], num_threads=1)
+        for i, line in enumerate(lines):
+            if line and not rows[i]:
+                rows[i] = self.first.encode(line, add_special_tokens=False).ids
+        return rows
+
     def align(self, doc_ids: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
         lines = [" " + t if t else "" for t in texts]
         wanted = pa.array([line.encode() for line in lines], pa.binary())
-        a = _id_lists([e.ids for e in self.first.encode_batch_fast(lines, add_special_tokens=False)])
+        a = _id_lists(self.first_ids(lines))
         b = _id_lists(self.second.encode([t or "" for t in texts], num_threads=1))
         same = pc.and_(pc.equal(_joined(a, self.first_bytes), wanted), pc.equal(_joined(b, self.second_bytes), wanted))
         # Texts that one of them does not spell exactly have no tokens.

@@ -78,7 +78,7 @@ def test_alignment_equals_brute_force(spark, tmp_path, monkeypatch, frequent):
     monkeypatch.setattr(token_alignment, "FREQUENT", frequent)  # also with most pairs looked up by a join
     with open(FIRST, encoding="utf-8") as first, open(SECOND, "rb") as second:
         aligner = Aligner(first.read(), second.read())
-    texts = [t[:300] if t else t for t in TEXTS]
+    texts = [t[:300] if t and i != 4 else t for i, t in enumerate(TEXTS)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     found = {r.doc_id: r for r in token_alignment.aligned_documents(spark, str(tmp_path)).collect()}
