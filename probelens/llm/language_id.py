@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probelens.llm.storage import send_package
@@ -218,11 +218,15 @@ def fit_language_field(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Lang
     languages = sorted(distinct)
     field = LanguageField(languages)
     sample = []
-    for label, language in enumerate(languages):
-        drawn = known.where((F.col("lang") == language)
-                            & (F.pmod("h", F.lit(1 << 20)) < _sample_share(distinct[language], limit)))
-        rows = drawn.groupBy("h").agg(F.min("text").alias("text")).orderBy("h").limit(limit).collect()
-        sample += [(r["text"], label) for r in rows]
+    if languages:
+        # One scan for all languages: about twice ``limit`` texts of each by hash, then the first of them.
+        shares = F.create_map(*(F.lit(x) for language in languages
+                                for x in (language, _sample_share(distinct[language], limit))))
+        drawn = known.where(F.pmod("h", F.lit(1 << 20)) < F.try_element_at(shares, "lang"))
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+        rows = (drawn.groupBy("lang", "h").agg(F.min("text").alias("text"))
+                .withColumn("rank", rank).where(F.col("rank") <= limit).collect())
+        sample = [(r["text"], languages.index(r["lang"])) for r in sorted(rows, key=lambda r: (r["lang"], r["rank"]))]
     if sample:
         field.fit([t for t, _ in sample], [k for _, k in sample])
     return field
