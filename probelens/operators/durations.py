@@ -233,6 +233,43 @@ def step_slowdowns(steps: DataFrame, before: tuple[str, str], after: tuple[str,
                         change.alias("change_pct"))
 
 
+# Seconds below which a difference of durations is rounding.
+NO_DIFFERENCE = 1e-6
+
+
+def _middle(values: Column) -> Column:
+    """Median of an array: its middle value or the mean of the two middle ones; null if it is empty."""
+    ordered, size = F.array_sort(values), F.size(values)
+    return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
+
+
+def _difference(a: Column, b: Column) -> Column:
+    return F.when(F.abs(a - b) <= NO_DIFFERENCE, 0.0).otherwise(a - b)
+
+
+def step_anomalies(steps: DataFrame, days: int = 28) -> DataFrame:
+    """Each step's median duration per date against the medians of the ``days`` dates before.
+
+    ``score`` is the distance to the baseline's median in units of its spread, the median distance of the
+    baseline's values to their median. The window holds one row per date of a step.
+    """
+    d = F.col("duration")
+    finite = named_steps(steps).where(d.isNotNull() & ~F.isnan(d) & (F.abs(d) != float("inf")))
+    # One step of one scenario on one date is bounded by the run schedule.
+    daily = finite.groupBy("scn_id", "step_name", F.to_date("planning_time").alias("date")).agg(
+        F.median("duration").alias("median_duration"))
+    before = (Window.partitionBy("scn_id", "step_name").orderBy(F.unix_date("date")).rangeBetween(-days, -1))
+    base = (daily.withColumn("_base", F.collect_list("median_duration").over(before))
+            .withColumn("baseline_median", _middle(F.col("_base"))))
+    distances = F.transform("_base", lambda v: F.abs(_difference(v, F.col("baseline_median"))))
+    return (base.withColumn("spread", _difference(_middle(distances), F.lit(0.0)))
+            .select("scn_id", "step_name", "date", "median_duration",
+                    F.size("_base").cast("long").alias("baseline_days"), "baseline_median", "spread",
+                    F.when(F.col("spread") > 0,
+                           _difference(F.col("median_duration"), F.col("baseline_median")) / F.col("spread"))
+                    .alias("score")))
+
+
 def step_row_distribution(steps: DataFrame) -> DataFrame:
     """Count and share of step rows by stored calendar columns."""
     dims = {

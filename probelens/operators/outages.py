@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from probelens.functions.calendar import weekday_index, weekday_name
+
 
 def open_spans(episodes: DataFrame, last_included: bool = True) -> DataFrame:
     """``episodes`` with the half-open span [``opened``, ``closed``) of each; empty ones go.
@@ -82,6 +84,73 @@ def site_outage_peaks(episodes: DataFrame, decided: DataFrame) -> DataFrame:
                     F.coalesce("active_scenarios", F.lit(0)).alias("active_scenarios")))
 
 
+MICROSECONDS_PER_MINUTE = 60_000_000
+
+
+def _length(opened: str | Column, closed: str | Column) -> Column:
+    """Whole microseconds of a span, so that sums are exact."""
+    return F.timestamp_diff("MICROSECOND", opened, closed)
+
+
+def joint_outages(episodes: DataFrame) -> DataFrame:
+    """Pairs of scenarios that were down at the same time, how long, and how alike their downtimes are.
+
+    A scenario is down while an outage of it lasts, on whichever queue and site. Its downtime is cut at every
+    full hour, and only pieces of the same hour are compared, so a long history adds hours, not comparisons.
+    """
+    down = merged_pieces(daily_pieces(open_spans(episodes, last_included=False), ["scn_id"]), ["scn_id"])
+    hour = F.col("hour")
+    hours = F.sequence(F.date_trunc("hour", "opened").cast("timestamp_ntz"),
+                       F.col("closed") - F.expr("INTERVAL 0.000001 SECONDS"), F.expr("INTERVAL 1 HOUR"))
+    pieces = (down.select("scn_id", "opened", "closed", F.explode(hours).alias("hour"))
+              .select("scn_id", "hour", F.greatest("opened", hour).alias("opened"),
+                      F.least(F.col("closed"), hour + F.expr("INTERVAL 1 HOUR")).alias("closed")))
+    a = pieces.select("hour", *(F.col(c).alias(f"{c}_a") for c in ("scn_id", "opened", "closed")))
+    b = pieces.select("hour", *(F.col(c).alias(f"{c}_b") for c in ("scn_id", "opened", "closed")))
+    common = _length(F.greatest("opened_a", "opened_b"), F.least("closed_a", "closed_b"))
+    both = (a.join(b, "hour").where(F.col("scn_id_a") < F.col("scn_id_b"))
+            .select(F.col("scn_id_a").alias("scn_a"), F.col("scn_id_b").alias("scn_b"), common.alias("common"))
+            .where(F.col("common") > 0).groupBy("scn_a", "scn_b").agg(F.sum("common").alias("_both")))
+    total = down.groupBy("scn_id").agg(F.sum(_length("opened", "closed")).alias("_down"))
+    rows = (both.join(total.toDF("scn_a", "_a"), "scn_a").join(total.toDF("scn_b", "_b"), "scn_b"))
+    return rows.select(
+        "scn_a", "scn_b", *((F.col(f"_{name}") / MICROSECONDS_PER_MINUTE).alias(f"{name}_minutes")
+                            for name in ("both", "a", "b")),
+        (F.col("_both") / (F.col("_a") + F.col("_b") - F.col("_both"))).alias("likeness"))
+
+
+WEEK_HOURS = 168
+
+
+def recurring_outage_windows(decided: DataFrame, least_dates: int = 3) -> DataFrame:
+    """Hours of the week in which a scenario is regularly down, neighbouring ones joined into windows.
+
+    An hour of the week is regular if it has at least ``least_dates`` dates with an unavailable run, and they are
+    more than half of its dates with a run. The week is a circle: Monday hour 0 follows Sunday hour 23.
+    """
+    t = F.col("planning_time")
+    cell = weekday_index(t) * 24 + F.hour(t)
+    dates = decided.groupBy("scn_id", cell.alias("cell"), F.to_date(t).alias("date")).agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(F.col("status") == 2).alias("down_runs"))
+    regular = (dates.groupBy("scn_id", "cell")
+               .agg(F.count(F.lit(1)).alias("dates"), F.count_if(F.col("down_runs") > 0).alias("down_dates"),
+                    F.sum("runs").alias("runs"), F.sum("down_runs").alias("down_runs"))
+               .where((F.col("down_dates") >= least_dates) & (F.col("down_dates") * 2 > F.col("dates"))))
+    # At most one row per hour of the week and scenario from here on.
+    scenario = Window.partitionBy("scn_id")
+    chains = (regular.withColumn("chain", F.col("cell") - F.row_number().over(scenario.orderBy("cell")))
+              .groupBy("scn_id", "chain")
+              .agg(F.min("cell").alias("first"), F.max("cell").alias("last"), F.count(F.lit(1)).alias("hours"),
+                   F.sum("runs").alias("runs"), F.sum("down_runs").alias("down_runs")))
+    over_midnight = F.max(F.when(F.col("last") == WEEK_HOURS - 1, F.col("first"))).over(scenario)
+    first = F.when(F.col("first") == 0, F.coalesce(over_midnight, F.lit(0))).otherwise(F.col("first"))
+    return (chains.withColumn("start", first).groupBy("scn_id", "start")
+            .agg(*(F.sum(c).alias(c) for c in ("hours", "runs", "down_runs")))
+            .select("scn_id", weekday_name(F.floor(F.col("start") / 24)).alias("start_weekday"),
+                    (F.col("start") % 24).cast("int").alias("start_hour"),
+                    F.col("hours").cast("int").alias("hours"), "runs", "down_runs"))
+
+
 RUN_KEY = ["scn_id", "que_id", "sit_id", "planning_time"]
 
 

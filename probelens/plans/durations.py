@@ -167,3 +167,8 @@ def forecast_durations(spark: SparkSession, tables_dir: str, start: str = "2024-
     totals = session.reuse(D.execution_totals(inputs.steps(spark, tables_dir))
                            .select("scn_id", "planning_time", "total_duration"))
     return expected_durations(totals, start, days)
+
+
+def step_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a step was unusually slow or fast, measured against its own four weeks before."""
+    return D.step_anomalies(inputs.steps(spark, tables_dir))

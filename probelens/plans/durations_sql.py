@@ -271,3 +271,25 @@ compared AS (
   GROUP BY ALL)
 SELECT *, (after_median - before_median) / nullif(before_median, 0) * 100 AS change_pct FROM compared
 """
+
+STEP_ANOMALIES_SQL = INPUT_CTES + r""",
+daily AS (
+  SELECT scn_id, step_name, CAST(planning_time AS DATE) AS date, median(duration) AS median_duration
+  FROM clean_steps WHERE step_name IS NOT NULL AND isfinite(duration) GROUP BY ALL),
+base AS (
+  SELECT d.scn_id, d.step_name, d.date, b.median_duration AS value
+  FROM daily d JOIN daily b ON b.scn_id = d.scn_id AND b.step_name = d.step_name
+    AND b.date BETWEEN d.date - 28 AND d.date - 1),
+middle AS (
+  SELECT scn_id, step_name, date, count(*) AS baseline_days, median(value) AS baseline_median
+  FROM base GROUP BY ALL),
+spreads AS (
+  SELECT scn_id, step_name, date,
+    median(CASE WHEN abs(value - baseline_median) <= 1e-6 THEN 0 ELSE abs(value - baseline_median) END) AS spread
+  FROM base JOIN middle USING (scn_id, step_name, date) GROUP BY ALL)
+SELECT d.scn_id, d.step_name, d.date, d.median_duration, coalesce(baseline_days, 0) AS baseline_days,
+  baseline_median, spread,
+  CASE WHEN spread > 1e-6 THEN CASE WHEN abs(d.median_duration - baseline_median) <= 1e-6 THEN 0
+    ELSE d.median_duration - baseline_median END / spread END AS score
+FROM daily d LEFT JOIN middle USING (scn_id, step_name, date) LEFT JOIN spreads USING (scn_id, step_name, date)
+"""

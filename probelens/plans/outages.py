@@ -26,3 +26,13 @@ def outage_step_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often unavailable and available runs reach each step, to find where a scenario breaks."""
     return O.outage_step_profile(inputs.steps(spark, tables_dir),
                                  inputs.decided_statuses(spark, tables_dir))
+
+
+def joint_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of scenarios that tend to be down at the same time, which hints at a shared component."""
+    return O.joint_outages(A.outage_episodes(_statuses(spark, tables_dir), materialize=False))
+
+
+def recurring_outage_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours of the week in which a scenario is regularly down, such as nightly maintenance."""
+    return O.recurring_outage_windows(inputs.decided_statuses(spark, tables_dir))

@@ -98,9 +98,14 @@ def values(df: DataFrame, column: str) -> list:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable parquet table."""
+    """True when ``path`` holds a parquet table, false when nothing has been written there.
+
+    Any other failure is raised: taking it for a missing table would write rows a second time.
+    """
     try:
         spark.read.parquet(path).schema
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return False
     return True

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from probelens.operators import cleaning
-from probelens.sources.sinks import table_exists
+from probelens.sources.sinks import table_exists, values
 from probelens.sources.tables import STATUS_RESULTS
 
 KEY = ["scn_id", "que_id"]
@@ -70,9 +70,9 @@ def _new_runs(spark: SparkSession, batch: DataFrame, history: str, batch_id: int
                     F.to_date("planning_time").alias("planning_date")))
     if not table_exists(spark, history):
         return runs
-    seen = (spark.read.parquet(history)
-            .join(runs.select("planning_date").distinct(), "planning_date", "left_semi")
-            .where(F.col("batch_id") != batch_id))
+    # The batch's own dates, listed first, prune the history to their folders.
+    seen = spark.read.parquet(history).where(
+        F.col("planning_date").isin(values(runs, "planning_date")) & (F.col("batch_id") != batch_id))
     return runs.join(seen.select("planning_date", "scs_id"), ["planning_date", "scs_id"],
                      "left_anti")
 

@@ -8,7 +8,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from probelens.operators.availability import outage_episodes
-from probelens.operators.outages import outage_step_profile, site_outage_peaks
+from probelens.operators.outages import (joint_outages, outage_step_profile, recurring_outage_windows,
+                                          site_outage_peaks)
 
 STATUS = "scs_id long, scn_id long, que_id long, sit_id long, planning_time timestamp_ntz, status int"
 STEPS = "scn_id long, que_id long, sit_id long, planning_time timestamp_ntz, step_name string, duration double"
@@ -85,3 +86,28 @@ def test_step_profile_counts_a_run_once(spark):
     found = sorted(map(tuple, outage_step_profile(steps, decided).collect()))
     assert found == [(1, "login", 1, 1, 3.0, 2, 1, 8.0), (1, "pay", 1, 1, None, 2, 0, None)]
     assert outage_step_profile(steps, decided.limit(0)).isEmpty()
+
+
+def test_joint_outages_share_time_on_any_queue(spark):
+    rows = [
+        # Scenario 1 is down from 10:30 to 12:00, its middle half hour on two queues.
+        (1, 1, 9, at(1, 10, 30), 2), (1, 1, 9, at(1, 11, 30), 1),
+        (1, 2, 8, at(1, 11), 2), (1, 2, 8, at(1, 12), 1),
+        # Scenario 2 from 11:45 over midnight; scenario 3 only touches scenario 1.
+        (2, 1, 9, at(1, 11, 45), 2), (2, 1, 9, at(2, 0, 15), 1),
+        (3, 1, 9, at(1, 10), 2), (3, 1, 9, at(1, 10, 30), 1),
+        # Never recovers after its only run: down for no time.
+        (4, 1, 9, at(1, 11), 2)]
+    decided = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], STATUS)
+    assert list(map(tuple, joint_outages(outage_episodes(decided)).collect())) == [
+        (1, 2, 15.0, 90.0, 750.0, 15 / 825)]
+
+
+def test_windows_go_on_from_sunday_to_monday(spark):
+    monday = datetime(2024, 4, 1)
+    runs = [(1, monday + timedelta(weeks=w, hours=h), 2) for w in range(3) for h in (-1, 0, 1, 30)]
+    runs += [(1, monday + timedelta(weeks=w, hours=50), 1 + w % 2) for w in range(6)]  # down half of the dates
+    runs += [(2, monday + timedelta(hours=h), 2) for h in range(3 * 168)]
+    decided = spark.createDataFrame(runs, "scn_id long, planning_time timestamp_ntz, status int")
+    assert sorted(map(tuple, recurring_outage_windows(decided).collect())) == [
+        (1, "Sunday", 23, 3, 9, 9), (1, "Tuesday", 6, 1, 3, 3), (2, "Monday", 0, 168, 504, 504)]
