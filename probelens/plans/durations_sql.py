@@ -288,7 +288,7 @@ spreads AS (
     median(CASE WHEN abs(value - baseline_median) <= 1e-6 THEN 0 ELSE abs(value - baseline_median) END) AS spread
   FROM base JOIN middle USING (scn_id, step_name, date) GROUP BY ALL)
 SELECT d.scn_id, d.step_name, d.date, d.median_duration, coalesce(baseline_days, 0) AS baseline_days,
-  baseline_median, spread,
+  baseline_median, CASE WHEN spread <= 1e-6 THEN 0 ELSE spread END AS spread,
   CASE WHEN spread > 1e-6 THEN CASE WHEN abs(d.median_duration - baseline_median) <= 1e-6 THEN 0
     ELSE d.median_duration - baseline_median END / spread END AS score
 FROM daily d LEFT JOIN middle USING (scn_id, step_name, date) LEFT JOIN spreads USING (scn_id, step_name, date)
