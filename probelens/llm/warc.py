@@ -22,7 +22,7 @@ BREAK = b"\r\n\r\n"
 BATCH_BYTES = 8 << 20
 
 CHUNKS = ("record_id string, chunk int, is_last boolean, record_type string, refers_to string, "
-          "target_uri string, payload_bytes long, payload_digest string, data binary")
+          "target_uri string, http_header string, payload_bytes long, payload_digest string, data binary")
 
 
 def base32_sha1(digest: "hashlib._Hash") -> str:
@@ -111,90 +111,130 @@ def write_archives(pages: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES
 
 
 class _Reader:
-    """Puts the records of an archive together from its parts between breaks."""
+    """Puts the payloads of an archive together from what lies between its breaks."""
 
-    def __init__(self, with_data: bool):
-        self.with_data = with_data
+    def __init__(self, chunk_bytes: int, with_data: bool):
+        self.chunk_bytes, self.with_data = chunk_bytes, with_data
         self.fields: dict[str, str] | None = None
-        self.open_record = ""
+        self.record = {"record_id": ""}
+        self.is_open = False  # whether a continuation of the record is due
 
-    def feed(self, part: memoryview) -> dict | None:
-        """Take the next part; return a chunk row when it completes a record."""
+    def feed(self, part: memoryview) -> Iterator[dict]:
+        """Take the next part; give the chunk rows that it completes."""
         if self.fields is None:
             header = bytes(part).lstrip(b"\r\n")  # left from a payload that ended with a line break
             if header:
-                lines = header.decode().split("\r\n")
-                if not lines[0].startswith("WARC/"):
-                    raise ValueError(f"no WARC record starts with {lines[0][:40]!r}")
-                self.fields = dict(line.split(": ", 1) for line in lines[1:])
-                self.missing, self.data = int(self.fields["Content-Length"]), []
-            return None
-        self.data.append(part)
+                self._start(header.decode("utf-8", "replace"))
+            return
+        if len(part) > self.missing:
+            raise ValueError(f"record {self.record['record_id']} is longer than stated")
         self.missing -= len(part)
-        if self.missing > 0:  # the break belongs to the payload, at least its start
-            self.data.append(memoryview(BREAK)[:self.missing])
-            self.missing -= len(BREAK)
-            if self.missing > 0:
-                return None
-            if self.missing == 0:
-                return self._chunk()
-        return self._chunk()
-
-    def _chunk(self) -> dict:
-        fields, self.fields = self.fields, None
+        gap = memoryview(BREAK)[:self.missing]  # the break belongs to the payload, at least its start
+        self.missing -= len(BREAK)
+        if self.in_http_header:
+            self.in_http_header = False
+            end = bytes(part).find(b"\n\n")  # some servers end lines without a carriage return
+            self.record["http_header"] = bytes(part if end < 0 else part[:end]).decode("utf-8", "replace")
+            part, gap = (part[:0], gap[:0]) if end < 0 else (part[end + 2:], gap)
+        yield from self._take(part)
+        yield from self._take(gap)
+        if self.missing <= 0:
+            yield self._end()
+
+    def _start(self, header: str) -> None:
+        first, *lines = header.split("\r\n")
+        if not first.startswith("WARC/"):
+            raise ValueError(f"no WARC record starts with {first[:40]!r}")
+        fields = {key.strip().lower(): value.strip() for key, _, value in (x.partition(":") for x in lines)}
         name = lambda key: fields[key].strip("<>") if key in fields else None
-        row = {"record_id": name("WARC-Segment-Origin-ID") or name("WARC-Record-ID"),
-               "chunk": int(fields.get("WARC-Segment-Number", 1)),
-               "is_last": "WARC-Payload-Digest" in fields,
-               "record_type": fields["WARC-Type"].replace("continuation", "response"),
-               "refers_to": name("WARC-Refers-To"), "target_uri": fields.get("WARC-Target-URI")}
-        stated = fields.get("WARC-Payload-Digest", "").removeprefix("sha1:")
-        if row["record_type"] == "revisit":
-            return row | {"payload_bytes": int(fields["X-Payload-Length"]), "payload_digest": stated}
-        if row["chunk"] == 1:
-            self.open_record, self.digest, self.size = row["record_id"], hashlib.sha1(), 0
-        elif row["record_id"] != self.open_record:
-            raise ValueError(f"record {row['record_id']} goes on without its start")
-        for part in self.data:
-            self.digest.update(part)
-            self.size += len(part)
-        found = base32_sha1(self.digest)
-        if stated and stated != found:
-            raise ValueError(f"record {row['record_id']} has digest {found}, not {stated}")
+        self.fields, self.missing = fields, int(fields["content-length"])
+        self.held, self.data = 0, []
+        self.in_http_header = False
+        if fields["warc-type"] == "continuation":
+            if not self.is_open or name("warc-segment-origin-id") != self.record["record_id"]:
+                raise ValueError(f"record {name('warc-segment-origin-id')} goes on without its start")
+            return
+        self.record = {"record_id": name("warc-record-id"), "record_type": fields["warc-type"],
+                       "refers_to": name("warc-refers-to"), "target_uri": fields.get("warc-target-uri")}
+        self.digest, self.size, self.number = hashlib.sha1(), 0, 0
+        self.in_http_header = self.missing > 0 and fields.get("content-type", "").startswith("application/http")
+
+    def _take(self, part: memoryview) -> Iterator[dict]:
+        while len(part):
+            if self.held == self.chunk_bytes:
+                yield self._row(False)
+            piece = part[:self.chunk_bytes - self.held]
+            part = part[len(piece):]
+            self.digest.update(piece)
+            self.held += len(piece)
+            self.size += len(piece)
+            if self.with_data:
+                self.data.append(piece)
+
+    def _row(self, is_last: bool) -> dict:
         data = b"".join(self.data) if self.with_data else None
-        return row | {"payload_bytes": self.size, "payload_digest": found, "data": data}
+        self.held, self.data = 0, []
+        self.number += 1
+        return self.record | {"chunk": self.number, "is_last": is_last, "payload_bytes": self.size,
+                              "payload_digest": base32_sha1(self.digest), "data": data}
+
+    def _end(self) -> dict:
+        """The row of the chunk that ends with the record."""
+        fields, self.fields = self.fields, None
+        self.is_open = "warc-segment-number" in fields and "warc-segment-total-length" not in fields
+        row = self._row(not self.is_open)
+        stated = fields.get("warc-payload-digest", "")
+        if row["record_type"] == "revisit":
+            size = fields.get("x-payload-length")
+            return row | {"payload_bytes": size and int(size), "data": None,
+                          "payload_digest": stated.removeprefix("sha1:") or None}
+        if stated.startswith("sha1:") and len(stated) == 37 and stated[5:] != row["payload_digest"]:
+            raise ValueError(f"record {row['record_id']} has digest {row['payload_digest']}, not {stated}")
+        return row
+
+    def close(self) -> None:
+        if self.fields is not None or self.is_open:
+            raise ValueError(f"record {self.record['record_id']} is cut off")
 
 
-def read_archives(spark: SparkSession, folder: str, with_data: bool = True) -> DataFrame:
-    """The chunked record table of gzipped WARC files.
+def read_archives(spark: SparkSession, folder: str, with_data: bool = True,
+                  chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The chunked record table of gzipped WARC files, also of those that crawlers write.
 
     One row per record and chunk, in order: ``record_id``, ``chunk`` from 1,
-    ``is_last``, ``record_type`` (response or revisit), ``refers_to``,
-    ``target_uri``, ``data`` (null without ``with_data``), and the length and
-    SHA-1 digest of the payload up to the chunk's end. The last row of a record
-    thus describes its whole payload although no task ever holds more than a
-    chunk of it. A payload that doesn't match its stated digest is an error.
+    ``is_last``, ``record_type`` (response, revisit, request, warcinfo and so on),
+    ``refers_to``, ``target_uri``, ``http_header`` (null if the record has none),
+    ``data`` of at most ``chunk_bytes`` (null without ``with_data`` and for
+    revisits), and the length and SHA-1 digest of the payload up to the chunk's
+    end. The payload starts after the HTTP header. The last row of a record thus
+    describes its whole payload. Revisits carry the length and digest that they
+    state, null if they don't.
+
+    Spark hands on a payload in the parts between its empty lines, and the
+    reader cuts longer parts into chunks, so the record is never put together. A
+    payload that doesn't match its stated SHA-1 digest is an error, and so is a
+    record that is cut off.
     """
     send_package(spark)
     schema = pa.schema([("record_id", pa.string()), ("chunk", pa.int32()), ("is_last", pa.bool_()),
                         ("record_type", pa.string()), ("refers_to", pa.string()),
-                        ("target_uri", pa.string()), ("payload_bytes", pa.int64()),
-                        ("payload_digest", pa.string()), ("data", pa.binary())])
+                        ("target_uri", pa.string()), ("http_header", pa.string()),
+                        ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("data", pa.binary())])
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = _Reader(with_data)
+        reader = _Reader(chunk_bytes, with_data)
         for batch in batches:
             rows, size = [], 0
             for part in batch.column(0):
-                row = reader.feed(memoryview(part.as_buffer()))
-                if row is not None:
+                for row in reader.feed(memoryview(part.as_buffer())):
                     rows.append(row)
-                    size += len(row.get("data") or b"")
+                    size += len(row["data"] or b"")
                     if size >= BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, size = [], 0
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema)
+        reader.close()
 
     return (spark.read.option("lineSep", BREAK.decode()).text(folder)
             .mapInArrow(chunks, CHUNKS))

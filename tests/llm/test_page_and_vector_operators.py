@@ -6,6 +6,7 @@ Pages, addresses and numbers are made up for the tests.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import random
 import re
@@ -38,6 +39,66 @@ def test_archives_give_pages_back(spark, chunk_bytes):
             assert b"".join(r.data for r in rows if r.record_id == found.record_id) == payload
 
 
+def crawled(kind, record_id, block, *fields):
+    """A record as crawlers write it, compressed on its own."""
+    head = [b"WARC/1.0", b"WARC-Type: " + kind, b"WARC-Record-ID: <" + record_id + b">", *fields,
+            b"Content-Length: %d" % len(block)]
+    return gzip.compress(b"\r\n".join(head) + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+
+def sha1_field(payload):
+    return b"WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(payload).digest())
+
+
+def test_archives_of_crawlers_are_read_in_chunks(spark):
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n"
+    kind = b"content-type: application/http; msgtype=response"
+    big = random.Random(5).randbytes(300_000) + b"\r\n\r\n" + bytes(200_000) + b"\r\n"
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/a.warc.gz", "wb") as file:
+        file.write(crawled(b"warcinfo", b"urn:i", b"software: made up\r\n") +
+                   crawled(b"request", b"urn:q", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", kind) +
+                   crawled(b"response", b"urn:big", http + big, kind, sha1_field(big)) +
+                   crawled(b"response", b"urn:none", http, kind, sha1_field(b"")) +
+                   crawled(b"response", b"urn:plain", b"HTTP/1.0 200 OK\nA: b\n\nx\r\n\r\ny", kind) +
+                   crawled(b"revisit", b"urn:r", http, kind, b"WARC-Refers-To: <urn:big>", sha1_field(big)))
+    rows = warc.read_archives(spark, folder, chunk_bytes=65_536).collect()
+    payload = lambda name: b"".join(r.data for r in rows if r.record_id == name)
+    last = {r.record_id: r for r in rows if r.is_last}
+    assert list(last) == ["urn:i", "urn:q", "urn:big", "urn:none", "urn:plain", "urn:r"]
+    assert max(len(r.data or b"") for r in rows) == 65_536
+    assert payload("urn:big") == big and last["urn:big"].payload_bytes == len(big)
+    assert last["urn:big"].chunk == -(-len(big) // 65_536)
+    assert last["urn:big"].http_header.startswith("HTTP/1.1 200 OK\r\nContent-Type")
+    assert payload("urn:none") == payload("urn:q") == b"" and payload("urn:plain") == b"x\r\n\r\ny"
+    assert (last["urn:r"].refers_to, last["urn:r"].payload_bytes) == ("urn:big", None)
+    assert last["urn:r"].payload_digest == last["urn:big"].payload_digest
+
+
+@pytest.mark.parametrize(("archive", "message"), [
+    (crawled(b"resource", b"urn:a", b"abc", sha1_field(b"abd")), "has digest"),
+    (gzip.compress(gzip.decompress(crawled(b"resource", b"urn:a", b"abcdef" * 9))[:-20]), "is cut off")],
+    ids=["wrong digest", "cut off"])
+def test_damaged_archives_are_an_error(spark, archive, message):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/a.warc.gz", "wb") as file:
+        file.write(archive)
+    with pytest.raises(Exception, match=message):
+        warc.read_archives(spark, folder).collect()
+
+
+def test_registered_archives_of_odd_pages(spark, tmp_path):
+    rows = [(1, "u", "<p>x"), (1, "u", "<p>x"), (2, None, None), (3, "v", ""), (4, "v", "<p>x"), (5, "w", "ä" * 9)]
+    schema = "page_id long, url string, html string, record_id string"
+    pages = spark.createDataFrame([(*r, "own") for r in rows], schema)
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    found = sorted(tuple(r)[:2] + tuple(r)[3:5] for r in warc.archived_pages(spark, str(tmp_path)).collect())
+    assert found == [(1, 4, "revisit", 4), (1, 4, "revisit", 4), (2, 0, "revisit", 3), (3, 0, "response", None),
+                     (4, 4, "response", None), (5, 18, "response", None)]
+    pages.limit(0).write.parquet(f"{tmp_path}/none/pages.parquet")
+    assert warc.archived_pages(spark, f"{tmp_path}/none").count() == 0
+
+
 @pytest.fixture(scope="module")
 def page_model():
     return main_text.MainTextModel()
