@@ -8,6 +8,7 @@ import os
 import random
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from probelens.operators import cleaning
@@ -41,10 +42,10 @@ def _status_rows(n_runs=400, seed=11):
     return rows
 
 
-def _land_in_chunks(spark, rows, schema, landing, loaded_index, chunks, start):
+def _land_in_chunks(spark, rows, schema, landing, loaded_index, chunks, start, order=None):
     rows = sorted(rows, key=lambda r: r[loaded_index])
     size = -(-len(rows) // chunks)
-    for c in range(chunks):
+    for c in order or range(chunks):
         part = rows[c * size:(c + 1) * size]
         spark.createDataFrame(part, schema).write.parquet(os.path.join(landing, f"c={c:03d}"))
         start().awaitTermination()
@@ -124,13 +125,14 @@ def test_current_status_exact_under_late_arrivals_and_restarts(spark, scratch):
     assert got == _brute_current(rows)
 
 
-def test_hourly_availability_counts_only_timely_first_deliveries(spark, scratch):
-    rows = _status_rows(300, seed=2)
+@pytest.mark.parametrize("order", [None, [3, 0, 2, 1]], ids=["in load order", "delayed files"])
+def test_hourly_availability_counts_only_timely_first_deliveries(spark, scratch, order):
+    rows = _status_rows(700, seed=2)
     work = _work(scratch, "hourly")
     landing, partials, ckpt = (os.path.join(work, n) for n in ("landing", "partials", "ckpt"))
     _land_in_chunks(spark, rows, STATUS_RESULTS, landing, 12, 4,
                     lambda: aggregates.start_hourly_availability(spark, landing + "/*",
-                                                                 partials, ckpt))
+                                                                 partials, ckpt), order)
     got = {(r.scn_id, r.window_start): (r.available, r.not_available)
            for r in aggregates.read_hourly_availability(spark, partials).collect()}
     want = {}
@@ -152,6 +154,18 @@ def test_hourly_availability_counts_only_timely_first_deliveries(spark, scratch)
     assert got == want
 
 
+def test_replayed_aggregate_batch_counts_once(spark, scratch):
+    writer = aggregates._partials_writer(path := _work(scratch, "partials"), "id", "t", ["t"],
+                                         [F.count(F.lit(1)).alias("n")])
+    schema = "id long, t timestamp_ntz"
+    first = spark.createDataFrame([(1, T0), (2, T0), (2, T0), (None, T0)], schema)
+    second = spark.createDataFrame([(2, T0), (3, T0), (None, T0), (4, T0 + dt.timedelta(days=1))], schema)
+    for batch, number in ((first, 0), (first, 0), (second, 1), (second, 1), (first, 2)):
+        writer(batch, number)
+    found = aggregates._read_partials(spark, path).groupBy("t").agg(F.sum("n").alias("n")).collect()
+    assert {r.t: r.n for r in found} == {T0: 4, T0 + dt.timedelta(days=1): 1}
+
+
 def test_execution_totals_stream(spark, scratch):
     rng = random.Random(4)
     rows = []
