@@ -29,3 +29,18 @@ SELECT dimension, value, coalesce(executions, 0) AS executions, mean_total, medi
   available * 100.0 / (available + not_available) AS availability_pct
 FROM speed FULL JOIN counts USING (dimension, value)
 """
+
+DAILY_REPORT_SQL = INPUT_CTES + r""",
+executions AS (
+  SELECT scn_id, planning_time, coalesce(sum(duration), 0.0) AS total FROM clean_steps GROUP BY ALL),
+speed AS (
+  SELECT scn_id, CAST(planning_time AS DATE) AS date, count(*) AS executions, avg(total) AS mean_total
+  FROM executions GROUP BY ALL),
+runs AS (
+  SELECT scn_id, CAST(planning_time AS DATE) AS date, count(*) FILTER (WHERE status = 1) AS available,
+    count(*) FILTER (WHERE status = 2) AS not_available
+  FROM decided GROUP BY ALL)
+SELECT scn_id, date, coalesce(executions, 0) AS executions, mean_total,
+  coalesce(available, 0) AS available, coalesce(not_available, 0) AS not_available
+FROM speed FULL JOIN runs USING (scn_id, date)
+"""

@@ -109,3 +109,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
             raise
         return False
     return True
+
+
+def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of the table at ``path``, none if nothing has been written there."""
+    if table_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write ``rows`` over the partitions that they belong to; all others stay."""
+    (spread_by_partition(rows, partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))

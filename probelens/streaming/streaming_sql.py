@@ -46,3 +46,17 @@ FROM ordered o JOIN boundary b USING (scn_id, que_id)
 WHERE b.bnd IS NULL OR (o.planning_time, o.scs_id) > b.bnd
 GROUP BY o.scn_id, o.que_id
 """
+
+STREAMED_FAILED_RUNS_SQL = INPUT_CTES + r""",
+runs AS (
+  SELECT scs_id, scn_id, que_id, sit_id, planning_time FROM clean_statuses
+  WHERE status = 2 AND loaded_at <= planning_time + INTERVAL 2 HOUR),
+steps AS (SELECT * FROM clean_steps WHERE loaded_at <= planning_time + INTERVAL 2 HOUR)
+SELECT scs_id, scn_id, que_id, sit_id, planning_time, count(s.rsl_id) AS steps,
+  coalesce(sum(s.duration), 0.0) AS total_duration,
+  arg_min(struct_pack(n := s.step_name), (-s.duration, s.rsl_id)) FILTER (WHERE s.duration IS NOT NULL).n
+    AS slowest_step,
+  max(s.duration) AS slowest_duration
+FROM runs LEFT JOIN steps s USING (scn_id, que_id, sit_id, planning_time)
+GROUP BY scs_id, scn_id, que_id, sit_id, planning_time
+"""
