@@ -15,6 +15,7 @@ from probelens import session
 from probelens.operators import durations as D
 from probelens.operators.duration_forecast import forecast_durations as expected_durations
 from probelens.operators.forecast import holiday_dates
+from probelens.operators.queue_factors import queue_speed_factors as speed_factors
 from probelens.plans import inputs
 from probelens.sources import sinks, tables
 
@@ -172,3 +173,8 @@ def forecast_durations(spark: SparkSession, tables_dir: str, start: str = "2024-
 def step_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which a step was unusually slow or fast, measured against its own four weeks before."""
     return D.step_anomalies(inputs.steps(spark, tables_dir))
+
+
+def queue_speed_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How slow each queue is in itself, whichever scenarios and steps it happens to run."""
+    return speed_factors(inputs.steps(spark, tables_dir), inputs.queue_names(spark, tables_dir))
