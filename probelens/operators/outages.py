@@ -11,12 +11,15 @@ never its history.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelens.functions.calendar import weekday_index, weekday_name
+from probelens.session import reuse
 
 
 def open_spans(episodes: DataFrame, last_included: bool = True) -> DataFrame:
@@ -92,31 +95,63 @@ def _length(opened: str | Column, closed: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", opened, closed)
 
 
+# Scenarios compared with each other in one task: a table of 8 MB.
+BLOCK_SCENARIOS = 1024
+
+
+def _comparison() -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """The comparison of two blocks; as an inner function it reaches workers without this package."""
+    def common_downtime(blocks: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
+        """Microseconds that each scenario of one block was down together with each of another."""
+        sides = []
+        for block in blocks:
+            own = pieces[pieces["own"] == block].sort_values(["day", "scn_id"])
+            ids, first, place = np.unique(own["scn_id"], return_index=True, return_inverse=True)
+            sides.append((ids, own["total"].to_numpy()[first], place,
+                          *(own[c].to_numpy() for c in ("day", "opened", "closed"))))
+        (ids_a, total_a, *a), (ids_b, total_b, *b) = sides
+        both = np.zeros((len(ids_a), len(ids_b)), dtype=np.int64)
+        for day in np.intersect1d(a[1], b[1]):
+            (place_a, _, opened_a, closed_a), (place_b, _, opened_b, closed_b) = (
+                [column[slice(*np.searchsorted(side[1], [day, day + 1]))] for column in side] for side in (a, b))
+            common = np.minimum.outer(closed_a, closed_b) - np.maximum.outer(opened_a, opened_b)
+            # A scenario's pieces of a day are neighbours; they are added up first.
+            starts_a, starts_b = (np.flatnonzero(np.diff(place, prepend=-1)) for place in (place_a, place_b))
+            common = np.add.reduceat(np.add.reduceat(common.clip(0), starts_a, axis=0), starts_b, axis=1)
+            both[np.ix_(place_a[starts_a], place_b[starts_b])] += common
+        if blocks[0] == blocks[1]:
+            both = np.triu(both, 1)
+        i, j = np.nonzero(both)
+        return pd.DataFrame({"scn_a": ids_a[i], "scn_b": ids_b[j], "both": both[i, j],
+                             "a": total_a[i], "b": total_b[j]})
+    return common_downtime
+
+
 def joint_outages(episodes: DataFrame) -> DataFrame:
     """Pairs of scenarios that were down at the same time, how long, and how alike their downtimes are.
 
-    A scenario is down while an outage of it lasts, on whichever queue and site. Its downtime is cut at every
-    full hour, and only pieces of the same hour are compared, so a long history adds hours, not comparisons.
+    A scenario is down while an outage of it lasts, on whichever queue and site. Scenarios are dealt into blocks,
+    and each pair of blocks is compared in one task, day by day. So a pair of scenarios is one sum in a table from
+    the start, not a row for every hour in which both were down.
     """
-    down = merged_pieces(daily_pieces(open_spans(episodes, last_included=False), ["scn_id"]), ["scn_id"])
-    hour = F.col("hour")
-    hours = F.sequence(F.date_trunc("hour", "opened").cast("timestamp_ntz"),
-                       F.col("closed") - F.expr("INTERVAL 0.000001 SECONDS"), F.expr("INTERVAL 1 HOUR"))
-    pieces = (down.select("scn_id", "opened", "closed", F.explode(hours).alias("hour"))
-              .select("scn_id", "hour", F.greatest("opened", hour).alias("opened"),
-                      F.least(F.col("closed"), hour + F.expr("INTERVAL 1 HOUR")).alias("closed")))
-    a = pieces.select("hour", *(F.col(c).alias(f"{c}_a") for c in ("scn_id", "opened", "closed")))
-    b = pieces.select("hour", *(F.col(c).alias(f"{c}_b") for c in ("scn_id", "opened", "closed")))
-    common = _length(F.greatest("opened_a", "opened_b"), F.least("closed_a", "closed_b"))
-    both = (a.join(b, "hour").where(F.col("scn_id_a") < F.col("scn_id_b"))
-            .select(F.col("scn_id_a").alias("scn_a"), F.col("scn_id_b").alias("scn_b"), common.alias("common"))
-            .where(F.col("common") > 0).groupBy("scn_a", "scn_b").agg(F.sum("common").alias("_both")))
-    total = down.groupBy("scn_id").agg(F.sum(_length("opened", "closed")).alias("_down"))
-    rows = (both.join(total.toDF("scn_a", "_a"), "scn_a").join(total.toDF("scn_b", "_b"), "scn_b"))
-    return rows.select(
-        "scn_a", "scn_b", *((F.col(f"_{name}") / MICROSECONDS_PER_MINUTE).alias(f"{name}_minutes")
-                            for name in ("both", "a", "b")),
-        (F.col("_both") / (F.col("_a") + F.col("_b") - F.col("_both"))).alias("likeness"))
+    down = reuse(merged_pieces(daily_pieces(open_spans(episodes, last_included=False), ["scn_id"]), ["scn_id"])
+                 .where(F.col("scn_id").isNotNull())
+                 .select("scn_id", F.unix_date("date").alias("day"),
+                         *(_length(F.lit("1970-01-01").cast("timestamp_ntz"), c).alias(c)
+                           for c in ("opened", "closed"))))
+    total = down.groupBy("scn_id").agg(F.sum(F.col("closed") - F.col("opened")).alias("total"))
+    blocks = -(-total.count() // BLOCK_SCENARIOS) or 1
+    own, other = F.pmod(F.xxhash64("scn_id"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    pairs = (down.join(total, "scn_id").select("*", own.alias("own"), other.alias("other"))
+             .groupBy(F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
+             .applyInPandas(_comparison(), "scn_a long, scn_b long, both long, a long, b long"))
+    ordered = F.col("scn_a") < F.col("scn_b")
+    both, a, b = F.col("both"), F.col("a"), F.col("b")
+    return pairs.select(
+        F.least("scn_a", "scn_b").alias("scn_a"), F.greatest("scn_a", "scn_b").alias("scn_b"),
+        *((minutes / MICROSECONDS_PER_MINUTE).alias(f"{name}_minutes") for name, minutes in (
+            ("both", both), ("a", F.when(ordered, a).otherwise(b)), ("b", F.when(ordered, b).otherwise(a)))),
+        (both / (a + b - both)).alias("likeness"))
 
 
 WEEK_HOURS = 168

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from probelens.operators import outages
 from probelens.operators.availability import outage_episodes
 from probelens.operators.outages import (joint_outages, outage_step_profile, recurring_outage_windows,
                                           site_outage_peaks)
@@ -111,3 +112,19 @@ def test_windows_go_on_from_sunday_to_monday(spark):
     decided = spark.createDataFrame(runs, "scn_id long, planning_time timestamp_ntz, status int")
     assert sorted(map(tuple, recurring_outage_windows(decided).collect())) == [
         (1, "Sunday", 23, 3, 9, 9), (1, "Tuesday", 6, 1, 3, 3), (2, "Monday", 0, 168, 504, 504)]
+
+
+def test_joint_outages_sum_each_pair_once_in_blocks(spark, monkeypatch):
+    # Made-up outages: 30 scenarios, each down for the first hours of 40 days, compared in blocks of about 4.
+    monkeypatch.setattr(outages, "BLOCK_SCENARIOS", 4)
+    episodes = spark.range(30 * 40).selectExpr(
+        "id % 30 AS scn_id", "timestamp_ntz'2024-03-01 00:00:00' + make_dt_interval(CAST(id / 30 AS INT)) AS start_time") \
+        .selectExpr("scn_id", "start_time", "start_time AS end_time",
+                    "start_time + make_dt_interval(0, 0, CAST(scn_id + 1 AS INT) * 10) AS recovered_at")
+    pairs = joint_outages(episodes)
+    # Pairs are never dealt out hour by hour: no join multiplies the pieces.
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInPandas" in plan and "hour" not in plan
+    got = {(r.scn_a, r.scn_b): (r.both_minutes, r.a_minutes, r.b_minutes) for r in pairs.collect()}
+    assert got == {(a, b): (400.0 * (a + 1), 400.0 * (a + 1), 400.0 * (b + 1))
+                   for a in range(30) for b in range(a + 1, 30)}
