@@ -198,7 +198,8 @@ def model_path(spark: SparkSession, tables_dir: str, train_before: str,
     so a model trained with other settings or on older data is never picked up.
     """
     data = inputs.status_data_mark(spark, tables_dir)
-    settings = f"{tables_dir}|{data}|{train_before}|{SEED}|gbt-{M.MAX_ITER}-{M.MAX_DEPTH}"
+    settings = (f"{tables_dir}|{data}|{train_before}|{SEED}|"
+                f"gbt-{M.MAX_ITER}-{M.MAX_DEPTH}-{M.MAX_BINS}-ids-{M.ID_PENALTY}")
     tag = hashlib.sha1(settings.encode()).hexdigest()[:12]
     return session.table_path(spark, f"status_model_{tag}", output_dir)
 

@@ -153,3 +153,19 @@ def test_model_recovers_a_planted_nightly_outage(spark):
     assert wrong == 0
     runs = I.split_long_runs(I.status_runs(scored)).where("status = 2").collect()
     assert len(runs) == 7 and all(r.x2 - r.x == 3 * 3600 for r in runs)
+
+
+def test_trees_stay_narrow_whatever_the_number_of_scenarios(spark):
+    # Made-up history: 300 scenarios with 24 runs each; every tenth is always down.
+    decided = spark.range(300 * 24).selectExpr(
+        "id % 300 AS scn_id", "id % 7 AS sit_id",
+        "timestamp_ntz'2024-03-04 00:00:00' + make_dt_interval(0, CAST(id / 300 AS INT)) AS planning_time",
+        "IF(id % 300 % 10 = 0, 2, 1) AS status")
+    holidays = spark.createDataFrame([], "date date, is_fr_holiday boolean, is_tn_holiday boolean")
+    model = M.fit_status_model(M.training_rows(decided, holidays))
+    assert model.stages[-1].numFeatures == len(M.FEATURE_COLUMNS) + 2
+    # Scenario 300 was never seen: it counts as an average one, which is available.
+    asked = decided.where("scn_id < 20").unionByName(
+        decided.where("scn_id = 1").withColumn("scn_id", F.lit(300).cast("long")))
+    rows = M.score(model, M.training_rows(asked, holidays)).select("label", "prediction").collect()
+    assert len(rows) == 21 * 24 and all(r.label == r.prediction for r in rows)
