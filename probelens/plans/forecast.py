@@ -199,26 +199,23 @@ def model_path(spark: SparkSession, tables_dir: str, train_before: str,
     """
     data = inputs.status_data_mark(spark, tables_dir)
     settings = (f"{tables_dir}|{data}|{train_before}|{SEED}|"
-                f"gbt-{M.MAX_ITER}-{M.MAX_DEPTH}-{M.MAX_BINS}-ids-{M.ID_PENALTY}")
+                f"gbt-{M.MAX_ITER}-{M.MAX_DEPTH}-{M.MAX_BINS}-ids-{M.ID_PENALTY}-percents")
     tag = hashlib.sha1(settings.encode()).hexdigest()[:12]
     return session.table_path(spark, f"status_model_{tag}", output_dir)
 
 
-def _training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.training_rows(inputs.decided_statuses(spark, tables_dir),
-                           _holidays(spark, tables_dir))
-
-
 def fit_status_model(spark: SparkSession, tables_dir: str, train_before: str = TRAIN_BEFORE,
                      output_dir: str | None = None) -> DataFrame:
     """Train on runs planned before ``train_before``, save the pipeline with its
     encoders, reload it and report held-out accuracy on the later runs.
 
-    The labelled rows are read by every pipeline stage and by the report, so
-    they are persisted for the duration of the job.
+    The cleaned runs are read by several steps and by the report, so they are
+    persisted for the duration of the job, without the features that follow from them.
     """
-    rows = _training_rows(spark, tables_dir).persist()
+    runs = (inputs.decided_statuses(spark, tables_dir)
+            .select("scn_id", "sit_id", "planning_time", "status").persist())
     try:
+        rows = M.training_rows(runs, _holidays(spark, tables_dir))
         cut = F.to_timestamp_ntz(F.lit(train_before))
         train = rows.where(F.col("planning_time") < cut)
         test = rows.where(F.col("planning_time") >= cut)
@@ -236,7 +233,7 @@ def fit_status_model(spark: SparkSession, tables_dir: str, train_before: str = T
             F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")
         ).first()
     finally:
-        rows.unpersist()
+        runs.unpersist()
     return spark.createDataFrame(
         [(counts["n"], report["test_rows"], report["majority_accuracy"], report["accuracy"])],
         "train_rows long, test_rows long, majority_accuracy double, accuracy double")

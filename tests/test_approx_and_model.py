@@ -169,3 +169,23 @@ def test_trees_stay_narrow_whatever_the_number_of_scenarios(spark):
         decided.where("scn_id = 1").withColumn("scn_id", F.lit(300).cast("long")))
     rows = M.score(model, M.training_rows(asked, holidays)).select("label", "prediction").collect()
     assert len(rows) == 21 * 24 and all(r.label == r.prediction for r in rows)
+
+
+def test_trees_learn_from_equal_runs_as_one_row(spark, monkeypatch):
+    # Made-up history: 60 scenarios run at the same 48 hours; scenario 0 alone is always down.
+    decided = spark.range(60 * 48).selectExpr(
+        "id % 60 AS scn_id", "1L AS sit_id",
+        "timestamp_ntz'2024-03-04 00:00:00' + make_dt_interval(0, CAST(id / 60 AS INT)) AS planning_time",
+        "IF(id % 60 = 0, 2, 1) AS status")
+    holidays = spark.createDataFrame([], "date date, is_fr_holiday boolean, is_tn_holiday boolean")
+    seen = []
+    fit = M.GBTClassifier.fit
+
+    def counted(self, rows, params=None):
+        seen.append(rows.agg(F.count(F.lit(1)), F.sum("runs")).first())
+        return fit(self, rows, params)
+    monkeypatch.setattr(M.GBTClassifier, "fit", counted)
+    model = M.fit_status_model(M.training_rows(decided, holidays))
+    assert [tuple(r) for r in seen] == [(2 * 48, 60 * 48)]
+    rows = M.score(model, M.training_rows(decided, holidays)).select("label", "prediction").collect()
+    assert all(r.label == r.prediction for r in rows)
