@@ -251,8 +251,8 @@ def load_or_fit_model(spark: SparkSession, tables_dir: str, train_before: str =
 def _scored_slots(spark: SparkSession, tables_dir: str, as_of: str, train_before: str,
                   output_dir: str | None, routing: DataFrame) -> DataFrame:
     model = load_or_fit_model(spark, tables_dir, train_before, output_dir)
-    features = M.time_features(M.forecast_grid(routing, as_of), "slot",
-                               _holidays(spark, tables_dir))
+    grid = M.forecast_grid(M.with_id_shares(model, routing), as_of, keep=["id_shares"])
+    features = M.time_features(grid, "slot", _holidays(spark, tables_dir))
     return M.score(model, M.model_input(features)).select("scn_id", "slot", "status")
 
 

@@ -149,6 +149,9 @@ def test_model_recovers_a_planted_nightly_outage(spark):
                                     "constant_value int")
     grid = M.time_features(M.forecast_grid(routing, "2024-04-07 10:00:00"), "slot", holidays)
     scored = M.score(model, M.model_input(grid)).select("scn_id", "slot", "status")
+    shares = M.forecast_grid(M.with_id_shares(model, routing), "2024-04-07 10:00:00", keep=["id_shares"])
+    by_shares = M.score(model, M.model_input(M.time_features(shares, "slot", holidays)))
+    assert scored.exceptAll(by_shares.select("scn_id", "slot", "status")).isEmpty()
     wrong = scored.where((F.col("status") == 2) != F.hour("slot").between(2, 4)).count()
     assert wrong == 0
     runs = I.split_long_runs(I.status_runs(scored)).where("status = 2").collect()
