@@ -27,9 +27,13 @@ def step_quantiles(steps: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataF
 
 
 def distinct_executions(steps: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Steps, approximate executions and approximate queues per scenario and month."""
-    return (steps.groupBy("scn_id", F.trunc(F.to_date("planning_time"), "month")
-                          .alias("month_start"))
+    """Steps, approximate executions and approximate queues per scenario and month.
+
+    Each task gets whole months of scenarios. Otherwise all tasks would hold sketches of all of them.
+    """
+    month = F.trunc(F.to_date("planning_time"), "month")
+    return (steps.select("scn_id", month.alias("month_start"), "planning_time", "que_id")
+            .repartition("scn_id", "month_start").groupBy("scn_id", "month_start")
             .agg(F.count(F.lit(1)).alias("steps"),
                  F.approx_count_distinct("planning_time", rsd).alias("executions"),
                  F.approx_count_distinct("que_id", rsd).alias("queues")))

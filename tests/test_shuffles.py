@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
-from probelens.operators import cleaning
+from probelens.operators import approx, cleaning
 from probelens.sources.tables import STATUS_RESULTS, STEP_RESULTS
 
 
@@ -21,3 +21,10 @@ def _before_first_shuffle(df: DataFrame) -> str:
                                            (cleaning.clean_statuses, STATUS_RESULTS)])
 def test_deliveries_are_dealt_out_before_they_are_grouped(spark, clean, schema):
     assert "Aggregate" not in _before_first_shuffle(clean(spark.createDataFrame([], schema)))
+
+
+def test_sketches_are_made_after_the_shuffle(spark):
+    steps = cleaning.clean_steps(spark.createDataFrame([], STEP_RESULTS))
+    plan = _plan(approx.distinct_executions(steps))
+    sketches, rest = plan.split("Exchange hashpartitioning", 1)
+    assert "approx_count_distinct" in sketches and "approx_count_distinct" not in rest
