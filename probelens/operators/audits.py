@@ -78,17 +78,19 @@ def late_arrivals(clean: DataFrame, table_name: str, late_seconds: int = 7200) -
 
 def calendar_audit(clean_steps: DataFrame) -> DataFrame:
     """Per column and scenario: steps, null stored values, and stored values
-    that differ from the calendar of the planning time."""
+    that differ from the calendar of the planning time.
+
+    All columns are counted in one row per scenario, which then becomes a row per column.
+    """
     derived = calendar_of("planning_time")
-    pairs = [F.struct(F.lit(name).alias("column_name"),
-                      F.col(name).isNull().alias("_missing"),
-                      (F.col(name).isNotNull() & (F.col(name) != expr)).alias("_mismatch"))
-             for name, expr in derived.items()]
-    long = clean_steps.select("scn_id", F.explode(F.array(*pairs)).alias("_c"))
-    return (long.groupBy(F.col("_c.column_name").alias("column_name"), "scn_id")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_if(F.col("_c._missing")).alias("missing"),
-                 F.count_if(F.col("_c._mismatch")).alias("mismatched")))
+    counts = clean_steps.groupBy("scn_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(name).isNull()).alias(f"_missing_{name}") for name in derived],
+        *[F.count_if(F.col(name) != expr).alias(f"_mismatched_{name}") for name, expr in derived.items()])
+    columns = [F.struct(F.lit(name).alias("column_name"), F.col(f"_missing_{name}").alias("missing"),
+                        F.col(f"_mismatched_{name}").alias("mismatched")) for name in derived]
+    return (counts.select("scn_id", "rows", F.explode(F.array(*columns)).alias("_c"))
+            .select("_c.column_name", "scn_id", "rows", "_c.missing", "_c.mismatched"))
 
 
 def parse_outcomes(raw: DataFrame, text_col: str, table_name: str) -> DataFrame:

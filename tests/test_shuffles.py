@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
-from probelens.operators import approx, cleaning
+from probelens.operators import approx, audits, cleaning
 from probelens.sources.tables import STATUS_RESULTS, STEP_RESULTS
 
 
@@ -28,3 +28,9 @@ def test_sketches_are_made_after_the_shuffle(spark):
     plan = _plan(approx.distinct_executions(steps))
     sketches, rest = plan.split("Exchange hashpartitioning", 1)
     assert "approx_count_distinct" in sketches and "approx_count_distinct" not in rest
+
+
+def test_calendar_columns_are_counted_before_they_become_rows(spark):
+    steps = cleaning.clean_steps(spark.createDataFrame([], STEP_RESULTS))
+    counted = _plan(audits.calendar_audit(steps)).split("Aggregate", 1)[1]
+    assert "Generate" not in counted
