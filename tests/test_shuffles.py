@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from probelens.operators import approx, audits, cleaning
+from probelens.plans import ingest
+from probelens.sources import sinks
 from probelens.sources.tables import STATUS_RESULTS, STEP_RESULTS
 
 
@@ -34,3 +37,21 @@ def test_calendar_columns_are_counted_before_they_become_rows(spark):
     steps = cleaning.clean_steps(spark.createDataFrame([], STEP_RESULTS))
     counted = _plan(audits.calendar_audit(steps)).split("Aggregate", 1)[1]
     assert "Generate" not in counted
+
+
+def test_merge_lists_dates_without_grouping_deliveries(spark, tmp_path, monkeypatch):
+    row = (1, 2, 3, 4, "2024-03-01 10:00:00", "open", 1.5, 3, 1, 10, 4, 0, True, False)
+    raw = spark.createDataFrame([row], STEP_RESULTS.names[:-1]).withColumn(
+        "rsl_loaded_at", F.lit("2024-03-01 10:05:00").cast("timestamp_ntz"))
+    target = str(tmp_path / "steps")
+    sinks.write_table(cleaning.clean_steps(raw).withColumn("planning_date", F.to_date("planning_time")),
+                      target, ["planning_date"], ["rsl_id"])
+    listed, values = [], sinks.values
+
+    def noted(df: DataFrame, column: str) -> list:
+        listed.append(_plan(df))
+        return values(df, column)
+    monkeypatch.setattr(sinks, "values", noted)
+    ingest.merge_into_step_table(spark, raw, target, str(tmp_path / "staging"))
+    assert "Exchange" not in listed[0]
+    assert spark.read.parquet(target).count() == 1
