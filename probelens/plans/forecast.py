@@ -225,13 +225,10 @@ def fit_status_model(spark: SparkSession, tables_dir: str, train_before: str = T
         sinks.announce(spark, path, version)
         model = PipelineModel.load(version)
 
-        counts = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("ones")).first()
-        majority = 1.0 if (counts["ones"] or 0) * 2 > counts["n"] else 0.0
-        report = M.score(model, test).agg(
-            F.count(F.lit(1)).alias("test_rows"),
-            F.avg((F.col("label") == majority).cast("double")).alias("majority_accuracy"),
-            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")
-        ).first()
+        counts = (runs.where(F.col("planning_time") < cut)
+                  .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == 2).alias("ones")).first())
+        majority = 1.0 if counts["ones"] * 2 > counts["n"] else 0.0
+        report = M.accuracy(model, test, majority).first()
     finally:
         runs.unpersist()
     return spark.createDataFrame(
@@ -249,18 +246,20 @@ def load_or_fit_model(spark: SparkSession, tables_dir: str, train_before: str =
 
 
 def _scored_slots(spark: SparkSession, tables_dir: str, as_of: str, train_before: str,
-                  output_dir: str | None, routing: DataFrame) -> DataFrame:
+                  output_dir: str | None, routing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Scored slots of one scenario per kind, and the kind of every scenario (``scenario_kinds``)."""
     model = load_or_fit_model(spark, tables_dir, train_before, output_dir)
-    grid = M.forecast_grid(M.with_id_shares(model, routing), as_of, keep=["id_shares"])
+    kinds, members = M.scenario_kinds(model, routing)
+    grid = M.forecast_grid(kinds, as_of, keep=["id_shares"])
     features = M.time_features(grid, "slot", _holidays(spark, tables_dir))
-    return M.score(model, M.model_input(features)).select("scn_id", "slot", "status")
+    return M.score(model, M.model_input(features)).select("scn_id", "slot", "status"), members
 
 
 def score_slots(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
                 train_before: str = TRAIN_BEFORE, output_dir: str | None = None) -> DataFrame:
     """The saved model's status for every slot of every model-routed scenario."""
-    return _scored_slots(spark, tables_dir, as_of, train_before, output_dir,
-                         _routing(spark, tables_dir))
+    return M.for_all_scenarios(*_scored_slots(spark, tables_dir, as_of, train_before, output_dir,
+                                              _routing(spark, tables_dir)))
 
 
 def constant_forecast(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -270,8 +269,8 @@ def constant_forecast(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
 
 def _forecast(spark: SparkSession, tables_dir: str, as_of: str, train_before: str,
               output_dir: str | None, routing: DataFrame) -> DataFrame:
-    slots = _scored_slots(spark, tables_dir, as_of, train_before, output_dir, routing)
-    modelled = I.split_long_runs(I.status_runs(slots))
+    slots, members = _scored_slots(spark, tables_dir, as_of, train_before, output_dir, routing)
+    modelled = M.for_all_scenarios(I.split_long_runs(I.status_runs(slots)), members)
     return M.constant_forecast(routing, as_of).unionByName(modelled)
 
 

@@ -201,3 +201,40 @@ def test_trees_learn_from_equal_runs_as_one_row(spark, monkeypatch):
     assert [tuple(r) for r in seen] == [(2 * 48, 60 * 48)]
     rows = M.score(model, M.training_rows(decided, holidays)).select("label", "prediction").collect()
     assert all(r.label == r.prediction for r in rows)
+
+
+def test_training_rows_are_read_in_few_tasks(spark, monkeypatch):
+    decided = spark.range(60 * 48).selectExpr(
+        "id % 60 AS scn_id", "1L AS sit_id",
+        "timestamp_ntz'2024-03-04 00:00:00' + make_dt_interval(0, CAST(id / 60 AS INT)) AS planning_time",
+        "IF(id % 60 = 0, 2, 1) AS status")
+    holidays = spark.createDataFrame([], "date date, is_fr_holiday boolean, is_tn_holiday boolean")
+    tasks = []
+    for estimator in (M.GBTClassifier, M.Pipeline):
+        def noted(self, rows, params=None, fit=estimator.fit):
+            tasks.append(rows.rdd.getNumPartitions())
+            return fit(self, rows, params)
+        monkeypatch.setattr(estimator, "fit", noted)
+    M.fit_status_model(M.training_rows(decided, holidays))
+    assert tasks == [1, 1]
+
+
+def test_scenarios_that_the_model_cannot_tell_apart_share_a_forecast(spark):
+    # Made-up history: 40 scenarios; every fourth is always down.
+    decided = spark.range(40 * 24).selectExpr(
+        "id % 40 AS scn_id", "1L AS sit_id",
+        "timestamp_ntz'2024-03-04 00:00:00' + make_dt_interval(0, CAST(id / 40 AS INT)) AS planning_time",
+        "IF(id % 4 = 0, 2, 1) AS status")
+    holidays = spark.createDataFrame([], "date date, is_fr_holiday boolean, is_tn_holiday boolean")
+    model = M.fit_status_model(M.training_rows(decided, holidays))
+    routing = spark.range(41).selectExpr("id AS scn_id", "1L AS que_id", "1L AS sit_id",
+                                         "IF(id = 40, 'constant', 'model') AS route", "1 AS constant_value")
+
+    def scored(places):
+        grid = M.time_features(M.forecast_grid(places, "2024-04-07 10:00:00", keep=["id_shares"]), "slot", holidays)
+        return M.score(model, M.model_input(grid)).select("scn_id", "slot", "status")
+    kinds, members = M.scenario_kinds(model, routing)
+    assert kinds.count() == 2
+    shared = M.for_all_scenarios(scored(kinds), members)
+    assert shared.count() == 40 * 672
+    assert shared.exceptAll(scored(M.with_id_shares(model, routing))).isEmpty()
