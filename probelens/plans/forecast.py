@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelens import session
+from probelens.operators import cleaning
 from probelens.operators import forecast as M
 from probelens.operators import intervals as I
 from probelens.operators import issued
@@ -150,11 +151,13 @@ def _routing(spark: SparkSession, tables_dir: str, derived_lookups: bool = False
     """Routes by the exported site and constant-status lists, or by the same lists
     derived from the statuses."""
     if derived_lookups:
-        sites = M.latest_sites(inputs.statuses(spark, tables_dir))
-        # One row per scenario, kept because a forecast reads the routes twice.
-        return session.reuse(M.forecast_routing(
-            sites.withColumn("row_no", F.lit(1)),
-            M.constant_scenarios(inputs.decided_statuses(spark, tables_dir))))
+        # Both lists are read from statuses that are cleaned once.
+        with session.reused(inputs.statuses(spark, tables_dir).select(
+                "scs_id", "scn_id", "que_id", "sit_id", "planning_time", "status")) as statuses:
+            # One row per scenario, kept because a forecast reads the routes several times.
+            return session.reuse(M.forecast_routing(
+                M.latest_sites(statuses).withColumn("row_no", F.lit(1)),
+                M.constant_scenarios(cleaning.decided_statuses(statuses))))
     return inputs.of_scenario(M.forecast_routing(
         tables.read_forecast_sites(spark, tables_dir),
         tables.read_constant_status(spark, tables_dir)))
