@@ -7,6 +7,7 @@ excluded, and may begin at any moment. Rows that repeat an ``fc_id`` are one slo
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,15 +66,18 @@ def forecast_vs_issued(forecasts: DataFrame, routing: DataFrame, holidays: DataF
 
     The own forecast of an issue covers seven days from the midnight after its issue time. It is
     constant within a quarter of the clock, so each issued slot is scored at the quarter in which it
-    begins: one pass over all issues with one model, whatever their issue times.
+    begins: one pass over all issues with one model, whatever their issue times. What the model makes of
+    a scenario is worked out once for each; slots of scenarios that are not listed are only counted.
     """
+    places = M.with_id_shares(model, routing)
     begins = F.to_date("issued_at").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
     ends = begins + F.expr(f"INTERVAL {M.HORIZON_DAYS} DAYS")
     start = F.col("slot_start")
     slots = (issued_slots(forecasts)
              .select(*ISSUE, (F.col("predicted_class") + 1).alias("issued"), _quarter(start).alias("slot"),
                      ((start >= begins) & (start < ends)).alias("_inside"))
-             .join(routing.select("scn_id", "sit_id", "route", "constant_value"), "scn_id", "left"))
+             .join(places.select("scn_id", "sit_id", "route", "constant_value", "id_shares"), "scn_id", "left")
+             .withColumn("id_shares", F.coalesce("id_shares", array_to_vector(F.array(F.lit(1.0), F.lit(0.0))))))
     scored = M.score(model, M.model_input(M.time_features(slots, "slot", holidays)))
     own = F.when(F.col("route") == "constant", F.col("constant_value")).otherwise(F.col("status"))
     compared = F.col("_inside") & F.col("route").isNotNull()
