@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from probelens.functions.calendar import month_name, weekday_index, weekday_name
 from probelens.functions.labels import flag_text
 from probelens.operators.dimensions import attach_label
-from probelens.operators.stats import describe
-from probelens.session import reused
+from probelens.operators.stats import describe, describe_profiles
+from probelens.session import reuse, reused
 
 
 STATISTICS = ("mean", "median", "min", "max")
@@ -291,13 +291,10 @@ CALENDAR_DIMENSIONS = ["day", "hour", "part_of_day", "day_of_week", "month", "is
 def step_calendar_profiles(steps: DataFrame) -> DataFrame:
     """Raw durations per step profiled by stored calendar columns."""
     dims = {d: flag_text(d) for d in CALENDAR_DIMENSIONS}
-    # Materialize the narrow step projection once; each pass re-explodes it
-    # (no shuffle) instead of storing six rows per step.
-    with reused(named_steps(steps).select("scn_id", "step_name", "duration",
-                                          *CALENDAR_DIMENSIONS)) as base:
-        long = _long_format(base, dims, ["scn_id", "step_name", "duration"])
-        stats = describe(long, ["scn_id", "step_name", "dimension", "value"], "duration",
-                         suffix="_duration", materialize=False)
+    base = reuse(named_steps(steps).select("scn_id", "step_name", "duration", *CALENDAR_DIMENSIONS))
+    stats = describe_profiles(base, ["scn_id", "step_name"],
+                              lambda rows: _long_format(rows, dims, ["scn_id", "step_name", "duration"]),
+                              ["scn_id", "step_name", "dimension", "value"], "duration", suffix="_duration")
     return stats.select("scn_id", "step_name", "dimension", "value",
                         F.col("n").alias("durations"), "mean_duration", "median_duration",
                         "min_duration", "max_duration")

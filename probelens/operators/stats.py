@@ -16,12 +16,17 @@ without gathering a group, by the same steps for every group:
 The smallest and largest value of a range never share a bucket, so every round
 leaves fewer values. Usually two or three rounds are enough. The median of an even
 count is the mean of the two middle values.
+
+Where rows belong to several groups at once, such as an hour and a weekday, most groups
+are small and the search would shuffle nearly every row again in each round.
+``describe_profiles`` shuffles the rows once, before they are multiplied, and leaves only
+the groups of very frequent keys to the search.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from functools import reduce
 
@@ -32,6 +37,8 @@ from probelens.session import reuse, reused
 
 # Value buckets per group and round.
 SPLIT = 1024
+# Rows of one key that a single task can describe whole.
+ROWS_IN_ONE_TASK = 1_000_000
 
 
 def _bucket(value: Column, low: Column, high: Column) -> Column:
@@ -142,3 +149,25 @@ def describe(df: DataFrame, keys: Sequence[str], value: str,
                     F.col("_median").alias(f"{prefix}median{suffix}"),
                     F.col("_min").alias(f"{prefix}min{suffix}"),
                     F.col("_max").alias(f"{prefix}max{suffix}")))
+
+
+def describe_profiles(rows: DataFrame, near: Sequence[str], profiles: Callable[[DataFrame], DataFrame],
+                      keys: Sequence[str], value: str, suffix: str = "") -> DataFrame:
+    """``describe`` of ``profiles(rows)``, which makes several rows of each row.
+
+    ``near`` are those ``keys`` that ``rows`` already has. All groups of one value of ``near`` are described by
+    one task, from rows shuffled once. Values with more than ``ROWS_IN_ONE_TASK`` rows, which are few, are spread
+    over all tasks by ``describe``. ``rows`` are read several times before this returns and when the result is.
+    """
+    near = list(near)
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // ROWS_IN_ONE_TASK)
+    frequent = reuse(rows.groupBy(*near).agg(F.count(F.lit(1)).alias("_rows"))
+                     .where(F.col("_rows") > ROWS_IN_ONE_TASK).select(*near))
+    if frequent.isEmpty():
+        return describe(profiles(rows.repartition(tasks, *near)), keys, value, suffix=suffix, bounded_groups=True)
+    # At most one value of ``near`` per million rows.
+    frequent = F.broadcast(frequent)
+    others = rows.join(frequent, near, "left_anti").repartition(tasks, *near)
+    return (describe(profiles(others), keys, value, suffix=suffix, bounded_groups=True)
+            .unionByName(describe(profiles(rows.join(frequent, near, "left_semi")), keys, value, suffix=suffix,
+                                  materialize=False)))

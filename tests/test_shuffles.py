@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probelens.operators import approx, audits, cleaning
+from probelens.operators import approx, audits, cleaning, durations, stats
 from probelens.plans import ingest
 from probelens.sources import sinks
 from probelens.sources.tables import STATUS_RESULTS, STEP_RESULTS
@@ -55,3 +55,18 @@ def test_merge_lists_dates_without_grouping_deliveries(spark, tmp_path, monkeypa
     ingest.merge_into_step_table(spark, raw, target, str(tmp_path / "staging"))
     assert "Exchange" not in listed[0]
     assert spark.read.parquet(target).count() == 1
+
+
+def test_profiles_shuffle_rows_before_they_are_multiplied(spark, monkeypatch):
+    # One step has most rows; under the lower limit its medians are searched for by all tasks.
+    steps = spark.range(4000).selectExpr(
+        "1L AS scn_id", "IF(id < 3000, 'open', concat('step', id % 5)) AS step_name",
+        "CAST(id * 7 % 1009 AS DOUBLE) AS duration",
+        "CAST(id % 28 AS INT) AS day", "CAST(id % 24 AS INT) AS hour", "1 AS part_of_day",
+        "CAST(id % 7 AS INT) AS day_of_week", "3 AS month", "id % 2 = 0 AS is_business_hour")
+    whole = durations.step_calendar_profiles(steps)
+    assert _plan(whole).index("Generate") < _plan(whole).index("Exchange")
+    monkeypatch.setattr(stats, "ROWS_IN_ONE_TASK", 1000)
+    searched = durations.step_calendar_profiles(steps)
+    assert whole.where("step_name = 'open'").count() == 28 + 24 + 1 + 7 + 1 + 2
+    assert whole.exceptAll(searched).isEmpty() and searched.exceptAll(whole).isEmpty()
