@@ -19,7 +19,7 @@ from probelens.functions.calendar import month_name, weekday_index, weekday_name
 from probelens.functions.labels import flag_text
 from probelens.operators.dimensions import attach_label
 from probelens.operators.stats import describe, describe_profiles
-from probelens.session import reuse, reused
+from probelens.session import reuse
 
 
 STATISTICS = ("mean", "median", "min", "max")
@@ -170,12 +170,9 @@ def execution_time_profiles(totals: DataFrame) -> DataFrame:
     t = F.col("planning_time")
     dims = {"hour": F.hour(t), "day": F.dayofmonth(t), "weekday": weekday_index(t),
             "month": F.month(t)}
-    # Materialize the totals once; each pass re-explodes them (no shuffle)
-    # instead of storing four rows per execution.
-    with reused(totals.select("scn_id", "planning_time", "total_duration")) as base:
-        long = _long_format(base, dims, ["scn_id", "total_duration"])
-        stats = describe(long, ["scn_id", "dimension", "value"], "total_duration",
-                         suffix="_total", materialize=False)
+    stats = describe_profiles(reuse(totals.select("scn_id", "planning_time", "total_duration")), ["scn_id"],
+                              lambda rows: _long_format(rows, dims, ["scn_id", "total_duration"]),
+                              ["scn_id", "dimension", "value"], "total_duration", suffix="_total")
     return stats.select("scn_id", "dimension", F.col("value").cast("int").alias("value"),
                         F.col("rows").alias("executions"),
                         "mean_total", "median_total", "min_total", "max_total")
