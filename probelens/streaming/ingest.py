@@ -70,13 +70,15 @@ def _batch_writer(spark: SparkSession, clean: Callable[[DataFrame], DataFrame],
                   table: str, quarantine_table: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        # Read twice, for its dates and to be appended, but shuffled once.
+        cleaned = clean(batch).withColumn("planning_date", F.to_date("planning_time")).persist()
         try:
-            rows = clean(batch).withColumn("planning_date", F.to_date("planning_time"))
-            rows = _with_earliest_load(spark, rows, quarantine_table, id_col)
+            rows = _with_earliest_load(spark, cleaned, quarantine_table, id_col)
             append_new_ids(spark, rows, table, id_col, "planning_date")
             bad = quarantine(batch)
             append_new_ids(spark, bad, quarantine_table, id_col, None)
         finally:
+            cleaned.unpersist()
             batch.unpersist()
     return write
 
