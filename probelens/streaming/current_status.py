@@ -63,11 +63,16 @@ def read_state(spark: SparkSession, state: str,
     return best, best_slot
 
 
-def _new_runs(spark: SparkSession, batch: DataFrame, history: str, batch_id: int) -> DataFrame:
-    """Decided first deliveries of this batch not seen by an earlier batch."""
+def _new_runs(spark: SparkSession, batch: DataFrame, history: str, batch_id: int,
+              cached: list[DataFrame]) -> DataFrame:
+    """Decided first deliveries of this batch not seen by an earlier batch.
+
+    The batch's runs are read twice but cleaned once; they are appended to ``cached`` for the caller to release.
+    """
     runs = (cleaning.decided_statuses(cleaning.clean_statuses(batch))
             .select("scs_id", *KEY, "planning_time", "status",
-                    F.to_date("planning_time").alias("planning_date")))
+                    F.to_date("planning_time").alias("planning_date")).persist())
+    cached.append(runs)
     if not table_exists(spark, history):
         return runs
     # The batch's own dates, listed first, prune the history to their folders.
@@ -173,7 +178,7 @@ def _batch_writer(spark: SparkSession, history: str, state: str):
         batch = batch.persist()
         cached: list[DataFrame] = []
         try:
-            new = _new_runs(spark, batch, history, batch_id).persist()
+            new = _new_runs(spark, batch, history, batch_id, cached).persist()
             cached.append(new)
             old, old_slot = read_state(spark, state, before_batch=batch_id)
             result = update_state(spark, old, new, history, batch_id, cached)
